@@ -1,0 +1,23 @@
+"""Combine any number of columns within a row."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def add_up(terms: Iterable[Column]) -> Column:
+    """The sum of one or more columns; null if any of them is."""
+    return reduce(operator.add, terms)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
