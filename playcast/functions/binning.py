@@ -1,7 +1,8 @@
-"""Sort numbers into named tiers and histogram bins."""
+"""Sort numbers into named tiers, histogram bins and the sides of a split."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,3 +42,9 @@ def histogram_bins(value: Column, breaks: Sequence[float]) -> list[tuple[float,
         (low, high, (value >= low if low == breaks[0] else value > low) & (value <= high))
         for low, high in pairwise(breaks)
     ]
+
+
+def threshold_between(low: Column, high: Column) -> Column:
+    """A finite number above ``low`` and at most ``high``: their midpoint wherever there is one."""
+    middle = low / 2 + high / 2
+    return F.least(F.when(middle > low, middle).otherwise(high), F.lit(sys.float_info.max))

@@ -10,12 +10,10 @@ import sys
 from collections.abc import Callable
 from itertools import count
 
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Tasks receive this module's code with their closure, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from playcast.shipping import ship_package
 
 NEGLIGIBLE_P_VALUE = 1e-12
 
@@ -49,6 +47,7 @@ def _null_safe_udf(function: Callable[..., float]) -> Callable[..., Column]:
     def evaluate(*arguments):
         return None if None in arguments else function(*arguments)
 
+    ship_package(SparkSession.active())
     return F.udf(evaluate, "double", useArrow=True)
 
 

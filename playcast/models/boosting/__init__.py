@@ -4,10 +4,3 @@
 arrays, ``passes`` holds the Spark jobs over them, ``growth`` turns their sums into splits, and
 ``ensemble`` is the fitted model.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive this package's code with their closure, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

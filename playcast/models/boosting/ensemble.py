@@ -20,6 +20,7 @@ from playcast.functions.codes import level_of
 from playcast.functions.probabilities import argmax_last, softmax
 from playcast.models.boosting.trees import add_round, new_leaves, node_paths
 from playcast.models.design import Design
+from playcast.shipping import ship_package
 
 # At 40 bytes per node, this bounds the broadcast model to 200 MB.
 MAX_NODES = 5_000_000
@@ -83,8 +84,9 @@ class TreeEnsemble(Model):
         return TreeEnsemble(self.design, self.rounds[:n_rounds])
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
-        """Send ``rounds`` to each executor once, instead of with every task."""
+        """Send ``rounds``, and the code that applies them, to each executor once."""
         _check_size(sum(len(tree) for trees in self.rounds for tree in trees))
+        ship_package(spark)
         return spark.sparkContext.broadcast(self.rounds)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -7,26 +7,28 @@ cross-validation takes no more jobs than a single fit.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playcast.models.boosting.blocks import (
     BLOCK_SCHEMA,
     HELD_OUT_FIGURES,
     Block,
-    pack,
+    Cohort,
     read_blocks,
     unpack,
 )
-from playcast.models.boosting.growth import Growth, build_histogram, slots_of
-from playcast.models.boosting.settings import Fit
-from playcast.models.boosting.trees import NODE, leaves_of
+from playcast.models.boosting.growth import Growth
+from playcast.models.boosting.histograms import build_histogram, bytes_per_node
+from playcast.models.boosting.settings import BoostingSettings
+from playcast.models.boosting.trees import NODE
 from playcast.workspace import checkpoint
 
 # Histograms are merged on the cluster, this many at a time, until what is left is this small.
@@ -36,13 +38,13 @@ COLLECTED_BYTES = 64 << 20
 # A lost executor costs the recomputation of at most this many boosting rounds of its blocks.
 ROUNDS_PER_CHECKPOINT = 5
 
-HISTOGRAM_SCHEMA = "request bigint, slot bigint, n_situations bigint, sums binary"
-SLICE_SCHEMA = "request bigint, node bigint, block bigint, bins binary, statistics binary"
-SUBTREE_SCHEMA = "request bigint, node bigint, subtree binary"
+ARRAYS_SCHEMA = StructType().add("key", "long").add("bytes", "binary")
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Request(NamedTuple):
-    """Asks a pass for the rows in the leaves ``nodes`` of one class's growing ``tree``."""
+    """Asks a pass for the situations in the leaves ``nodes`` of one class's growing ``tree``."""
 
     fit_no: int
     class_no: int
@@ -50,134 +52,107 @@ class Request(NamedTuple):
     nodes: np.ndarray
 
 
+class Bundle(NamedTuple):
+    """Small nodes that one task finishes, by their places among all the requests' nodes."""
+
+    start: int
+    stop: int
+    settings: BoostingSettings
+
+
 class Passes:
-    """The cached blocks of a set of fits that are trained together."""
+    """The cached blocks of a cohort of fits."""
 
-    def __init__(self, blocks: DataFrame, fits: Sequence[Fit], widths: np.ndarray) -> None:
+    def __init__(self, blocks: DataFrame, cohort: Cohort) -> None:
         self.n_tasks = blocks.rdd.getNumPartitions()
+        self.n_cores = blocks.sparkSession.sparkContext.defaultParallelism
         self.blocks = blocks.persist()
-        self.fits = fits
-        self.widths = widths
+        self.cohort = cohort
         self.round_no = 1
         self._outdated: list[DataFrame] = []
 
-    @property
-    def nodes_per_pass(self) -> int:
-        """How many nodes' histograms, of up to three statistics, may be collected at once."""
-        return max(1, COLLECTED_BYTES // (3 * 8 * int(self.widths.sum())))
+    def histograms(self, requests: list[Request]) -> list[np.ndarray]:
+        """The histogram of each request's nodes."""
+        cohort, widths = self.cohort, self.cohort.widths
 
-    def histograms(self, requests: list[Request]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per request, its nodes' histogram and the number of situations in each node."""
-        fits, widths, round_no = self.fits, self.widths, self.round_no
+        def of_block(block: Block, request: Request) -> np.ndarray:
+            return build_histogram(*block.select(cohort, *request), len(request.nodes), widths)
 
-        def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, sizes = {}, {}
-            for block in read_blocks(batches):
-                for index, slots, bins, statistics in _select(block, requests, fits, round_no):
-                    n_slots = len(requests[index].nodes)
-                    histogram = build_histogram(bins, statistics, slots, n_slots, widths)
-                    sums[index] = sums.get(index, 0) + histogram
-                    sizes[index] = sizes.get(index, 0) + np.bincount(slots, minlength=n_slots)
-            rows = [
-                (index, slot, size, sums[index][:, slot].tobytes())
-                for index in sums
-                for slot, size in enumerate(sizes[index].tolist())
-            ]
-            if rows:
-                yield _to_batch(rows, HISTOGRAM_SCHEMA)
-
-        n_nodes = sum(len(request.nodes) for request in requests)
-        partial = self.blocks.mapInArrow(sum_up, HISTOGRAM_SCHEMA)
-        table = self._merged(partial, n_nodes).toArrow()
-        self._drop_outdated()
+        def sum_up(batches: Batches) -> Batches:
+            return _add_by_key(
+                (key, of_block(block, request))
+                for block in read_blocks(batches)
+                for key, request in enumerate(requests)
+            )
+
+        def merge(batches: Batches) -> Batches:
+            return _add_by_key(_read_arrays(batches))
+
+        partial = self.blocks.mapInArrow(sum_up, ARRAYS_SCHEMA)
+        size = sum(len(request.nodes) for request in requests) * bytes_per_node(widths)
+        n_parts = self.n_tasks
+        while n_parts > 1 and n_parts * size > COLLECTED_BYTES:
+            n_parts = math.ceil(n_parts / MERGE_FAN_IN)
+            parted = partial.withColumn("part", F.spark_partition_id() % n_parts)
+            partial = parted.repartition("key", "part").mapInArrow(merge, ARRAYS_SCHEMA)
 
-        sums = [[0] * len(request.nodes) for request in requests]
-        sizes = [np.zeros(len(request.nodes), np.int64) for request in requests]
-        for index, slot, size, values in zip(*table.to_pydict().values()):
-            sums[index][slot] = sums[index][slot] + np.frombuffer(values)
-            sizes[index][slot] += size
+        sums = _sum_by_key(_read_arrays(partial.toArrow().to_batches()))
+        self._drop_outdated()
         return [
-            (np.stack([node.reshape(-1, widths.sum()) for node in nodes], axis=1), node_sizes)
-            for nodes, node_sizes in zip(sums, sizes)
+            sums[key].reshape(-1, len(request.nodes), widths.sum() + 1)
+            for key, request in enumerate(requests)
         ]
 
-    def _merged(self, partial: DataFrame, n_nodes: int) -> DataFrame:
-        """Add up the tasks' histograms in stages, so that no group grows with the cluster."""
-
-        def merge(rows: pa.Table) -> pa.Table:
-            request, slot, part = (rows[name][0].as_py() for name in ("request", "slot", "part"))
-            sums = sum(map(np.frombuffer, rows["sums"].to_pylist()))
-            merged = (request, slot, sum(rows["n_situations"].to_pylist()), sums.tobytes(), part)
-            return pa.Table.from_batches([_to_batch([merged], schema)])
-
-        schema = f"{HISTOGRAM_SCHEMA}, part bigint"
-        n_parts, part = self.n_tasks, F.spark_partition_id()
-        while n_parts > 1 and n_parts * n_nodes > self.nodes_per_pass:
-            partial = (
-                partial.withColumn("part", F.floor(part / MERGE_FAN_IN))
-                .groupBy("request", "slot", "part")
-                .applyInArrow(merge, schema)
-            )
-            n_parts, part = math.ceil(n_parts / MERGE_FAN_IN), F.col("part")
-        return partial if n_parts == self.n_tasks else partial.drop("part")
-
     def subtrees(
-        self, requests: list[Request], allowed: list[np.ndarray]
-    ) -> list[dict[int, np.ndarray]]:
-        """Per request, the finished subtree below each of its nodes, which must all be small.
+        self, requests: list[Request], allowed: np.ndarray, bundles: list[Bundle]
+    ) -> list[np.ndarray]:
+        """The finished subtree below each of the requests' nodes, which must all be small.
 
-        One shuffle brings each node's situations together, and a task grows the rest from them.
+        One shuffle brings the situations of each bundle together, and a task grows the rest from
+        them. ``allowed`` has a line for each node, marking the features that it may split on.
         """
-        fits, widths, round_no = self.fits, self.widths, self.round_no
+        cohort, widths = self.cohort, self.cohort.widths
+        depths = np.concatenate([request.tree["depth"][request.nodes] for request in requests])
+        bundle_of = np.repeat(range(len(bundles)), [stop - start for start, stop, _ in bundles])
 
-        def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal_out(batches: Batches) -> Batches:
             for block in read_blocks(batches):
-                slices = []
-                for index, slots, bins, statistics in _select(block, requests, fits, round_no):
-                    nodes = requests[index].nodes
-                    small_slots = slots.astype(np.min_scalar_type(len(nodes)))
-                    by_slot = np.argsort(small_slots, kind="stable")
-                    ends = np.cumsum(np.bincount(slots, minlength=len(nodes)))
-                    for node, rows in zip(nodes.tolist(), np.split(by_slot, ends)):
-                        if len(rows):
-                            arrays = pack(bins.take(rows, 1)), pack(statistics.take(rows, 1))
-                            slices.append((index, node, block.number, *arrays))
-                if slices:
-                    yield _to_batch(slices, SLICE_SCHEMA)
-
-        def finish(key: tuple[pa.Scalar, ...], slices: pa.Table) -> pa.Table:
-            index, node = (part.as_py() for part in key)
-            request, in_order = requests[index], np.argsort(slices["block"].to_numpy())
-            bins, statistics = (
-                np.concatenate([unpack(slices[name][row]) for row in in_order], axis=1)
-                for name in ("bins", "statistics")
-            )
-            settings, depth = fits[request.fit_no].settings, request.tree["depth"][node]
-            subtree = Growth(settings, widths, allowed[index], depth).finish(bins, statistics)
-            batch = _to_batch([(index, node, subtree.tobytes())], SUBTREE_SCHEMA)
-            return pa.Table.from_batches([batch])
-
-        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        n_nodes = sum(len(request.nodes) for request in requests)
-        table = (
-            self.blocks.mapInArrow(deal_out, SLICE_SCHEMA)
-            .repartition(max(self.n_tasks, min(cores, n_nodes // 4)), "request", "node")
-            .groupBy("request", "node")
-            .applyInArrow(finish, SUBTREE_SCHEMA)
-            .toArrow()
+                slices, first = [], 0
+                for request in requests:
+                    slots, records = _records_by_slot(*block.select(cohort, *request))
+                    columns = [first + slots, records, bundle_of[first + slots].astype(np.int32)]
+                    slices.append(pa.record_batch(columns, names=["key", "bytes", "bundle"]))
+                    first += len(request.nodes)
+                yield pa.concat_batches(slices)
+
+        def finish(slices: pa.Table) -> pa.Table:
+            start, stop, settings = bundles[slices["bundle"][0].as_py()]
+            slices = slices.sort_by("key")
+            record = _record_type(len(widths), settings.n_statistics)
+            records = np.frombuffer(b"".join(slices["bytes"].to_pylist()), record)
+            lengths = pc.binary_length(slices["bytes"]).to_numpy() // record.itemsize
+            sizes = np.bincount(slices["key"].to_numpy() - start, lengths).astype(np.intp)
+            bins, statistics = (np.ascontiguousarray(records[name].T) for name in record.names)
+            growth = Growth(settings, widths, allowed[start:stop], depths[start:stop])
+            grown = dict(enumerate(growth.finish(bins, statistics, sizes), start))
+            return pa.Table.from_batches([_arrays_batch(grown)])
+
+        finished = (
+            self.blocks.mapInArrow(deal_out, "key bigint, bytes binary, bundle int")
+            .repartitionById(len(bundles), "bundle")
+            .groupBy("bundle")
+            .applyInArrow(finish, ARRAYS_SCHEMA)
         )
-        subtrees = [{} for _ in requests]
-        for index, node, subtree in zip(*table.to_pydict().values()):
-            subtrees[index][node] = np.frombuffer(subtree, NODE)
-        return subtrees
+        subtrees = dict(_read_arrays(finished.toArrow().to_batches(), NODE))
+        return [subtrees[key] for key in range(len(depths))]
 
     def advance(self, trees: dict[int, list[np.ndarray]]) -> None:
-        """End a boosting round by adding each fit's finished trees to the margins."""
-        fits, round_no = self.fits, self.round_no
+        """End a boosting round by adding each fit's finished trees to its probabilities."""
+        cohort, round_no = self.cohort, self.round_no
 
-        def add_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_trees(batches: Batches) -> Batches:
             for block in read_blocks(batches):
-                yield block.advanced(fits, trees, round_no).to_batch()
+                yield block.advanced(cohort, trees, round_no).to_batch()
 
         # The new blocks are computed by the next pass, which still needs the cached old ones.
         self._outdated.append(self.blocks)
@@ -190,7 +165,7 @@ class Passes:
     def held_out_figures(self) -> DataFrame:
         """The ``HELD_OUT_FIGURES`` per ``fit_no`` and ``round_no``, summed over all blocks."""
 
-        def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_up(batches: Batches) -> Batches:
             for batch in batches:
                 figures = sum(map(unpack, batch["held_out"]))
                 round_index, fit_no = np.indices(figures.shape[:2]).reshape(2, -1)
@@ -214,20 +189,42 @@ class Passes:
             self._outdated.pop().unpersist()
 
 
-def _select(
-    block: Block, requests: list[Request], fits: Sequence[Fit], round_no: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per request, its number and the slots, bins and statistics of the situations it asks for."""
-    for fit_no, numbered in groupby(enumerate(requests), key=lambda pair: pair[1].fit_no):
-        statistics = block.statistics(fit_no, fits[fit_no], round_no)
-        for index, (_, class_no, tree, nodes) in numbered:
-            rows, slots = slots_of(leaves_of(tree, block.bins), nodes, len(tree))
-            if len(rows) == block.bins.shape[1]:
-                yield index, slots, block.bins, statistics[class_no]
-            else:
-                yield index, slots, block.bins.take(rows, 1), statistics[class_no].take(rows, 1)
+def _sum_by_key(arrays: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    sums = {}
+    for key, array in arrays:
+        sums[key] = sums[key] + array if key in sums else array
+    return sums
+
+
+def _add_by_key(arrays: Iterable[tuple[int, np.ndarray]]) -> Batches:
+    if sums := _sum_by_key(arrays):
+        yield _arrays_batch(sums)
+
+
+def _arrays_batch(arrays: dict[int, np.ndarray]) -> pa.RecordBatch:
+    columns = [list(arrays), [array.tobytes() for array in arrays.values()]]
+    return pa.record_batch(columns, names=ARRAYS_SCHEMA.names)
+
+
+def _read_arrays(batches: Iterable[pa.RecordBatch], dtype=np.float64) -> Iterator[tuple]:
+    for batch in batches:
+        for key, value in zip(batch["key"].to_pylist(), batch["bytes"]):
+            yield key, np.frombuffer(value.as_buffer(), dtype)
+
+
+def _record_type(n_features: int, n_statistics: int) -> np.dtype:
+    return np.dtype([("bins", np.uint8, (n_features,)), ("statistics", float, (n_statistics,))])
 
 
-def _to_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(",")]
-    return pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
+def _records_by_slot(
+    bins: np.ndarray, statistics: np.ndarray, slots: np.ndarray
+) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The slots that occur and, for each, the bytes of its situations' records."""
+    sizes = np.bincount(slots)
+    order = np.argsort(slots.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    records = np.empty(len(slots), _record_type(len(bins), len(statistics)))
+    records["bins"], records["statistics"] = bins.T, statistics.T
+    present = np.flatnonzero(sizes)
+    offsets = np.append(0, sizes[present].cumsum() * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
+    return present, pa.Array.from_buffers(pa.binary(), len(present), buffers)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playcast.functions.probabilities import PROBABILITY_FLOOR
 from playcast.models.boosting.ensemble import TreeEnsemble, feature_matrix
-from playcast.models.boosting.growth import row_statistics
+from playcast.models.boosting.histograms import row_statistics
 from playcast.models.boosting.trees import add_round, leaves_of, node_paths, softmax, split_nodes
 from playcast.models.design import Design
 from playcast.operators.prepare import TEST, TRAIN

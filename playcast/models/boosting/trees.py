@@ -31,6 +31,11 @@ def new_leaves(count: int) -> np.ndarray:
     return leaves
 
 
+def join_nodes(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Concatenate as plain bytes, which is many times faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)
+
+
 def split_nodes(tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the splits, parents before children, and the places of their left children."""
     splits = np.flatnonzero(tree["offset"])
@@ -45,22 +50,10 @@ def node_paths(tree: np.ndarray) -> list[str]:
     return paths
 
 
-def step_down(tree: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Move each row from the node it is ``at`` to the child it belongs in."""
-    n_rows = rows.shape[1]
-    starts = tree["feature"].astype(np.intp) * n_rows
-    values = rows.ravel()[starts[at] + np.arange(n_rows)]
-    lefts = np.arange(len(tree)) + tree["offset"]
-    return lefts[at] + (values >= tree["threshold"][at])
-
-
 def leaves_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The place of the leaf that each row ends in."""
     if len(tree) > np.iinfo(np.uint8).max:
-        at = np.zeros(rows.shape[1], np.intp)
-        for _ in range(tree["depth"].max()):
-            at = step_down(tree, rows, at)
-        return at
+        return _walk_down(tree, rows)
 
     # In a small tree, testing all rows at every split with byte arithmetic beats looking up nodes.
     as_threshold = rows.dtype.type
@@ -72,6 +65,16 @@ def leaves_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return at.astype(np.intp)
 
 
+def _walk_down(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    values, row_numbers = rows.ravel(), np.arange(rows.shape[1])
+    starts = tree["feature"].astype(np.intp) * len(row_numbers)
+    lefts, thresholds = np.arange(len(tree)) + tree["offset"], tree["threshold"].copy()
+    at = np.zeros_like(row_numbers)
+    for _ in range(tree["depth"].max()):
+        at = lefts[at] + (values[starts[at] + row_numbers] >= thresholds[at])
+    return at
+
+
 def add_round(margins: np.ndarray, trees: Sequence[np.ndarray], rows: np.ndarray) -> None:
     """Add the leaf values of one tree per class to that class's line of ``margins``."""
     for margin, tree in zip(margins, trees):

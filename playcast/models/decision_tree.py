@@ -11,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playcast.functions.arithmetic import add_up
+from playcast.functions.binning import threshold_between
 from playcast.functions.codes import level_of
-from playcast.functions.probabilities import slots
 from playcast.models.design import Design
 from playcast.operators.ordering import running_totals
 from playcast.operators.prepare import is_complete
@@ -162,14 +163,9 @@ class DecisionTree(Estimator):
         )
         best = self._best_splits(self._value_counts(at_root), ["node", "feature"], None)
         one_per_feature = Window.partitionBy("node").orderBy(F.desc("merit"), "feature")
-        return best.select(
-            level_of(F.col("feature"), self.design.features).alias("feature_name"),
-            "threshold",
-            add_up(slots(F.col("left"), len(self.design.classes))).alias("n_left"),
-            add_up(slots(F.col("right"), len(self.design.classes))).alias("n_right"),
-            "gain",
-            F.row_number().over(one_per_feature).alias("split_rank"),
-        ).withColumnRenamed("feature_name", "feature")
+        ranked = best.withColumn("split_rank", F.row_number().over(one_per_feature))
+        name = level_of(F.col("feature"), self.design.features).alias("feature")
+        return ranked.select(name, "threshold", "n_left", "n_right", "gain", "split_rank")
 
     def _grow(self, situations: DataFrame) -> dict[str, Node]:
         totals = [F.coalesce(F.sum(name), F.lit(0)) for name in self.design.count_columns]
@@ -213,33 +209,37 @@ class DecisionTree(Estimator):
 
     def _best_splits(self, counts: DataFrame, per: list[str], most_values: int | None) -> DataFrame:
         """The best split in each group ``per``, with the class counts ``left`` and ``right``."""
-        columns = self.design.count_columns
-        along = running_totals(counts, ["value"], columns, ["node", "feature"], most_values)
-        whole = [F.col(f"{name}_total") for name in columns]
-        left = [F.col(f"{name}_so_far") for name in columns]
+        cuts = running_totals(
+            counts,
+            ["value"],
+            self.design.count_columns,
+            by=["node", "feature"],
+            with_next="value",
+            largest_group=most_values,
+        ).select(*self._cut_columns)
+        is_allowed = F.least("n_left", "n_right") >= max(self.settings.min_leaf_rows, 1)
+        merit = F.expr(f"rint(gain / (n_left + n_right) * 1e{GAIN_DECIMALS})")
+        best = F.min_by(F.struct("*"), F.struct(-F.col("merit"), "feature", "threshold"))
+        candidates = cuts.where(is_allowed).withColumn("merit", merit)
+        return candidates.groupBy(*per).agg(best.alias("cut")).select("cut.*")
+
+    @cached_property
+    def _cut_columns(self) -> list[Column]:
+        """What cutting after a value gives, from the running totals of the class counts."""
+        whole = [F.col(f"{name}_total") for name in self.design.count_columns]
+        left = [F.col(f"{name}_so_far") for name in self.design.count_columns]
         right = [total - so_far for total, so_far in zip(whole, left)]
         impurity = self.settings.impurity
-        cuts = along.where(F.least(add_up(left), add_up(right)) >= self.settings.min_leaf_rows).select(
-            "node",
-            "feature",
-            F.col("value").alias("last_left"),
+        return [
+            F.col("node"),
+            F.col("feature"),
+            threshold_between(F.col("value"), F.col("value_next")).alias("threshold"),
             F.array(*left).alias("left"),
             F.array(*right).alias("right"),
+            add_up(left).alias("n_left"),
+            add_up(right).alias("n_right"),
             (impurity(whole) - (impurity(left) + impurity(right))).alias("gain"),
-            add_up(whole).alias("n_rows"),
-        )
-        cuts = cuts.withColumn("merit", F.rint(F.col("gain") / F.col("n_rows") * 10**GAIN_DECIMALS))
-        preference = F.struct(-F.col("merit"), "feature", "last_left")
-        best = cuts.groupBy(*per).agg(F.min_by(F.struct("*"), preference).alias("cut"))
-        best = best.select("cut.*")
-
-        threshold = (F.col("last_left") + F.min("value")) / 2
-        return (
-            best.join(along.select("node", "feature", "value"), ["node", "feature"])
-            .where(F.col("value") > F.col("last_left"))
-            .groupBy(*best.columns)
-            .agg(threshold.alias("threshold"))
-        )
+        ]
 
 
 def _route(nodes: dict[str, Node], at_leaf: Callable[[str], Column], path: str = "") -> Column:

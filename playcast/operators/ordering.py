@@ -50,55 +50,51 @@ def running_totals(
     order: Order,
     amounts: Sequence[str],
     by: Sequence[str] = (),
+    *,
+    with_next: str | None = None,
     largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``<amount>_so_far``, which includes the row itself, and the group's ``<amount>_total``.
 
-    ``order`` must not tie within a group, and amounts must not be null. A caller that knows a
-    bound on its ``largest_group`` saves the range partitioning when that bound is small.
+    ``order`` must not tie within a group, and amounts must not be null. If rows ascend by the
+    column ``with_next``, its value in the following row is added as ``<with_next>_next``. A caller
+    that knows a bound on its ``largest_group`` saves the ranges when that bound is small.
     """
     if largest_group is not None and largest_group <= WINDOW_ROWS:
-        return _windowed_totals(rows, order, amounts, by)
+        return _windowed_totals(rows, order, amounts, by, with_next)
 
     # Range bounds come from a sample, so the ranges are stored before they are used twice.
     ranged = checkpoint(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    sums = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
+    firsts = [F.min(with_next).alias(with_next)] if with_next else []
+    sums = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in amounts), *firsts)
     # As a struct, the key also matches where a group column is null.
     part = F.struct(*by, "_range").alias("_part")
-    offsets = _windowed_totals(sums, ["_range"], amounts, by).select(
-        part,
-        *((F.col(f"{name}_so_far") - F.col(name)).alias(f"_before_{name}") for name in amounts),
-        *(f"{name}_total" for name in amounts),
-    )
-    in_part = _up_to_here(["_part"], order)
-    return (
-        ranged.select("*", part)
-        .join(offsets, "_part")
-        .select(
-            *rows.columns,
-            *(
-                (F.col(f"_before_{name}") + F.sum(name).over(in_part)).alias(f"{name}_so_far")
-                for name in amounts
-            ),
-            *(f"{name}_total" for name in amounts),
-        )
-    )
+    across = _windowed_totals(sums, ["_range"], amounts, by, with_next)
+    joined = ranged.select("*", part).join(across.select(part, F.struct("*").alias("_all")), "_part")
+
+    whole = F.col("_all")
+    overall = {}
+    for name in amounts:
+        so_far = f"{name}_so_far"
+        overall[so_far] = whole[so_far] - whole[name] + F.col(so_far)
+        overall[f"{name}_total"] = whole[f"{name}_total"]
+    if with_next:
+        overall[f"{with_next}_next"] = F.coalesce(f"{with_next}_next", whole[f"{with_next}_next"])
+    within = _windowed_totals(joined, order, amounts, ["_part"], with_next)
+    return within.withColumns(overall).drop("_range", "_part", "_all")
 
 
 def _windowed_totals(
-    rows: DataFrame, order: Order, amounts: Sequence[str], by: Sequence[str]
+    rows: DataFrame, order: Order, amounts: Sequence[str], by: Sequence[str], with_next: str | None
 ) -> DataFrame:
-    so_far = _up_to_here(by, order)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
         "*",
         *(F.sum(name).over(so_far).alias(f"{name}_so_far") for name in amounts),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+        *([F.lead(with_next).over(ordered).alias(f"{with_next}_next")] if with_next else []),
     )
-
-
-def _up_to_here(by: Sequence[str], order: Order):
-    ordered = Window.partitionBy(*by).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

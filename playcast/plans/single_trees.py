@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playcast.concurrency import concurrently
 from playcast.models.comparison import Comparison, judge
 from playcast.models.decision_tree import DecisionTree
 from playcast.operators.prepare import with_indicators
@@ -58,10 +61,13 @@ def tiered_versus_numeric_features(spark: SparkSession, data_dir: str) -> DataFr
     """Whether the baseline tree predicts better from distance and score as numbers or as tiers."""
     train, test = split_seasons(with_indicators(with_tiers(study_rows(spark, data_dir)), LEVELS))
     designs = {"numeric": STUDY_DESIGN, "tiered": TIERED_DESIGN}
-    trees = {name: DecisionTree(design, BASELINE_TREE).fit(train) for name, design in designs.items()}
-    sizes = small_table(
-        spark, [(name, tree.n_leaves) for name, tree in trees.items()], "method string, n_leaves int"
-    )
+    fits = {
+        name: partial(DecisionTree(design, BASELINE_TREE).fit, train)
+        for name, design in designs.items()
+    }
+    trees = concurrently(spark, fits)
+    n_leaves = [(name, tree.n_leaves) for name, tree in trees.items()]
+    sizes = small_table(spark, n_leaves, "method string, n_leaves int")
     return sizes.join(judge(trees, test, STUDY_DESIGN).totals(), "method").select(
         F.col("method").alias("feature_set"), "n_leaves", F.col("n").alias("n_test"), "accuracy"
     )

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
+from playcast.concurrency import concurrently
 
-CONCURRENT_WRITES = 4
+log = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,15 +36,10 @@ def write_table(
 
 
 def write_tables(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:
-    """Store several tables side by side, since a small one alone leaves the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(write_table), rows, data_dir, name
-            )
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    """Store several tables at the same time, and return the stored tables by name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = {name: partial(write_table, rows, data_dir, name) for name, rows in tables.items()}
+    return concurrently(spark, writes)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
