@@ -1,4 +1,4 @@
-"""Size checks and partitioning that keep work spread over the cluster."""
+"""Collect or broadcast a table only after checking its size."""
 
 from __future__ import annotations
 
@@ -10,17 +10,6 @@ from playcast.workspace import checkpoint
 BROADCAST_ROWS = 1_000_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work; leave a large one alone.
-
-    Parquet files are split at row groups, so a small table would keep only a core or two busy.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
-
-
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small, or an error if it has more than ``limit``."""
     collected = rows.limit(limit + 1).collect()

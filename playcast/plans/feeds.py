@@ -27,7 +27,7 @@ from playcast.functions.codes import code_of, rewrite_codes
 from playcast.functions.probabilities import log_loss
 from playcast.operators.counting import class_tallies
 from playcast.operators.evaluation import is_correct
-from playcast.operators.partitioning import lookup_table
+from playcast.operators.bounds import lookup_table
 from playcast.operators.prepare import is_complete, to_long
 from playcast.plans.datasets import archive, split_seasons
 from playcast.plans.forecasts import decode

@@ -11,7 +11,6 @@ from playcast.models import inspection
 from playcast.models.boosting.ensemble import TreeEnsemble, load_ensembles
 from playcast.models.boosting.replay import NODE_KEY, loss_curves, node_statistics, node_sums
 from playcast.models.tuning import is_best_round
-from playcast.operators.partitioning import spread
 from playcast.operators.prepare import is_complete
 from playcast.plans.datasets import (
     STUDY_DESIGN,
@@ -43,7 +42,7 @@ def scorable(plays: DataFrame, *keep: str) -> DataFrame:
 
 def saved_model_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities and the predicted play for the whole archive."""
-    plays = spread(scorable(archive(spark, data_dir), "play_id", LABEL))
+    plays = scorable(archive(spark, data_dir), "play_id", LABEL)
     scored = saved_model(spark, data_dir, BATCH_MODEL).transform(plays)
     return scored.select(
         "play_id", LABEL, *class_columns(F.col("probability"), CLASSES), "predicted"
@@ -52,7 +51,7 @@ def saved_model_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_staged_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out season scored with only the first trees, to see what stopping early changes."""
-    test = spread(study_split(spark, data_dir).test)
+    test = study_split(spark, data_dir).test
     scored = saved_model(spark, data_dir, BATCH_MODEL).transform_staged(test, STAGES)
     return scored.select(
         "play_id",

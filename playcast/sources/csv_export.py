@@ -14,11 +14,16 @@ from playcast.operators.ordering import running_totals
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark reads unquoted empty fields and its null marker as null. By default that marker is the empty
+# text, which would turn "" into null too.
+UNUSED_NULL_MARKER = uuid.uuid4().hex
+
 # A file whose values may hold line breaks is read by a single task, so files are kept modest.
 ROWS_PER_FILE = 1_000_000
 
@@ -31,11 +36,8 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int | None = ROWS_PER
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, and fail on anything that doesn't fit ``schema``."""
-    # Spark takes unquoted empty fields and the null marker for null. By default the marker is
-    # the empty text, which would turn "" into null too.
-    marker_that_never_occurs = uuid.uuid4().hex
     return spark.read.options(**DIALECT).csv(
-        folder, schema=schema, multiLine=True, nullValue=marker_that_never_occurs, mode="FAILFAST"
+        folder, schema=schema, multiLine=True, nullValue=UNUSED_NULL_MARKER, mode="FAILFAST"
     )
 
 

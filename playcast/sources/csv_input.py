@@ -9,6 +9,7 @@ import csv
 import posixpath
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class CsvInput(ABC):
 
     @abstractmethod
     def header_line(self) -> str:
-        """Line 1 of the first file by name; empty if there are no lines at all."""
+        """Line 1 of the first file by name that has one; empty if none has."""
 
     @abstractmethod
     def records(self) -> DataFrame:
@@ -71,10 +72,11 @@ class CsvFolder(CsvInput):
 
     def header_line(self) -> str:
         lines = self.spark.read.text(self.path)
-        first_file = min(map(posixpath.basename, lines.inputFiles()), default="")
-        is_its_start = F.col("_metadata.file_block_start") == 0
-        first = lines.where((F.col("_metadata.file_name") == first_file) & is_its_start).first()
-        return first.value if first else ""
+        file_starts = lines.where(F.col("_metadata.file_block_start") == 0)
+        for name in sorted(map(posixpath.basename, lines.inputFiles()), key=unquote):
+            if first := file_starts.where(F.col("_metadata.file_name") == name).first():
+                return first.value
+        return ""
 
     def records(self) -> DataFrame:
         return self.spark.read.csv(
@@ -97,8 +99,9 @@ class CsvFolder(CsvInput):
             .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
             .withColumn("shift", F.sum("size").over(so_far) - F.col("last_serial"))
         )
+        escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
         return lines.join(pieces, ["file_path", "piece"]).select(
-            F.substring_index("file_path", "/", -1).alias("file_name"),
+            F.url_decode(escaped_name).alias("file_name"),
             (F.col("serial") + F.col("shift")).alias("line_no"),
             "line_text",
         )

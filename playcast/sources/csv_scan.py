@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from playcast.functions.arithmetic import any_of
 from playcast.functions.parsing import SYNTAX, named, parse_as
-from playcast.operators.partitioning import spread
+from playcast.sources.csv_export import UNUSED_NULL_MARKER
 from playcast.sources.csv_input import CsvInput
+from playcast.sources.tables import schema_of
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +34,14 @@ def read_text(
     start of a field, unless they stand inside its quotes.
     """
     names = source.column_names()
-    fields = _split(spread(source.records()), names, trim_leading).where("has_right_width")
-    return fields.select(
-        *(F.when(~named(name).isin(list(missing)), named(name)).alias(name) for name in names)
-    )
+    lines = _split(source.records(), len(names), trim_leading).where(F.col("misfit").isNull())
+    fields = map(_field, range(len(names)))
+    return lines.select(*(F.when(~field.isin(list(missing)), field) for field in fields)).toDF(*names)
 
 
-def with_types(fields: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The listed string columns in their types. A value that doesn't fit becomes null."""
-    typed = (parse_as(named(name), kind).alias(name) for name, kind in types.items())
-    return fields.select(*keep, *typed)
+    return fields.select(*(parse_as(named(name), kind).alias(name) for name, kind in types.items()))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -96,15 +95,15 @@ def read_declared(
     """
     if check_header and (header := source.column_names()) != list(types):
         raise ValueError(f"Expected the columns {list(types)}, but the header has {header}")
-    fields = _split(spread(source.records()), list(types), trim_leading)
-    return with_types(fields.where(_problem(types).isNull()), types)
+    lines = _split(source.records(), len(types), trim_leading)
+    return lines.where(_problem(types).isNull()).select(*_typed_fields(types))
 
 
 def read_numbered(source: CsvInput, types: Mapping[str, str]) -> DataFrame:
-    """Every record, bound to ``types`` by position, with its ``file_name`` and ``line_no``."""
+    """Exported records exactly as they were written, each with its ``file_name`` and ``line_no``."""
     records = source.numbered_lines().where(F.col("line_no") > 1)
-    fields = _split(records, list(types), trim_leading=False)
-    return with_types(fields, types, keep=["file_name", "line_no"])
+    lines = _split(records, len(types), trim_leading=False, null_marker=UNUSED_NULL_MARKER)
+    return lines.select("file_name", "line_no", *_typed_fields(types))
 
 
 def diagnose_lines(
@@ -114,9 +113,9 @@ def diagnose_lines(
 
     The reason is one of ``PROBLEMS``. It is null for kept lines and for headers.
     """
-    lines = spread(source.numbered_lines())
+    lines = source.numbered_lines()
     reason = F.when(F.col("line_no") > 1, _problem(types))
-    return _split(lines, list(types), trim_leading).select(*lines.columns, reason.alias("reason"))
+    return _split(lines, len(types), trim_leading).select(*lines.columns, reason.alias("reason"))
 
 
 def audit_files(diagnosed: DataFrame) -> DataFrame:
@@ -129,35 +128,39 @@ def audit_files(diagnosed: DataFrame) -> DataFrame:
     )
 
 
-def _split(lines: DataFrame, names: Sequence[str], trim_leading: bool) -> DataFrame:
-    """Add the fields of ``line_text`` as string columns, and the flag ``has_right_width``."""
-    positions = [f"field_{index}" for index in range(len(names))]
-    record = F.from_csv(
-        "line_text",
-        ", ".join(f"{name} string" for name in [*positions, "misfit"]),
-        {
-            "escape": '"',
-            "ignoreLeadingWhiteSpace": str(trim_leading).lower(),
-            "columnNameOfCorruptRecord": "misfit",
-        },
-    )
+def _split(
+    lines: DataFrame, n_fields: int, trim_leading: bool, null_marker: str = ""
+) -> DataFrame:
+    """Add the string fields of ``line_text``, and ``misfit`` if there aren't that many."""
+    names = [*(f"field_{index}" for index in range(n_fields)), "misfit"]
+    options = {
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": str(trim_leading).lower(),
+        "nullValue": null_marker,
+        "columnNameOfCorruptRecord": "misfit",
+    }
+    record = F.from_csv("line_text", schema_of(dict.fromkeys(names, "string")), options)
     # Filters stay above a generator. Below a projection, each would split the line again.
-    return lines.select("*", F.inline(F.array(record))).select(
-        *lines.columns,
-        *(F.col(position).alias(name) for position, name in zip(positions, names)),
-        F.col("misfit").isNull().alias("has_right_width"),
-    )
+    return lines.select("*", F.inline(F.array(record)))
+
+
+def _field(index: int) -> Column:
+    return F.col(f"field_{index}")
+
+
+def _typed_fields(types: Mapping[str, str]) -> list[Column]:
+    return [parse_as(_field(i), kind).alias(name) for i, (name, kind) in enumerate(types.items())]
 
 
 def _problem(types: Mapping[str, str]) -> Column:
-    misfits = (
-        named(name).isNotNull() & parse_as(named(name), kind).isNull()
-        for name, kind in types.items()
+    unparsed = (
+        _field(index).isNotNull() & parse_as(_field(index), kind).isNull()
+        for index, kind in enumerate(types.values())
         if kind != "string"
     )
     blank, wrong_width, bad_number = PROBLEMS
     return (
         F.when(F.trim("line_text") == "", blank)
-        .when(~F.col("has_right_width"), wrong_width)
-        .when(any_of(misfits), bad_number)
+        .when(F.col("misfit").isNotNull(), wrong_width)
+        .when(any_of(unparsed), bad_number)
     )

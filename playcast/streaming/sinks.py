@@ -40,6 +40,7 @@ class StreamTable:
 
     def append(self, rows: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start adding a stream's rows to the table, a whole batch at a time."""
+        self._claim_name(rows)
         return self._writer(rows, interval).toTable(
             self.name, format="parquet", outputMode="append", path=self.rows_path
         )
@@ -73,13 +74,6 @@ class StreamTable:
         )
         return self._writer(totals, interval).outputMode("update").foreachBatch(log_changes).start()
 
-    def _writer(self, rows: DataFrame, interval: str | None) -> DataStreamWriter:
-        writer = rows.writeStream.queryName(self.name)
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        if interval is UNTIL_CAUGHT_UP:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=interval)
-
     def catch_up(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Process all that has arrived, then return the table. Give ``keys`` for an aggregate."""
         if keys is None:
@@ -91,3 +85,18 @@ class StreamTable:
         finally:
             query.stop()
         return self.read(rows.sparkSession)
+
+    def _claim_name(self, rows: DataFrame) -> None:
+        """Spark would silently write to the old place of a table that already has this name."""
+        catalog = rows.sparkSession.catalog
+        if not catalog.tableExists(self.name):
+            catalog.createTable(self.name, self.rows_path, "parquet", rows.schema, self.folder)
+        elif catalog.getTable(self.name).description != self.folder:
+            raise ValueError(f"The table {self.name} exists, but not in {self.folder}")
+
+    def _writer(self, rows: DataFrame, interval: str | None) -> DataStreamWriter:
+        writer = rows.writeStream.queryName(self.name)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        if interval is UNTIL_CAUGHT_UP:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=interval)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<double>": "DOUBLE[]"}
 
@@ -45,6 +46,18 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
         assert _is_close(got, wanted, tolerance), f"{got} differs from {wanted}"
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def physical_plan(result: DataFrame, capsys) -> str:
     capsys.readouterr()
     result.explain("formatted")
