@@ -9,13 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from playcast.football import FEED_TYPES
 from playcast.models.forest import ForestModel
 from playcast.plans.exploration import explore
 from playcast.plans.feeds import ingest_feed_files
 from playcast.plans.live import run_live_predictor, start_scoring
 from playcast.plans.study import run_study
 from playcast.session import build_session
-from playcast.streaming.sinks import DEFAULT_INTERVAL, StreamTable
+from playcast.streaming.sinks import DEFAULT_INTERVAL, StreamTable, run_to_end
+from playcast.streaming.watch import watch_csv
 
 # Each takes a session, the location of CSV files and an output folder.
 FILE_JOBS = {
@@ -43,8 +45,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def serve(spark: SparkSession, inbox: str, output_dir: str, model_path: str, interval: str) -> None:
     """Score feed files with a saved forest as they arrive, until stopped."""
     predictions = StreamTable.under(output_dir, "live_predictions")
-    model = ForestModel.load(model_path)
-    start_scoring(spark, model, inbox, predictions, interval).awaitTermination()
+    feed = watch_csv(spark, inbox, FEED_TYPES)
+    run_to_end(start_scoring(ForestModel.load(model_path), feed, predictions, interval))
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -21,3 +21,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
+
+
+def record(**fields: Column) -> Column:
+    """A struct of the named fields. Inlining an array of them turns one wide row into several."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -1,7 +1,10 @@
-"""Strict conversion of text to numbers and dates.
+"""Strict conversion of text columns to numbers and dates.
 
 Spark's own casts forgive a lot: they read ``"12 "`` as 12, ``"1d"`` as 1.0 and ``"2015"`` as a
 date. That would hide damaged fields, so the text has to match its type's syntax first.
+
+These are applied to every column of wide files. They are written as SQL because that takes one call
+into the JVM per column, where chained Column methods take dozens.
 """
 
 from __future__ import annotations
@@ -15,17 +18,37 @@ SYNTAX = {
     "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+_BITS = {kind: 1 << place for place, kind in enumerate(SYNTAX)}
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier. File headers may hold blanks, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parse_as(column: str, data_type: str) -> Column:
+    """The named column as a bigint, double, date or string; null where it is no such value."""
+    return F.expr(_parsed(column, data_type))
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots or backticks as file headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def narrowest_type(column: str) -> Column:
+    """Aggregate the named column to the first type that fits all its values, or else ``string``."""
+    # Text that starts with a letter needs no pattern matched against it.
+    fitting_types = f"""CASE
+        WHEN {quoted(column)} >= 'A' THEN 0
+        WHEN {_parsed(column, "bigint")} IS NOT NULL THEN {_BITS["bigint"] | _BITS["double"]}
+        WHEN {_parsed(column, "double")} IS NOT NULL THEN {_BITS["double"]}
+        WHEN {_parsed(column, "date")} IS NOT NULL THEN {_BITS["date"]}
+        WHEN {quoted(column)} IS NOT NULL THEN 0 END"""
+    fitting_all = f"bit_and({fitting_types})"
+    choices = (f"WHEN {fitting_all} & {bit} > 0 THEN '{kind}'" for kind, bit in _BITS.items())
+    return F.expr(f"CASE {' '.join(choices)} ELSE 'string' END")
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """``text`` as a bigint, double, date or string; null where it is no such value."""
+def _parsed(column: str, data_type: str) -> str:
+    text = quoted(column)
     if data_type == "string":
         return text
     if data_type not in SYNTAX:
         raise ValueError(f"Cannot parse {data_type}; use string or one of {list(SYNTAX)}")
-    return F.when(text.rlike(rf"\A{SYNTAX[data_type]}\z"), text.try_cast(data_type))
+    return rf"IF({text} RLIKE r'\A{SYNTAX[data_type]}\z', try_cast({text} AS {data_type}), NULL)"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playcast.functions.arithmetic import add_up, all_of
+from playcast.functions.combine import all_of
 
 # Keeps one confident mistake from making a mean log-loss infinite.
 PROBABILITY_FLOOR = 1e-15
@@ -43,14 +43,6 @@ def argmax_last(scores: Column) -> Column:
     return (F.size(scores) - F.array_position(F.reverse(scores), F.array_max(scores))).cast("int")
 
 
-def softmax(margins: Column, n_classes: int) -> Column:
-    """Probabilities in proportion to the exponentials of the margins."""
-    largest = F.array_max(margins)
-    weights = [F.exp(margin - largest) for margin in slots(margins, n_classes)]
-    total = add_up(weights)
-    return F.array(*(weight / total for weight in weights))
-
-
 def log_loss(probability: Column, actual_code: Column) -> Column:
     """Minus the logarithm of the actual class's probability; null if that is unknown."""
     chance = F.get(probability, actual_code)

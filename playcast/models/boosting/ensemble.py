@@ -15,10 +15,15 @@ from pyspark import Broadcast
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from playcast.functions.codes import level_of
-from playcast.functions.probabilities import argmax_last, softmax
-from playcast.models.boosting.trees import add_round, new_leaves, node_paths
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from playcast.models.boosting.trees import (
+    add_round,
+    likeliest_class,
+    new_leaves,
+    node_paths,
+    softmax,
+)
 from playcast.models.design import Design
 from playcast.shipping import ship_package
 
@@ -36,6 +41,7 @@ NODE_COLUMNS = (
     "cover",
     "leaf_value",
 )
+SCORE_TYPE = StructType().add("probability", ArrayType(DoubleType())).add("predicted", "string")
 
 
 class TreeEnsemble(Model):
@@ -90,48 +96,38 @@ class TreeEnsemble(Model):
         return spark.sparkContext.broadcast(self.rounds)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        margins = self._margins(dataset.sparkSession, [len(self.rounds)])
-        return self._with_scores(dataset.withColumn("_margins", margins))
+        scores = F.col("_scores.stage_0")
+        return (
+            dataset.withColumn("_scores", self._scores(dataset.sparkSession, [len(self.rounds)]))
+            .withColumns({name: scores[name] for name in SCORE_TYPE.names})
+            .drop("_scores")
+        )
 
     def transform_staged(self, rows: DataFrame, stages: Sequence[int]) -> DataFrame:
-        """Score each row once per stage, with the first ``n_rounds``, in one walk through the trees."""
-        n_classes = len(self.design.classes)
+        """Score each row once per stage, with its first ``n_rounds``, walking the trees once."""
         per_stage = (
-            F.struct(
-                F.lit(n_rounds).alias("n_rounds"),
-                F.slice("_all_margins", index * n_classes + 1, n_classes).alias("_margins"),
-            )
+            F.struct(F.lit(n_rounds).alias("n_rounds"), f"_scores.stage_{index}.*")
             for index, n_rounds in enumerate(stages)
         )
-        staged = rows.withColumn("_all_margins", self._margins(rows.sparkSession, stages))
-        return self._with_scores(staged.select(*rows.columns, F.inline(F.array(*per_stage))))
-
-    def _with_scores(self, rows: DataFrame) -> DataFrame:
-        margins, classes = F.col("_margins"), self.design.classes
-        scores = {
-            "probability": F.when(margins.isNotNull(), softmax(margins, len(classes))),
-            "predicted": level_of(argmax_last(margins), classes),
-        }
-        return rows.withColumns(scores).drop("_margins")
-
-    def _margins(self, spark: SparkSession, stages: Sequence[int]) -> Column:
-        """An array of the classes' margins after each stage, one stage after the other."""
-        shared, n_classes, stages = self.broadcast(spark), len(self.design.classes), list(stages)
-
-        def sum_leaves(*columns: pa.Array) -> pa.Array:
+        scored = rows.withColumn("_scores", self._scores(rows.sparkSession, stages))
+        return scored.select(*rows.columns, F.inline(F.array(*per_stage)))
+
+    def _scores(self, spark: SparkSession, stages: Sequence[int]) -> Column:
+        """A struct with one field of the ``SCORE_TYPE`` for each stage."""
+        shared, classes, stages = self.broadcast(spark), self.design.classes, list(stages)
+        names = [f"stage_{index}" for index in range(len(stages))]
+
+        def score(*columns: pa.Array) -> pa.Array:
             rows = feature_matrix(columns)
-            margins = np.zeros((n_classes, rows.shape[1]))
+            margins, is_incomplete = np.zeros((len(classes), rows.shape[1])), np.isnan(rows).any(0)
             after, done = {}, 0
             for stage in sorted(stages):
                 for trees in shared.value[done:stage]:
                     add_round(margins, trees, rows)
-                after[stage], done = margins.copy(), stage
-            values = np.concatenate([after[stage] for stage in stages])
-            offsets = np.arange(rows.shape[1] + 1, dtype=np.int32) * len(values)
-            is_incomplete = pa.array(np.isnan(rows).any(axis=0))
-            return pa.ListArray.from_arrays(offsets, values.T.ravel(), mask=is_incomplete)
+                after[stage], done = _to_scores(margins, classes, is_incomplete), stage
+            return pa.StructArray.from_arrays([after[stage] for stage in stages], names)
 
-        udf = F.arrow_udf(sum_leaves, "array<double>")
+        udf = F.arrow_udf(score, StructType([StructField(name, SCORE_TYPE) for name in names]))
         return udf(*(F.col(name).cast("double") for name in self.design.features))
 
 
@@ -159,6 +155,14 @@ def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)
 
 
+def _to_scores(margins: np.ndarray, classes: Sequence[str], is_null: np.ndarray) -> pa.StructArray:
+    offsets = np.arange(margins.shape[1] + 1, dtype=np.int32) * len(classes)
+    probability = pa.ListArray.from_arrays(offsets, softmax(margins).T.ravel())
+    predicted = pa.array(classes).take(likeliest_class(margins))
+    fields = [probability, predicted]
+    return pa.StructArray.from_arrays(fields, SCORE_TYPE.names, mask=pa.array(is_null))
+
+
 def _check_size(n_nodes: int) -> None:
     if n_nodes > MAX_NODES:
         raise ValueError(f"The ensemble has more than {MAX_NODES:,} nodes")
@@ -167,8 +171,9 @@ def _check_size(n_nodes: int) -> None:
 def _assemble(by_path: dict[str, dict], features: Sequence[str]) -> np.ndarray:
     """Lay out one tree's nodes level by level, which puts siblings next to each other."""
     places = {path: place for place, path in enumerate(sorted(sorted(by_path), key=len))}
-    needed = [""] + [path + turn for path in places if not by_path[path]["is_leaf"] for turn in "LR"]
-    if places.keys() != set(needed):
+    splits = [path for path in places if not by_path[path]["is_leaf"]]
+    needed = {"", *(path + turn for path in splits for turn in "LR")}
+    if places.keys() != needed:
         raise ValueError(f"A tree has missing or stray nodes: {sorted(places.keys() ^ needed)}")
     tree = new_leaves(len(places))
     for path, place in places.items():

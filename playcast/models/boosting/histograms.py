@@ -1,7 +1,7 @@
 """Sums of gradient statistics, indexed by statistic, node and bin.
 
-The bins of all features lie side by side, ``widths`` of them each. Histograms add up, so tasks build
-them for their own rows and Spark merges them.
+The bins of all features lie side by side, ``widths`` of them each. Histograms add up, so tasks
+build them for their own rows and Spark merges them.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ MERGE_FAN_IN = 64
 COLLECTED_BYTES = 64 << 20
 
 # A lost executor costs the recomputation of at most this many boosting rounds of its blocks.
-ROUNDS_PER_CHECKPOINT = 5
+ROUNDS_PER_CHECKPOINT = 10
 
 ARRAYS_SCHEMA = StructType().add("key", "long").add("bytes", "binary")
 

@@ -41,8 +41,8 @@ def loss_curves(
             counts = feature_matrix(batch.select(count_columns).columns)
             on_side = np.equal.outer(sides, batch["side"].to_numpy(zero_copy_only=False))
             totals[:, 1] += (on_side * counts.sum(axis=0)).sum(axis=1)
-            curve = (loss for model in shared.values() for loss in _losses(model.value, matrix, counts))
-            totals[:, 0] += [(on_side * loss).sum(axis=1) for loss in curve]
+            curves = (_losses(model.value, matrix, counts) for model in shared.values())
+            totals[:, 0] += [(on_side * loss).sum(axis=1) for curve in curves for loss in curve]
         columns = [np.arange(len(rounds)), *totals.reshape(len(rounds), -1).T]
         yield pa.record_batch(columns, names=["step", *sums])
 
@@ -116,7 +116,7 @@ def node_statistics(nodes: DataFrame, sums: DataFrame, l2_penalty: float = 1.0)
     def role(node_path: Column, is_child: bool) -> Column:
         return F.struct(node_path.alias("node_path"), F.lit(is_child).alias("is_child"))
 
-    # Each node reports twice, to itself and to its parent, which saves joining the sums to themselves.
+    # Each node reports twice, to itself and to its parent, which saves a self-join.
     parent = F.when(path != "", F.left(path, F.length(path) - 1))
     roles = F.inline(F.array(role(path, False), role(parent, True)))
     is_child = F.col("is_child")
@@ -159,4 +159,4 @@ def _leaf_sums(
             figures = [n_rows, *row_statistics(chance, counts[index], n_rows, second_order=True)]
             sums = [np.bincount(leaves, figure, len(tree)) for figure in figures]
             yield (round_no, index), np.column_stack(sums)
-            margins[index] += tree["value"][leaves]
+            margins[index] += tree["value"].take(leaves)

@@ -56,13 +56,17 @@ def leaves_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return _walk_down(tree, rows)
 
     # In a small tree, testing all rows at every split with byte arithmetic beats looking up nodes.
+    # From the leaves upwards, ``outcomes`` holds where each row would end if it started at a node.
+    outcomes = list(np.arange(len(tree), dtype=np.uint8))
     as_threshold = rows.dtype.type
-    at = np.zeros(rows.shape[1], np.uint8)
-    for place, (offset, feature, _, threshold, *_) in enumerate(tree.tolist()):
+    for place, (offset, feature, _, threshold, *_) in reversed(list(enumerate(tree.tolist()))):
         if offset:
-            goes_right = rows[feature] >= as_threshold(threshold)
-            at += (at == place).view(np.uint8) * (goes_right.view(np.uint8) + offset)
-    return at.astype(np.intp)
+            left, right = outcomes[place + offset : place + offset + 2]
+            outcome = outcomes[place] = (rows[feature] >= as_threshold(threshold)).view(np.uint8)
+            if left.ndim or right.ndim:
+                outcome *= right - left
+            outcome += left
+    return np.full(rows.shape[1], outcomes[0], np.intp)
 
 
 def _walk_down(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -78,10 +82,15 @@ def _walk_down(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def add_round(margins: np.ndarray, trees: Sequence[np.ndarray], rows: np.ndarray) -> None:
     """Add the leaf values of one tree per class to that class's line of ``margins``."""
     for margin, tree in zip(margins, trees):
-        margin += tree["value"][leaves_of(tree, rows)]
+        margin += tree["value"].take(leaves_of(tree, rows))
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
     weights = np.exp(margins - margins.max(axis=0))
     weights /= weights.sum(axis=0)
     return weights
+
+
+def likeliest_class(scores: np.ndarray) -> np.ndarray:
+    """For each row, the line of ``scores`` with the largest; ties go to the last."""
+    return len(scores) - 1 - scores[::-1].argmax(axis=0)

@@ -17,10 +17,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playcast.functions.arithmetic import add_up
+from playcast.functions.combine import add_up
 from playcast.functions.binning import threshold_between
 from playcast.functions.codes import level_of
 from playcast.models.design import Design
+from playcast.operators.bounds import collect_at_most
 from playcast.operators.ordering import running_totals
 from playcast.operators.prepare import is_complete
 from playcast.sources.tables import small_table
@@ -37,7 +38,8 @@ Impurity = Callable[[Sequence[Column]], Column]
 def deviance(counts: Sequence[Column]) -> Column:
     """Twice the number of rows times their class entropy."""
     n = add_up(counts)
-    return -2 * add_up(F.when(count > 0, count * F.ln(count / n)).otherwise(0.0) for count in counts)
+    terms = (F.when(count > 0, count * F.ln(count / n)).otherwise(0.0) for count in counts)
+    return -2 * add_up(terms)
 
 
 def gini(counts: Sequence[Column]) -> Column:
@@ -76,13 +78,22 @@ class Node:
 
 
 class DecisionTreeModel(Model):
-    """``nodes`` are keyed by their path: the turns ``L`` and ``R`` that lead there from the root."""
+    """``nodes`` are keyed by their path: the turns ``L`` and ``R`` from the root."""
 
     def __init__(self, design: Design, nodes: dict[str, Node]) -> None:
         super().__init__()
         self.design = design
         self.nodes = nodes
 
+    @classmethod
+    def from_segments(cls, segments: DataFrame, design: Design) -> DecisionTreeModel:
+        """Load a tree from the table that :meth:`segments` gave."""
+        nodes = {}
+        for row in collect_at_most(segments, MAX_NODES, "nodes"):
+            counts = (round(row.n_rows * (row[f"share_{name}"] or 0)) for name in design.classes)
+            nodes[row.node_path] = Node(tuple(counts), row.feature, row.threshold, row.gain)
+        return cls(design, nodes)
+
     @property
     def n_leaves(self) -> int:
         return sum(node.feature is None for node in self.nodes.values())
@@ -113,7 +124,7 @@ class DecisionTreeModel(Model):
         return DecisionTreeModel(self.design, cheapest("")[1])
 
     def segments(self, spark: SparkSession) -> DataFrame:
-        """Every node with its split, its training rows' class mix and the ``rule`` that selects it."""
+        """Every node with its split, its class mix and the SQL ``rule`` that selects its rows."""
         shares = ", ".join(f"`share_{name}` double" for name in self.design.classes)
         return small_table(
             spark,
@@ -130,8 +141,10 @@ class DecisionTreeModel(Model):
         return self.design.classes[node.counts.index(max(node.counts))]
 
     def _rule(self, path: str) -> str:
-        turns = ((self.nodes[path[:depth]], turn) for depth, turn in enumerate(path))
-        tests = (f"{at.feature} {'<' if turn == 'L' else '>='} {at.threshold}" for at, turn in turns)
+        tests = []
+        for depth, turn in enumerate(path):
+            split = self.nodes[path[:depth]]
+            tests.append(f"{split.feature} {'<' if turn == 'L' else '>='} {split.threshold}")
         return " AND ".join(tests) or "true"
 
 

@@ -15,7 +15,7 @@ from playcast.operators.prepare import is_complete
 
 @dataclass(frozen=True)
 class Design:
-    """A class is numbered by its place in ``classes``, and a feature by its place in ``features``."""
+    """Classes and features are numbered from 0 in the order that they are listed in."""
 
     label: str
     classes: tuple[str, ...]

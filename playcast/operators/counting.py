@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcast.functions.binning import histogram_bins
+from playcast.functions.combine import record
 from playcast.operators.prepare import to_long
 
 
@@ -69,13 +70,13 @@ def histograms(rows: DataFrame, breaks: Mapping[str, Sequence[float]]) -> DataFr
         for low, high, is_in_bin in histogram_bins(F.col(name), edges):
             n = F.count_if(is_in_bin)
             bins.append(
-                F.struct(
-                    F.lit(name).alias("stat"),
-                    F.lit(low).cast(edge_type).alias("bin_low"),
-                    F.lit(high).cast(edge_type).alias("bin_high"),
-                    n.alias("n"),
-                    F.try_divide(n / (high - low), F.count_if(is_inside)).alias("density"),
-                    F.count_if(~is_inside).alias("n_outside"),
+                record(
+                    stat=F.lit(name),
+                    bin_low=F.lit(low).cast(edge_type),
+                    bin_high=F.lit(high).cast(edge_type),
+                    n=n,
+                    density=F.try_divide(n / (high - low), F.count_if(is_inside)),
+                    n_outside=F.count_if(~is_inside),
                 )
             )
     return rows.agg(F.array(*bins).alias("bins")).select(F.inline("bins"))
@@ -89,11 +90,7 @@ def narrowing(steps: Mapping[str, Column]) -> dict[str, Column]:
 def funnel(rows: DataFrame, flows: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """``n_rows`` that meet the condition of each ``stage`` of each ``flow``."""
     stages = [
-        F.struct(
-            F.lit(flow).alias("flow"),
-            F.lit(stage).alias("stage"),
-            F.count_if(condition).alias("n_rows"),
-        )
+        record(flow=F.lit(flow), stage=F.lit(stage), n_rows=F.count_if(condition))
         for flow, conditions in flows.items()
         for stage, condition in conditions.items()
     ]

@@ -6,16 +6,16 @@ them to one row of counts per group, and every statistic is an expression over t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcast.functions.arithmetic import add_up
-from playcast.functions.codes import code_of
+from playcast.functions.codes import code_of, level_of
 from playcast.functions.distributions import binomial_p_value, chi_square_p_value, clopper_pearson
+from playcast.functions.parsing import quoted
 from playcast.functions.probabilities import log_loss
 from playcast.operators.counting import count_by
 from playcast.workspace import checkpoint
@@ -41,7 +41,10 @@ def mean_log_loss(scored: DataFrame, classes: Sequence[str], by: Sequence[str] =
 
 @dataclass(frozen=True)
 class Confusion:
-    """A confusion matrix for each group of scored rows, and the statistics that follow from it."""
+    """A confusion matrix for each group of scored rows, and the statistics that follow from it.
+
+    ``cells`` has one row per group. Its ``n_<i>_<j>`` counts class number j predicted as number i.
+    """
 
     cells: DataFrame
     classes: tuple[str, ...]
@@ -50,14 +53,13 @@ class Confusion:
     @classmethod
     def of(cls, scored: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> Confusion:
         """Tabulate the rows whose predicted and actual values are both among ``classes``."""
-        size = len(classes)
-        cell = code_of(F.col("predicted"), classes) * size + code_of(F.col("actual"), classes)
+        codes = {side: code_of(F.col(side), classes) for side in ("predicted", "actual")}
         sums = (
-            F.sum(F.when(F.col("cell") == index, F.col("n"))).alias(f"cell_{index}")
-            for index in range(size * size)
+            F.expr(f"coalesce(sum(n) FILTER (WHERE predicted = {i} AND actual = {j}), 0) n_{i}_{j}")
+            for i, j in product(range(len(classes)), repeat=2)
         )
-        cells = count_by(scored, [*by, cell.alias("cell")]).groupBy(*by).agg(*sums)
-        return cls(cells.fillna(0, cells.columns[len(by) :]), tuple(classes), tuple(by))
+        counts = count_by(scored, [*by, *codes]).withColumns(codes)
+        return cls(counts.groupBy(*by).agg(*sums), tuple(classes), tuple(by))
 
     def covering(self, groups: DataFrame) -> Confusion:
         """A matrix for each of the listed groups, all zeros where a group had no rows."""
@@ -70,32 +72,26 @@ class Confusion:
 
     def matrix(self) -> DataFrame:
         """``n`` for every ``predicted`` and ``actual`` class, zeros included."""
-        return self._rows(
-            {"predicted": F.lit(row), "actual": F.lit(column), "n": self._cell(row, column)}
-            for row, column in product(self.classes, repeat=2)
-        )
+        cells = [f"{i}, {j}, n_{i}_{j}" for i, j in product(self._codes, repeat=2)]
+        return self._stacked(cells, ["predicted", "actual"], ["n"])
 
     def totals(self) -> DataFrame:
         """Accuracy beside its baselines: always naming the commonest class, and chance."""
-        actual = [self._actual(name) for name in self.classes]
-        n = add_up(actual)
-        n_correct = add_up(self._cell(name, name) for name in self.classes)
-        by_chance = add_up(
-            F.try_divide(self._predicted(name), n) * F.try_divide(n_actual, n)
-            for name, n_actual in zip(self.classes, actual)
-        )
-        return self.cells.select(
-            *self.by,
-            n.alias("n"),
-            n_correct.alias("n_correct"),
-            F.try_divide(n_correct, n).alias("accuracy"),
-            F.try_divide(F.array_max(F.array(*actual)), n).alias("majority_share"),
-            by_chance.alias("chance_agreement"),
+        n = self._sum()
+        n_correct = " + ".join(self._sum(k, k) for k in self._codes)
+        actual = [self._sum(actual=k) for k in self._codes]
+        agreeing = " + ".join(f"double({self._sum(k)}) * {actual[k]}" for k in self._codes)
+        return self._select(
+            f"{n} AS n",
+            f"{n_correct} AS n_correct",
+            f"try_divide({n_correct}, {n}) AS accuracy",
+            f"try_divide(greatest(0, {', '.join(actual)}), {n}) AS majority_share",
+            f"try_divide({agreeing}, double({n}) * {n}) AS chance_agreement",
         )
 
     def overall_statistics(self) -> DataFrame:
         """Accuracy with its exact interval, a test against the majority share, Cohen's kappa."""
-        n, n_correct, by_chance = F.col("n"), F.col("n_correct"), F.col("chance_agreement")
+        n, n_correct = F.col("n"), F.col("n_correct")
         low, high = clopper_pearson(n_correct, n)
         return self.totals().select(
             *self.by,
@@ -105,7 +101,7 @@ class Confusion:
             high.alias("accuracy_high"),
             F.col("majority_share").alias("no_information_rate"),
             binomial_p_value(n_correct, n, F.col("majority_share")).alias("p_value"),
-            F.try_divide(F.col("accuracy") - by_chance, 1 - by_chance).alias("kappa"),
+            F.expr("try_divide(accuracy - chance_agreement, 1 - chance_agreement) AS kappa"),
         )
 
     def symmetry_test(self) -> DataFrame:
@@ -113,38 +109,30 @@ class Confusion:
 
         It is undefined, and null, as soon as two classes are never confused.
         """
-        pairs = [(self._cell(a, b), self._cell(b, a)) for a, b in combinations(self.classes, 2)]
-        tested = self.cells.select(
-            *self.by,
-            add_up((there + back == 0).cast("int") for there, back in pairs).alias("n_empty_pairs"),
-            add_up(F.try_divide((there - back) ** 2, there + back) for there, back in pairs).alias(
-                "statistic"
-            ),
-        )
+        pairs = [(self._sum(i, j), self._sum(j, i)) for i, j in combinations(self._codes, 2)]
+        n_empty = " + ".join(f"int({a} + {b} = 0)" for a, b in pairs)
+        statistic = " + ".join(f"try_divide(pow({a} - {b}, 2), {a} + {b})" for a, b in pairs)
+        tested = self._select(f"{n_empty} AS n_empty_pairs", f"{statistic} AS statistic")
         return tested.withColumn("p_value", chi_square_p_value(F.col("statistic"), len(pairs)))
 
     def class_statistics(self, label: str = "actual") -> DataFrame:
         """Each class against the rest, named in the column ``label``; 0/0 gives null."""
-        tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-        n = tp + fp + fn + tn
-        sensitivity, specificity = F.try_divide(tp, tp + fn), F.try_divide(tn, tn + fp)
-        return self._against_the_rest(label).withColumns(
-            {
-                "sensitivity": sensitivity,
-                "specificity": specificity,
-                "ppv": F.try_divide(tp, tp + fp),
-                "npv": F.try_divide(tn, tn + fn),
-                "f1": F.try_divide(2 * tp, 2 * tp + fp + fn),
-                "prevalence": F.try_divide(tp + fn, n),
-                "detection_rate": F.try_divide(tp, n),
-                "detection_prevalence": F.try_divide(tp + fp, n),
-                "balanced_accuracy": (sensitivity + specificity) / 2,
-            }
+        return self._against_the_rest(label).selectExpr(
+            "*",
+            "try_divide(tp, tp + fn) AS sensitivity",
+            "try_divide(tn, tn + fp) AS specificity",
+            "try_divide(tp, tp + fp) AS ppv",
+            "try_divide(tn, tn + fn) AS npv",
+            "try_divide(2 * tp, 2 * tp + fp + fn) AS f1",
+            "try_divide(tp + fn, tp + fp + fn + tn) AS prevalence",
+            "try_divide(tp, tp + fp + fn + tn) AS detection_rate",
+            "try_divide(tp + fp, tp + fp + fn + tn) AS detection_prevalence",
+            "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2 AS balanced_accuracy",
         )
 
     def recall(self, label: str = "actual") -> DataFrame:
         """The share of each actual class that is recognized, with its exact 95% interval."""
-        n, n_correct = F.col("tp") + F.col("fn"), F.col("tp")
+        n, n_correct = F.expr("tp + fn"), F.col("tp")
         low, high = clopper_pearson(n_correct, n)
         return self._against_the_rest(label).select(
             *self.by,
@@ -166,28 +154,29 @@ class Confusion:
             "recall": self.recall(label),
         }
 
+    @property
+    def _codes(self) -> range:
+        return range(len(self.classes))
+
+    def _sum(self, predicted: int | None = None, actual: int | None = None) -> str:
+        """SQL for the sum of one cell, one row, one column or the whole matrix."""
+        rows, columns = (self._codes if code is None else [code] for code in (predicted, actual))
+        return "(" + " + ".join(f"n_{i}_{j}" for i, j in product(rows, columns)) + ")"
+
     def _against_the_rest(self, label: str) -> DataFrame:
-        n = add_up(self._actual(name) for name in self.classes)
         outcomes = []
-        for name in self.classes:
-            tp = self._cell(name, name)
-            fp, fn = self._predicted(name) - tp, self._actual(name) - tp
-            tn = n - tp - fp - fn
-            outcomes.append({label: F.lit(name), "tp": tp, "fp": fp, "fn": fn, "tn": tn})
-        return self._rows(outcomes)
-
-    def _rows(self, records: Iterable[dict[str, Column]]) -> DataFrame:
-        structs = [
-            F.struct(*(value.alias(name) for name, value in record.items())) for record in records
-        ]
-        return self.cells.select(*self.by, F.inline(F.array(*structs)))
-
-    def _cell(self, predicted: str, actual: str) -> Column:
-        index = self.classes.index(predicted) * len(self.classes) + self.classes.index(actual)
-        return F.col(f"cell_{index}")
-
-    def _predicted(self, name: str) -> Column:
-        return add_up(self._cell(name, actual) for actual in self.classes)
-
-    def _actual(self, name: str) -> Column:
-        return add_up(self._cell(predicted, name) for predicted in self.classes)
+        for k in self._codes:
+            tp, predicted, actual = self._sum(k, k), self._sum(predicted=k), self._sum(actual=k)
+            tn = f"{self._sum()} - {predicted} - {actual} + {tp}"
+            outcomes.append(f"{k}, {tp}, {predicted} - {tp}, {actual} - {tp}, {tn}")
+        return self._stacked(outcomes, [label], ["tp", "fp", "fn", "tn"])
+
+    def _stacked(self, rows: list[str], class_columns: list[str], counts: list[str]) -> DataFrame:
+        """Several rows per group, each given as SQL for its class codes followed by its counts."""
+        names = ", ".join(map(quoted, class_columns + counts))
+        stacked = self._select(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
+        decoded = {name: level_of(F.col(name), self.classes) for name in class_columns}
+        return stacked.withColumns(decoded)
+
+    def _select(self, *expressions: str) -> DataFrame:
+        return self.cells.selectExpr(*map(quoted, self.by), *expressions)

@@ -28,11 +28,11 @@ def first_rows(rows: DataFrame, order: Order, n: int, name: str = "row_no") -> D
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Sort all rows and number them from 1 without gaps, shuffling them once.
 
-    Rows that tie are told apart by where they were read, so even the copies of one row are shared
-    among several ranges.
+    Rows that tie are told apart by the partition they come from, so even the copies of one row are
+    shared among several ranges.
     """
     ranged = checkpoint(
-        rows.withColumn("_origin", F.monotonically_increasing_id())
+        rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
@@ -67,12 +67,17 @@ def running_totals(
     ranged = checkpoint(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
+    if ranged.rdd.getNumPartitions() <= 1:
+        return _windowed_totals(ranged.drop("_range"), order, amounts, by, with_next)
+
     firsts = [F.min(with_next).alias(with_next)] if with_next else []
-    sums = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in amounts), *firsts)
+    totals = [F.sum(name).alias(name) for name in amounts]
+    sums = ranged.groupBy(*by, "_range").agg(*totals, *firsts)
     # As a struct, the key also matches where a group column is null.
     part = F.struct(*by, "_range").alias("_part")
     across = _windowed_totals(sums, ["_range"], amounts, by, with_next)
-    joined = ranged.select("*", part).join(across.select(part, F.struct("*").alias("_all")), "_part")
+    per_part = across.select(part, F.struct("*").alias("_all"))
+    joined = ranged.select("*", part).join(per_part, "_part")
 
     whole = F.col("_all")
     overall = {}

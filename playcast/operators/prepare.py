@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcast.functions.arithmetic import all_of
+from playcast.functions.combine import all_of
 from playcast.functions.codes import indicators, rewrite_codes
 
 TRAIN, TEST = "train", "test"

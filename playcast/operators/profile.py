@@ -3,77 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcast.operators.counting import count_by, value_counts
-from playcast.operators.quantiles import (
-    approximate_quartiles,
-    exact_quartiles,
-    is_number,
-    ranked_values,
-)
-
-# Relative standard error of an estimated number of distinct values.
-DISTINCT_ERROR = 0.01
+from playcast.operators.quantiles import exact_quartiles, ranked_values
+from playcast.sources.tables import small_table
 
 
 def describe_schema(rows: DataFrame) -> DataFrame:
     """``column_name``, ``ordinal`` from 1 and ``data_type`` of each column."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-        )
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*columns)))
+    columns = [(name, place + 1, kind) for place, (name, kind) in enumerate(rows.dtypes)]
+    schema = "column_name string, ordinal int, data_type string"
+    return small_table(rows.sparkSession, columns, schema)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """:func:`describe_schema` with each column's exact ``n_rows``, ``n_null`` and ``n_distinct``.
 
-    Cells are counted in long form, with one slot per data type. That keeps values in their own
-    type, and the shuffled rows narrower than one ``count_distinct`` per column would.
+    The columns of each type are counted together in long form. Every column is still read once,
+    and the shuffled rows are far narrower than with one ``count_distinct`` per column.
     """
-    data_types = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
-    slots = [f"slot_{index}" for index in range(len(data_types))]
-    cells = []
-    for ordinal, (name, own_type) in enumerate(rows.dtypes, start=1):
-        cells += [F.lit(ordinal), F.col(name).isNull()]
-        cells += [F.col(name) if own_type == kind else F.lit(None) for kind in data_types]
-    long = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("ordinal", "is_null", *slots))
-    totals = {
-        "n_rows": F.sum("n"),
-        "n_null": F.sum(F.when(F.col("is_null"), F.col("n"))),
-        "n_distinct": F.count_if(~F.col("is_null")),
-    }
-    figures = (
-        count_by(long, long.columns)
-        .groupBy("ordinal")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-    )
-    schema = describe_schema(rows)
-    return schema.join(figures, "ordinal", "left").select(*schema.columns, *totals).fillna(0)
-
-
-def approximate_levels(rows: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
-    """Each column's exact ``n_values`` and estimated ``n_distinct``; only sketches are shuffled."""
-    hashes = rows.select(
-        *(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns)
-    )
-    figures = (
-        hashes.unpivot([], rows.columns, "column_name", "hash")
-        .groupBy("column_name")
+    by_type: dict[str, list[str]] = {}
+    for name, kind in rows.dtypes:
+        by_type.setdefault(kind, []).append(name)
+    figures = reduce(DataFrame.union, (_count_cells(rows, names) for names in by_type.values()))
+    return describe_schema(rows).join(figures, "column_name", "left").fillna(0)
+
+
+def _count_cells(rows: DataFrame, names: list[str]) -> DataFrame:
+    cells = rows.select(F.posexplode(F.array(*names)).alias("place", "value"))
+    return (
+        count_by(cells, cells.columns)
+        .groupBy(F.get(F.lit(names), "place").alias("column_name"))
         .agg(
-            F.count("hash").alias("n_values"),
-            F.approx_count_distinct("hash", error).alias("n_distinct"),
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+            F.count("value").alias("n_distinct"),
         )
     )
-    names = describe_schema(rows).select("column_name")
-    return names.join(figures, "column_name", "left").fillna(0)
 
 
 def summarize(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
@@ -98,21 +68,3 @@ def summarize(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str
     as_text = rows.select(*(F.col(name).cast("string") for name in categorical))
     levels = value_counts(as_text, categorical).where(F.col("value").isNotNull())
     return numbers.union(levels.select("stat", F.concat(F.lit("count_"), "value"), "n"))
-
-
-def approximate_summary(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Per column, the exact count, range and mean of its numbers, and sketched quartiles."""
-    summaries = []
-    for name in numeric:
-        value = F.when(is_number(F.col(name)), F.col(name).cast("double"))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(value).alias("n"),
-                F.min(value).alias("min_value"),
-                *approximate_quartiles(value),
-                F.max(value).alias("max_value"),
-                F.avg(value).alias("mean"),
-            )
-        )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

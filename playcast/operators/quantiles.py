@@ -1,7 +1,7 @@
-"""Quartiles and box plots, exact or approximate.
+"""Exact quartiles and box plots.
 
-Spark's exact ``percentile`` gathers a group's distinct values in one task's memory. The exact
-operators here count each value instead and read the quantiles off the running totals.
+Spark's exact ``percentile`` gathers a group's distinct values in one task's memory. The operators
+here count each value instead and read the quantiles off the running totals.
 """
 
 from __future__ import annotations
@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from playcast.operators.counting import value_counts
 from playcast.operators.ordering import running_totals
-from playcast.operators.prepare import to_long
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BOX_COLUMNS = ("n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
 
 # Tukey's fences lie this many box heights outside the box.
 FENCE_DISTANCE = 1.5
 
-# An approximate quantile's rank is off by about one part in this many.
-SKETCH_ACCURACY = 10_000
-
 
 def ranked_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Prepare :func:`value_counts` for :func:`exact_quantile`."""
@@ -52,36 +49,22 @@ def exact_quartiles() -> list[Column]:
     return [exact_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()]
 
 
-def approximate_quartiles(value: Column, accuracy: int = SKETCH_ACCURACY) -> list[Column]:
-    """Aggregate raw values to quartiles that occur among them, from one mergeable sketch."""
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-    return [F.get(sketch, index).alias(name) for index, name in enumerate(QUARTILES)]
+def is_within_fences(value: Column, q1: Column, q3: Column) -> Column:
+    reach = FENCE_DISTANCE * (q3.cast("double") - q1)
+    return value.between(q1 - reach, q3 + reach)
 
 
 def boxplots(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Exact quartiles, whiskers and outlier count of each measure in each group."""
-    ranked = ranked_values(value_counts(rows, measures, by), by)
-    return _with_whiskers(ranked.groupBy("stat", *by).agg(*exact_quartiles()), ranked, by)
-
+    """The ``BOX_COLUMNS`` of each measure, named in ``stat``, in each group.
 
-def approximate_boxplots(
-    rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Like :func:`boxplots`, with sketched quartiles. Whiskers are exact for those quartiles."""
-    is_present = is_number(F.col("value"))
-    values = to_long(rows, measures, by).where(is_present)
-    boxes = values.groupBy("stat", *by).agg(*approximate_quartiles(F.col("value")))
-    return _with_whiskers(boxes, value_counts(rows, measures, by).where(is_present), by)
-
-
-def _with_whiskers(boxes: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Compare the counted values, not the rows, with their box, so a large group stays cheap."""
+    It is the counted values that are joined to their box, not the rows, so large groups stay cheap.
+    """
+    ranked = ranked_values(value_counts(rows, measures, by), by)
     group = F.struct("stat", *by).alias("_group")
-    reach = FENCE_DISTANCE * (F.col("q3").cast("double") - F.col("q1"))
-    is_inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
+    is_inside = is_within_fences(F.col("value"), F.col("q1"), F.col("q3"))
     return (
-        counts.select(group, "value", "n")
-        .join(boxes.select(group, *QUARTILES), "_group")
+        ranked.select(group, "value", "n")
+        .join(ranked.groupBy(group).agg(*exact_quartiles()), "_group")
         .groupBy("_group", *QUARTILES)
         .agg(
             F.sum("n").alias("n"),
@@ -89,5 +72,5 @@ def _with_whiskers(boxes: DataFrame, counts: DataFrame, by: Sequence[str]) -> Da
             F.max(F.when(is_inside, F.col("value"))).alias("whisker_high"),
             F.sum(F.when(is_inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
         )
-        .select("_group.*", "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+        .select("_group.*", *BOX_COLUMNS)
     )

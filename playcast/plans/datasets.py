@@ -122,6 +122,6 @@ def with_current_teams(records: DataFrame) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed records with ``play_id`` and current team codes, for the plays that have all features."""
+    """Feed records with ``play_id`` and current team codes, for plays that have all features."""
     records = as_feed_records(archive(spark, data_dir), "play_id")
     return with_current_teams(records.where(is_complete(FEED_FEATURES)))

@@ -13,7 +13,8 @@ from playcast.operators.counting import class_mix, cross_tabulate, histograms, v
 from playcast.operators.ordering import first_rows
 from playcast.operators.prepare import to_long, with_current_codes
 from playcast.operators.profile import profile_columns, summarize
-from playcast.operators.quantiles import approximate_boxplots, boxplots
+from playcast.operators.quantiles import boxplots
+from playcast.operators.sketches import approximate_boxplots
 from playcast.plans.datasets import LEVELS, STUDY_COLUMNS, study_rows, with_tiers
 from playcast.plans.ingest import clean_study_files
 from playcast.sources.csv_input import open_csv

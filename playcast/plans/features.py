@@ -35,7 +35,7 @@ def factor_levels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Learn and store the sorted codes of the study's categorical columns."""
     codebook = Codebook.by_value(with_tiers(study_rows(spark, data_dir)), [LABEL, *LEVELS])
     stored = codebook.save(output_dir or new_folder(spark, "levels"))
-    return stored.table.withColumnRenamed("column_name", "factor")
+    return stored.withColumnRenamed("column_name", "factor")
 
 
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def frequency_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Learn and store the forest's codes for both teams and the label, commonest first."""
     training = split_seasons(history(spark, data_dir)).train
     codebook = Codebook.by_frequency(training, [*FEED_TEAMS, LABEL])
-    return codebook.save(output_dir or new_folder(spark, "codes")).table
+    return codebook.save(output_dir or new_folder(spark, "codes"))
 
 
 def forest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

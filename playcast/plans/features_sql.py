@@ -42,7 +42,8 @@ FROM {STUDY_ROWS} WHERE side IS NOT NULL
 
 FREQUENCY_CODES = f"""
 SELECT column_name, level,
-       (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, level) - 1)::INT AS code,
+       (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, level) - 1)::INT
+         AS code,
        count(*) AS n
 FROM (SELECT * FROM {HISTORY} WHERE side = 'train')
 UNPIVOT (level FOR column_name IN (pos_team, def_team, play_type))

@@ -22,7 +22,7 @@ from playcast.football import (
     SITUATION,
     TEAM_RENAMES,
 )
-from playcast.functions.arithmetic import any_of
+from playcast.functions.combine import any_of
 from playcast.functions.codes import code_of, rewrite_codes
 from playcast.functions.probabilities import log_loss
 from playcast.operators.counting import class_tallies

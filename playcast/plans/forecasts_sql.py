@@ -59,7 +59,8 @@ WITH pairs AS (
   GROUP BY model_name, least(predicted, actual), greatest(predicted, actual)),
 tested AS (
   SELECT model_name, (count(*) FILTER (both_ways = 0))::INT AS n_empty_pairs,
-         CASE WHEN min(both_ways) > 0 THEN sum(imbalance ^ 2 / nullif(both_ways, 0)) END AS statistic
+         CASE WHEN min(both_ways) > 0 THEN sum(imbalance ^ 2 / nullif(both_ways, 0)) END
+           AS statistic
   FROM pairs GROUP BY model_name)
 SELECT model_name, n_empty_pairs, statistic, CASE WHEN tail < 1e-12 THEN 0 ELSE tail END AS p_value
 FROM (SELECT *, exp(-statistic / 2) * (1 + statistic / 2 + statistic ^ 2 / 8) AS tail FROM tested)

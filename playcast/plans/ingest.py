@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.football import ARCHIVE_TYPES, FEED_TYPES, LABEL, STUDY_FILE_COLUMNS
 from playcast.operators.prepare import TEST, TRAIN, Split, keep_passing
+from playcast.operators.profile import describe_schema
 from playcast.plans.datasets import (
     STUDY_COLUMNS,
     archive,
@@ -33,8 +32,6 @@ from playcast.sources.csv_scan import (
 from playcast.sources.tables import table_path, write_table
 from playcast.workspace import checkpoint, new_folder
 
-log = logging.getLogger(__name__)
-
 N_SHARDS = 20
 
 
@@ -44,19 +41,23 @@ def archived_files(spark: SparkSession, data_dir: str, table: str) -> CsvInput:
 
 
 def curate(raw: CsvInput, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with the full export's recent plays as feed records, and read it back."""
+    """Overwrite ``folder`` with the full export's recent plays as feed records; read it back."""
     records = as_feed_records(with_types(read_text(raw), ARCHIVE_TYPES))
     return export_csv(records.withColumnRenamed(LABEL, "label"), folder)
 
 
 def load_history(curated: CsvInput, output_dir: str, *, trim_leading: bool = True) -> Split:
-    """Store the well-formed curated lines with current team codes, one folder per ``side``."""
+    """Store the well-formed curated lines with current team codes, one folder per ``side``.
+
+    The table ``history_load`` reports their schema and how many were loaded.
+    """
     loaded = Observation()
     records = read_declared(curated, FEED_TYPES, trim_leading=trim_leading)
     counted = records.observe(loaded, F.count("*").alias("n_rows"))
     sides = with_season_side(with_current_teams(counted))
     stored = write_table(sides, output_dir, "history", partition_by=["side"])
-    log.info("Loaded %d rows of %s", loaded.get["n_rows"], records.schema.simpleString())
+    n_rows = F.lit(loaded.get["n_rows"]).cast("long")
+    write_table(describe_schema(records).withColumn("n_rows", n_rows), output_dir, "history_load")
     return Split(*(stored.where(F.col("side") == side) for side in (TRAIN, TEST)))
 
 

@@ -57,14 +57,16 @@ def _column_types(table: str) -> str:
       SELECT string_split(replace(arg_min(line_text, file_name), chr(65279), ''), ',') AS names
       FROM {table} WHERE line_no = 1),
     cells AS (
-      SELECT unnest(f) AS text, generate_subscripts(f, 1) AS ordinal, unnest(names) AS column_name
-      FROM {split_lines(table, trim=True, missing=EMPTY_OR_NA)} JOIN header ON len(f) = len(names))
+      SELECT line_id, unnest(f) AS text, unnest(names) AS column_name,
+             generate_subscripts(names, 1) AS ordinal
+      FROM {split_lines(table, trim=True, missing=EMPTY_OR_NA)}
+      RIGHT JOIN header ON len(f) = len(names))
     SELECT '{table}' AS source, ordinal::INT AS ordinal, column_name,
            CASE count(text) WHEN 0 THEN 'string'
                 WHEN count({integer("text")}) THEN 'bigint'
                 WHEN count({decimal("text")}) THEN 'double'
                 WHEN count({date("text")}) THEN 'date' ELSE 'string' END AS inferred_type,
-           count(text) AS n_values, count(*) - count(text) AS n_missing
+           count(text) AS n_values, count(line_id) - count(text) AS n_missing
     FROM cells GROUP BY ordinal, column_name"""
 
 

@@ -20,7 +20,8 @@ from playcast.functions.codes import rewrite_codes
 from playcast.operators.counting import census, count_by, funnel, narrowing
 from playcast.operators.ordering import number_rows
 from playcast.operators.prepare import TEST, TRAIN, is_complete, to_long
-from playcast.operators.profile import approximate_levels, approximate_summary, profile_columns
+from playcast.operators.profile import profile_columns
+from playcast.operators.sketches import approximate_levels, approximate_summary
 from playcast.plans.datasets import archive, as_feed_records, modelled_plays, study_filters
 
 NUMERIC_COLUMNS = (

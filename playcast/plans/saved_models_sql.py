@@ -1,7 +1,7 @@
 """The results of :mod:`playcast.plans.saved_models` in DuckDB's SQL.
 
-These don't walk down the trees. A node is taken as a box, with the bounds that its ancestors' splits
-put on each feature, and a play reaches the nodes whose boxes hold it.
+These don't walk down the trees. A node is taken as a box, with the bounds that its ancestors'
+splits put on each feature, and a play reaches the nodes whose boxes hold it.
 """
 
 from playcast.plans.datasets_sql import CLASS_LIST, SCORABLE_PLAYS, STUDY_FEATURES, STUDY_ROWS
@@ -34,7 +34,7 @@ GROUP BY ALL)"""
 
 
 def _visits(plays: str, nodes: str) -> str:
-    """One row for each distinct play and each node that it reaches, among those meeting ``nodes``."""
+    """One row for each distinct play and each node that it reaches, of those meeting ``nodes``."""
     return f"""(
     SELECT play_id, play_type, side, copies, node_id, model_name, round_no, class_index, leaf_value
     FROM (SELECT play_id, play_type, side, {STUDY_FEATURES}, count(*) AS copies

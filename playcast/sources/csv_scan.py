@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcast.functions.arithmetic import any_of
-from playcast.functions.parsing import SYNTAX, named, parse_as
+from playcast.functions.combine import any_of, record
+from playcast.functions.parsing import narrowest_type, parse_as, quoted
 from playcast.sources.csv_export import UNUSED_NULL_MARKER
 from playcast.sources.csv_input import CsvInput
 from playcast.sources.tables import schema_of
@@ -35,33 +35,27 @@ def read_text(
     """
     names = source.column_names()
     lines = _split(source.records(), len(names), trim_leading).where(F.col("misfit").isNull())
-    fields = map(_field, range(len(names)))
-    return lines.select(*(F.when(~field.isin(list(missing)), field) for field in fields)).toDF(*names)
+    fields = lines.select(*_field_names(len(names)))
+    return (fields.replace(list(missing), None) if missing else fields).toDF(*names)
 
 
 def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The listed string columns in their types. A value that doesn't fit becomes null."""
-    return fields.select(*(parse_as(named(name), kind).alias(name) for name, kind in types.items()))
+    return fields.select(*(parse_as(name, kind).alias(name) for name, kind in types.items()))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
     """Per string column, the narrowest type that fits all its values, found in a single pass."""
-    columns = []
-    for ordinal, name in enumerate(fields.columns, start=1):
-        n_values = F.count(named(name))
-        fitting = (
-            F.when((n_values > 0) & (F.count(parse_as(named(name), kind)) == n_values), kind)
-            for kind in SYNTAX
-        )
-        columns.append(
-            F.struct(
-                F.lit(ordinal).alias("ordinal"),
-                F.lit(name).alias("column_name"),
-                F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-                n_values.alias("n_values"),
-                (F.count("*") - n_values).alias("n_missing"),
-            )
+    columns = (
+        record(
+            ordinal=F.lit(ordinal),
+            column_name=F.lit(name),
+            inferred_type=narrowest_type(name),
+            n_values=F.count(quoted(name)),
+            n_missing=F.count_if(F.isnull(quoted(name))),
         )
+        for ordinal, name in enumerate(fields.columns, start=1)
+    )
     return fields.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
@@ -100,7 +94,7 @@ def read_declared(
 
 
 def read_numbered(source: CsvInput, types: Mapping[str, str]) -> DataFrame:
-    """Exported records exactly as they were written, each with its ``file_name`` and ``line_no``."""
+    """Exported records exactly as written, each with its ``file_name`` and ``line_no``."""
     records = source.numbered_lines().where(F.col("line_no") > 1)
     lines = _split(records, len(types), trim_leading=False, null_marker=UNUSED_NULL_MARKER)
     return lines.select("file_name", "line_no", *_typed_fields(types))
@@ -132,30 +126,31 @@ def _split(
     lines: DataFrame, n_fields: int, trim_leading: bool, null_marker: str = ""
 ) -> DataFrame:
     """Add the string fields of ``line_text``, and ``misfit`` if there aren't that many."""
-    names = [*(f"field_{index}" for index in range(n_fields)), "misfit"]
+    names = [*_field_names(n_fields), "misfit"]
     options = {
         "escape": '"',
         "ignoreLeadingWhiteSpace": str(trim_leading).lower(),
         "nullValue": null_marker,
         "columnNameOfCorruptRecord": "misfit",
     }
-    record = F.from_csv("line_text", schema_of(dict.fromkeys(names, "string")), options)
+    fields = F.from_csv("line_text", schema_of(dict.fromkeys(names, "string")), options)
     # Filters stay above a generator. Below a projection, each would split the line again.
-    return lines.select("*", F.inline(F.array(record)))
+    return lines.select("*", F.inline(F.array(fields)))
 
 
-def _field(index: int) -> Column:
-    return F.col(f"field_{index}")
+def _field_names(count: int) -> list[str]:
+    return [f"field_{index}" for index in range(count)]
 
 
 def _typed_fields(types: Mapping[str, str]) -> list[Column]:
-    return [parse_as(_field(i), kind).alias(name) for i, (name, kind) in enumerate(types.items())]
+    fields = zip(_field_names(len(types)), types)
+    return [parse_as(field, types[name]).alias(name) for field, name in fields]
 
 
 def _problem(types: Mapping[str, str]) -> Column:
     unparsed = (
-        _field(index).isNotNull() & parse_as(_field(index), kind).isNull()
-        for index, kind in enumerate(types.values())
+        F.isnotnull(field) & F.isnull(parse_as(field, kind))
+        for field, kind in zip(_field_names(len(types)), types.values())
         if kind != "string"
     )
     blank, wrong_width, bad_number = PROBLEMS

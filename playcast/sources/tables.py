@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playcast.concurrency import concurrently
+from playcast.functions.parsing import quoted
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def write_tables(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, Da
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a model's nodes. Arrow spares the Python tasks that a list would start."""
+    """A few rows, such as a model's nodes. Arrow spares the Python tasks that a list starts."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
@@ -51,4 +52,4 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 def schema_of(types: Mapping[str, str]) -> str:
     """Column names and SQL types as the schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())

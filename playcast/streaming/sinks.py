@@ -20,8 +20,18 @@ DEFAULT_INTERVAL = "10 seconds"
 UNTIL_CAUGHT_UP = None
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a stream ends, raising its failure. It is stopped if the wait is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 @dataclass(frozen=True)
 class StreamTable:
+    """A ``name`` in the session's catalog, and the ``folder`` with its rows and progress."""
+
     name: str
     folder: str
 
@@ -77,13 +87,9 @@ class StreamTable:
     def catch_up(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Process all that has arrived, then return the table. Give ``keys`` for an aggregate."""
         if keys is None:
-            query = self.append(rows, UNTIL_CAUGHT_UP)
+            run_to_end(self.append(rows, UNTIL_CAUGHT_UP))
         else:
-            query = self.keep_current(rows, keys, UNTIL_CAUGHT_UP)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            run_to_end(self.keep_current(rows, keys, UNTIL_CAUGHT_UP))
         return self.read(rows.sparkSession)
 
     def _claim_name(self, rows: DataFrame) -> None:

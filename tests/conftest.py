@@ -3,7 +3,7 @@ import os
 import pytest
 
 from playcast.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,9 @@ def small_data() -> str:
 def odd_data(tmp_path_factory) -> str:
     """Hand-built tables full of edge cases."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory, odd_data) -> str:
+    """Tables without a single play."""
+    return write_empty_tables(tmp_path_factory.mktemp("empty"), like=odd_data)

@@ -1,4 +1,4 @@
-"""Small tables crowded with edge cases. All values, and all damage to them, are made up for tests."""
+"""Small tables crowded with edge cases. All values and all damage are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from playcast.football import ARCHIVE_TYPES, CLASSES, FEED_NAMES, FEED_TYPES, STUDY_FILE_COLUMNS
@@ -26,6 +27,9 @@ TEAMS = ["BRV"] * 8 + ["JAC", "JAX", "STL", "LA", "SD", "SDX", "WSD", "sd", "JAC
 # These two sort one way by code point and the other way by UTF-16 code unit.
 TEAMS += ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{AMERICAN FOOTBALL}"]
 
+TEXTS = [None, "", "NA", " padded ", 'a "fake", then', "back\\", "two\r\nlines", "é" * 20_000]
+LABELS = [*CLASSES] * 6 + ["Pass", "field-goal", " run", "pass ", "kickoff", "", "NA", None]
+
 CHOICES = {
     "game_id": [2016000100] * 8
     + [2013000100, 2014000000, 2014000100, 2015000000, 2015000001, 2017999999, None]
@@ -38,8 +42,8 @@ CHOICES = {
     "down": [1, 2, 3, 4] * 4 + [0, 5, 10, None],
     "ydstogo": [10] * 8 + [-1, 0, 3, 4, 5, 7, 8, 9, 50, 51, 99, None],
     "yardline_100": [0, 100, None, *range(1, 99, 5)],
-    "play_desc": [None, "", "NA", " padded ", 'a "fake", then', "back\\", "two\r\nlines", "é" * 20_000],
-    "play_type": [*CLASSES] * 6 + ["Pass", "field-goal", " run", "pass ", "kickoff", "", "NA", None],
+    "play_desc": TEXTS,
+    "play_type": LABELS,
     "yards_gained": [-(2**63), 2**63 - 1, 0, 7, None],
     "wind_speed": [0.0, -0.0, 1e-7, 12.5, 20.0, math.nan, None],
     "posteam_timeouts_remaining": [0, 1, 2, 3] * 5 + [-1, None],
@@ -93,6 +97,18 @@ def write_odd_tables(folder: Path) -> str:
     return str(folder)
 
 
+def write_empty_tables(folder: Path, like: str) -> str:
+    """The tables of another folder without any plays: only CSV headers and saved trees remain."""
+    for path in Path(like).glob("*.parquet"):
+        table = pq.read_table(path)
+        if "line_no" in table.column_names:
+            table = table.filter(pc.field("line_no") == 1)
+        elif path.stem != "saved_trees":
+            table = table.slice(0, 0)
+        pq.write_table(table, folder / path.name)
+    return str(folder)
+
+
 def write_table(folder: Path, name: str, types: dict[str, str], rows: list[dict]) -> None:
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

@@ -40,7 +40,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """The same rows, repeats included, in any order."""
-    actual, expected = (sorted(map(tuple, rows), key=_rank) for rows in (result.collect(), expected))
+    actual, expected = sorted(result.collect(), key=_rank), sorted(expected, key=_rank)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted, tolerance), f"{got} differs from {wanted}"

@@ -89,10 +89,11 @@ def test_stored_trees_agree_with_the_rows_that_reach_them(spark, odd_data, tmp_p
         reached = brute_force.rows_by_node(tree, x)
         g = {path: (p - (y == k))[rows].sum() for path, rows in reached.items()}
         h = {path: (2 * p * (1 - p))[rows].sum() for path, rows in reached.items()}
+        score = {path: g[path] ** 2 / (h[path] + 1) for path in tree}
         for path, node in tree.items():
             assert len(path) <= 5 and node["cover"] == pytest.approx(h[path]) and h[path] >= 0.8
             if "feature" in node:
-                left, right, own = (g[at] ** 2 / (h[at] + 1) for at in (path + "L", path + "R", path))
+                left, right, own = score[path + "L"], score[path + "R"], score[path]
                 assert (node["gain"], node["value"]) == (pytest.approx(left + right - own), None)
                 assert node["gain"] > 0
             else:

@@ -14,6 +14,7 @@ from playcast.models.boosting.ensemble import TreeEnsemble
 from playcast.models.boosting.estimator import BoostedTrees, boost
 from playcast.models.boosting.replay import loss_curves
 from playcast.models.boosting.settings import BoostingSettings, Fit
+from playcast.models.boosting.trees import softmax
 from playcast.models.design import Design
 from playcast.models.folds import Folds
 from playcast.models.tuning import cross_validate, fit_and_choose_rounds, grid_search, settings_grid
@@ -113,7 +114,8 @@ def test_fits_give_the_same_models_alone_together_and_in_cohorts(sample, monkeyp
 
 
 def test_losing_all_cached_blocks_changes_nothing(spark, sample, monkeypatch):
-    settings = replace(FIRST_ORDER, n_rounds=7, max_splits=2, row_fraction=0.5)
+    n_rounds = passes.ROUNDS_PER_CHECKPOINT + 2
+    settings = replace(FIRST_ORDER, n_rounds=n_rounds, max_splits=2, row_fraction=0.5)
     undisturbed = BoostedTrees(DESIGN, settings).fit(sample.rows)
     advance = passes.Passes.advance
 
@@ -220,6 +222,11 @@ def test_thresholds_are_exact_for_few_values_and_even_for_many(spark):
     assert few.tolist() == [1.0, 3.0]
 
 
+def test_softmax_stays_finite():
+    margins = np.array([[1000.0, 1000.0], [1000.0, -1000.0]])
+    assert softmax(margins).T.tolist() == [[0.5, 0.5], [1.0, 0.0]]
+
+
 def test_infinite_features_are_ordinary_values(spark):
     values = [(-math.inf, "a"), (0.0, "b"), (math.inf, "c")]
     rows = spark.createDataFrame(values * 10, "x double, kind string")

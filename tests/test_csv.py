@@ -114,7 +114,7 @@ def test_shards_hold_whole_games_in_order(spark, request, tables, tmp_path):
     assert max(map(len, shards)) <= games.total() / 20 + max(games.values())
     assert_rows(
         listing.select("shard_no", "row_no", "game_id", "play_id"),
-        [(no, row_no, *key) for no, shard in enumerate(keys) for row_no, key in enumerate(shard, 1)],
+        [(no, place, *key) for no, shard in enumerate(keys) for place, key in enumerate(shard, 1)],
     )
     assert_matches_sql(
         listing.drop("shard_no", "row_no"),
@@ -132,15 +132,15 @@ def test_shards_of_very_few_keys(spark, tmp_path, keys):
     assert written == ["" if key is None else str(key) for key in keys]
 
 
-def test_the_audit_keeps_every_line_that_the_load_drops(spark, odd_data, tmp_path, caplog):
+def test_the_audit_keeps_every_line_that_the_load_drops(spark, odd_data, tmp_path):
     audit = ingest.curated_malformed_audit(spark, odd_data, str(tmp_path)).toPandas()
     dropped = read_table(spark, str(tmp_path), "dropped_lines")
     original = read_table(spark, odd_data, "curated_lines")
     n_found = dropped.join(original, ["file_name", "line_no", "line_text"]).count()
     assert n_found == dropped.count() == (audit.n_lines - audit.n_kept).sum()
 
-    with caplog.at_level(logging.INFO, "playcast"):
-        ingest.prepare_curated_history(spark, odd_data, str(tmp_path))
-    assert f"Loaded {audit.n_kept.sum()} rows" in caplog.text
+    ingest.prepare_curated_history(spark, odd_data, str(tmp_path))
+    report = read_table(spark, str(tmp_path), "history_load").drop("ordinal")
+    assert_rows(report, [(*column, audit.n_kept.sum()) for column in FEED_TYPES.items()])
     sides = (tmp_path / "history.parquet").glob("side=*")
     assert sorted(path.name for path in sides) == ["side=test", "side=train"]

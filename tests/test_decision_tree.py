@@ -75,7 +75,7 @@ def test_a_split_that_just_pays_for_its_leaf_is_pruned():
 
 
 def test_ties_go_to_the_earlier_feature_the_lower_threshold_and_the_first_class(spark):
-    rows = spark.createDataFrame([(0, 3, "b"), (1, 2, "a"), (2, 1, "b")], "up int, down int, y string")
+    rows = spark.createDataFrame([(0, 3, "b"), (1, 2, "a"), (2, 1, "b")], ["up", "down", "y"])
     design = Design.from_all_columns(rows, "y", ["a", "b"])
     tree = DecisionTree(design, TreeSettings(max_depth=1)).fit(rows)
     assert (tree.nodes[""].feature, tree.nodes[""].threshold) == ("up", 0.5)
@@ -91,6 +91,11 @@ def test_rules_select_the_rows_of_their_nodes(spark, sample, gini_tree):
     assert list(counts.first()) == [row.n_rows for row in segments]
 
 
+def test_a_tree_can_be_loaded_from_its_segments(spark, gini_tree):
+    loaded = DecisionTreeModel.from_segments(gini_tree.segments(spark), DESIGN)
+    assert loaded.nodes == gini_tree.nodes
+
+
 def test_no_rows_give_a_bare_root(spark):
     tree = DecisionTree(DESIGN, TreeSettings(gini)).fit(spark.createDataFrame([], SCHEMA))
     assert_rows(tree.segments(spark), [("", "true", None, None, None, 0, "a", None, None, None)])
@@ -127,7 +132,8 @@ def test_pruned_segments_match_brute_force(spark, request, tables):
 def test_tiers_are_compared_with_numbers(spark, odd_data):
     def tiered(plays):
         distance = [plays.yds_factor == tier for tier in ("med", "short")]
-        score = [plays.score_factor == tier for tier in ("down_score", "tied", "up_big", "up_score")]
+        leads = ("down_score", "tied", "up_big", "up_score")
+        score = [plays.score_factor == tier for tier in leads]
         clock_and_down = [plays.half_seconds_remaining, plays.down_2, plays.down_3, plays.down_4]
         rest = [*distance, plays.yardline_100, *score, plays.posteam_timeouts_remaining]
         return np.column_stack(clock_and_down + rest).astype(float)

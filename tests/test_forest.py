@@ -11,6 +11,7 @@ from playcast.plans.ingest_sql import CURATED_PLAYS
 from playcast.sources.csv_export import write_csv
 from playcast.sources.tables import read_table
 from playcast.streaming.sinks import StreamTable
+from playcast.streaming.watch import watch_csv
 from tests.support import assert_matches_sql, assert_rows, query
 
 HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEED_FEATURES)
@@ -63,6 +64,15 @@ def test_categories_are_unordered_and_unseen_ones_are_scored(spark, tmp_path):
     assert_rows(loaded.importances(spark), [("shape", 1.0, 1)])
 
 
+def test_each_column_numbers_unseen_values_after_its_own_levels(spark):
+    columns = ("many", "few", "constant")
+    training = spark.createDataFrame([("a", "x", 1), ("b", "y", 1), ("c", "y", 1)], columns)
+    encoder = Encoding(columns, categorical=columns[:2]).fit(training, scale=True)
+    encoded = encoder.transform(spark.createDataFrame([("new", "new", 9)], columns)).first()
+    assert list(encoded.features) == [3, 2, 9]
+    assert list(encoded.scaled_features) == [1.5, 2, 0.5]
+
+
 def test_published_predictions_cover_the_training_plays(spark, odd_data):
     spark.range(1).createOrReplaceTempView(forest.PREDICTION_VIEW)
     forest.forest_publish_predictions(spark, odd_data)
@@ -115,7 +125,8 @@ def test_the_scorer_keeps_running_on_an_inbox(spark, odd_data, model, tmp_path):
     # In a feed file, an empty field is a missing value.
     expected = model.transform(feed.replace("", None)).select(*forest.SCORED_COLUMNS).collect()
     table = StreamTable.under(str(tmp_path), "predictions")
-    scorer = live.start_scoring(spark, model, str(tmp_path / "inbox"), table, "100 milliseconds")
+    arriving = watch_csv(spark, str(tmp_path / "inbox"), FEED_TYPES)
+    scorer = live.start_scoring(model, arriving, table, "100 milliseconds")
     try:
         scorer.processAllAvailable()
         assert scorer.isActive
@@ -127,7 +138,8 @@ def test_the_scorer_keeps_running_on_an_inbox(spark, odd_data, model, tmp_path):
 def test_raw_files_become_streamed_predictions_on_every_run(spark, odd_data, tmp_path):
     teams = f"{current_team('pos_team')} AS pos_team, {current_team('def_team')} AS def_team"
     held_out = f"""
-        SELECT game_id, {teams}, {NUMBERS} FROM (SELECT *, label AS play_type FROM ({CURATED_PLAYS}))
+        SELECT game_id, {teams}, {NUMBERS}
+        FROM (SELECT *, label AS play_type FROM ({CURATED_PLAYS}))
         WHERE game_id > 2018000000 AND {HAS_FEATURES}"""
     first = live.raw_to_live_predictions(spark, odd_data, str(tmp_path))
     assert_matches_sql(first.drop("label", "probability", "prediction"), odd_data, held_out)

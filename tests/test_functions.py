@@ -13,13 +13,7 @@ from playcast.functions.binning import threshold_between, tier_of
 from playcast.functions.codes import code_of, level_of, rewrite_codes, rewrite_patterns
 from playcast.functions.distributions import binomial_p_value, chi_square_p_value, clopper_pearson
 from playcast.functions.parsing import parse_as
-from playcast.functions.probabilities import (
-    are_probabilities,
-    argmax_first,
-    argmax_last,
-    log_loss,
-    softmax,
-)
+from playcast.functions.probabilities import are_probabilities, argmax_first, argmax_last, log_loss
 from tests.support import assert_rows
 
 
@@ -48,7 +42,8 @@ def exact_tail(successes: int, trials: int, rate: float) -> float:
 def test_tiers_at_their_edges(apply):
     distances = {4.0: "short", 4.5: "med", 7.9: "med", 8.0: "long", None: None, math.nan: None}
     assert apply(tier_of(x(), DISTANCE_TIERS), "double", distances) == list(distances.values())
-    scores = {-8: "down_big", -7: "down_score", 0: "tied", 1: "up_score", 7: "up_score", 8: "up_big"}
+    scores = {-8: "down_big", -7: "down_score", -1: "down_score", 0: "tied"}
+    scores |= {1: "up_score", 7: "up_score", 8: "up_big"}
     assert apply(tier_of(x(), SCORE_TIERS), "long", scores) == list(scores.values())
 
 
@@ -78,7 +73,7 @@ def test_levels_survive_numbering(apply):
     ],
 )
 def test_parsing_is_strict(apply, data_type, good, bad):
-    parsed = apply(parse_as(x(), data_type), "string", [*good, *bad])
+    parsed = apply(parse_as("x", data_type), "string", [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
@@ -93,9 +88,7 @@ def test_only_one_probability_per_class_is_valid(apply):
     assert apply(are_probabilities(x(), 2), "array<double>", arrays) == [True] + [False] * 6
 
 
-def test_softmax_and_log_loss_stay_finite(apply):
-    margins = [[1000.0, 1000.0], [1000.0, -1000.0]]
-    assert apply(softmax(x(), 2), "array<double>", margins) == [[0.5, 0.5], [1.0, 0.0]]
+def test_log_loss_stays_finite(apply):
     losses = apply(log_loss(x(), F.lit(1)), "array<double>", [[0.5, 0.5], [1.0, 0.0], None])
     assert losses == pytest.approx([math.log(2), math.log(1e15), None])
 
@@ -114,7 +107,7 @@ def test_known_intervals(spark):
 def test_intervals_and_p_values_against_exact_arithmetic(spark):
     cases = [(k, n) for n in (2, 9, 101, 260) for k in {1, n // 3 or 1, n // 2, n - 1}]
     counts, n = spark.createDataFrame(cases, "x long, n long"), F.col("n")
-    results = counts.select("x", "n", *clopper_pearson(x(), n), binomial_p_value(x(), n, F.lit(0.4)))
+    results = counts.select("*", *clopper_pearson(x(), n), binomial_p_value(x(), n, F.lit(0.4)))
     for successes, trials, low, high, p_value in results.collect():
         assert exact_tail(successes, trials, low) == pytest.approx(0.025, rel=1e-9)
         assert 1 - exact_tail(successes + 1, trials, high) == pytest.approx(0.025, rel=1e-9)

@@ -78,9 +78,15 @@ SQL_OF_JOB = {
     feeds.stream_saved_model_score: feeds_sql.BOOSTED_PREDICTIONS,
 }
 
+NEED_TRAINING_ROWS = (features.forest_feature_vectors, features.minmax_scale)
 
-@pytest.mark.parametrize("tables", ["tiny_data", "odd_data"])
+
+@pytest.mark.parametrize("tables", ["tiny_data", "odd_data", "no_data"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF_JOB[job])
+    if tables == "no_data" and job in NEED_TRAINING_ROWS:
+        with pytest.raises(ValueError, match="no usable training rows"):
+            job(spark, data_dir)
+    else:
+        assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF_JOB[job])

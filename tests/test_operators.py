@@ -15,8 +15,9 @@ from playcast.operators.evaluation import Confusion
 from playcast.operators.ordering import number_rows, running_totals
 from playcast.operators.bounds import lookup_table
 from playcast.operators.prepare import split_at
-from playcast.operators.profile import approximate_levels, profile_columns, summarize
+from playcast.operators.profile import profile_columns, summarize
 from playcast.operators.quantiles import boxplots
+from playcast.operators.sketches import approximate_levels
 from tests.support import assert_rows, physical_plan, sql_settings
 
 
@@ -76,7 +77,8 @@ def test_summary_of_continuous_values_matches_numpy(spark):
 
 def test_reports_on_an_empty_table(spark):
     empty = spark.createDataFrame([], "x long, kind string")
-    assert_rows(profile_columns(empty), [("x", 1, "bigint", 0, 0, 0), ("kind", 2, "string", 0, 0, 0)])
+    profile = [("x", 1, "bigint", 0, 0, 0), ("kind", 2, "string", 0, 0, 0)]
+    assert_rows(profile_columns(empty), profile)
     assert_rows(approximate_levels(empty), [("x", 0, 0), ("kind", 0, 0)])
     assert_rows(histograms(empty, {"x": (0, 2)}), [("x", 0, 2, 0, None, 0)])
     assert_rows(census(empty, "kind", ["a"]), [("a", True, 0)])
@@ -99,7 +101,8 @@ def test_a_stored_codebook_encodes_and_decodes_later_rows(spark, tmp_path):
     assert codebook.levels == {"size": ["-1", "9", "10"], "colour": ["blue", "red"]}
 
     later = spark.createDataFrame([(10, "blue"), (77, "red")], schema)
-    coded = codebook.indexer({"size": "size_code", "colour": "colour_code"}).transform(later)
+    coded = codebook.indexer("size", "size_code").transform(later)
+    coded = codebook.indexer("colour", "colour_code").transform(coded)
     decoded = codebook.decoder("colour", "colour_code", "again").transform(coded)
     assert_rows(decoded, [(10, "blue", 2.0, 0.0, "blue"), (77, "red", 3.0, 1.0, "red")])
     indicators = codebook.with_indicators(later, later.columns)
@@ -110,9 +113,9 @@ def test_a_stored_codebook_encodes_and_decodes_later_rows(spark, tmp_path):
 def test_too_many_levels_are_not_collected(spark, monkeypatch):
     monkeypatch.setattr("playcast.operators.codebook.MAX_LEVELS", 5)
     codebook = Codebook.by_frequency(spark.range(6), ["id"])
-    assert codebook.table.count() == 6
+    assert codebook.table().count() == 6
     with pytest.raises(ValueError, match="more than 5"):
-        codebook.indexer({"id": "code"})
+        codebook.indexer("id", "code")
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
