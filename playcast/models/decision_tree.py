@@ -25,6 +25,7 @@ from playcast.operators.bounds import collect_at_most
 from playcast.operators.ordering import running_totals
 from playcast.operators.prepare import is_complete
 from playcast.sources.tables import small_table
+from playcast.workspace import checkpoint
 
 # The tree is held in memory and applied as one expression, which limits its size.
 MAX_NODES = 8191
@@ -157,11 +158,8 @@ class DecisionTree(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> DecisionTreeModel:
-        situations = self.design.situations(dataset).persist()
-        try:
-            model = DecisionTreeModel(self.design, self._grow(situations))
-        finally:
-            situations.unpersist()
+        situations = checkpoint(self.design.situations(dataset))
+        model = DecisionTreeModel(self.design, self._grow(situations))
         leaf_cost = self.settings.leaf_cost
         return model if leaf_cost is None else model.pruned(leaf_cost)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playcast.workspace import checkpoint
 
 BROADCAST_ROWS = 1_000_000
+N_SALTS = 32
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -18,7 +19,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def lookup_table(rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a join side once, and have it broadcast only if it proves small enough."""
-    stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table that has one row per ``key``, broadcasting it only if it proves small.
+
+    A larger one is repeated once per salt, so that a key which many rows share is spread over that
+    many tasks. Streams need this, since Spark doesn't split their skewed joins.
+    """
+    stored = checkpoint(table)
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, "left")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % N_SALTS)
+    repeated = stored.withColumn("_salt", F.explode(F.lit(list(range(N_SALTS)))))
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from playcast.functions.combine import record
-from playcast.operators.bounds import lookup_table
+from playcast.operators.bounds import look_up
 from playcast.operators.profile import describe_schema
 from playcast.operators.quantiles import BOX_COLUMNS, QUARTILES, is_number, is_within_fences
 
@@ -49,9 +49,7 @@ def approximate_summary(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return _for_every_column(numbers, _summaries(numbers, numeric, [])).fillna(0, ["n"])
 
 
-def approximate_boxplots(
-    rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def approximate_boxplots(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Box plots from sketched quartiles. A second scan finds the exact whiskers for those."""
     group = F.struct(*by).alias("_group")
     boxes = (
@@ -74,8 +72,7 @@ def approximate_boxplots(
         return record(stat=F.lit(name), **dict(zip(BOX_COLUMNS, figures)))
 
     return (
-        rows.select(group, *by, *measures)
-        .join(lookup_table(boxes), "_group")
+        look_up(rows.select(group, *by, *measures), boxes, "_group")
         .groupBy(*by)
         .agg(F.array(*map(with_whiskers, measures)).alias("boxes"))
         .select(*by, F.inline("boxes"))

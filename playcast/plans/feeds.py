@@ -27,7 +27,7 @@ from playcast.functions.codes import code_of, rewrite_codes
 from playcast.functions.probabilities import log_loss
 from playcast.operators.counting import class_tallies
 from playcast.operators.evaluation import is_correct
-from playcast.operators.bounds import lookup_table
+from playcast.operators.bounds import look_up
 from playcast.operators.prepare import is_complete, to_long
 from playcast.plans.datasets import archive, split_seasons
 from playcast.plans.forecasts import decode
@@ -36,7 +36,7 @@ from playcast.plans.saved_models import saved_model, scorable
 from playcast.streaming.inbox import deliver_csv
 from playcast.streaming.sinks import StreamTable
 from playcast.streaming.watch import watch_csv, watch_table
-from playcast.workspace import new_folder
+from playcast.workspace import checkpoint, new_folder
 
 STREAMING_MODEL = "shallow"
 
@@ -67,11 +67,11 @@ def known_teams(plays: DataFrame) -> DataFrame:
 
 def validate_feed(feed: DataFrame, teams: DataFrame) -> DataFrame:
     """Per ``file_no``, count the rows that lack a feature or carry an unfamiliar team or label."""
-    teams = lookup_table(teams)
+    teams = checkpoint(teams)
     is_unseen = []
     for side in FEED_TEAMS:
         known = teams.select(F.col("team").alias(side), F.lit(True).alias(f"knows_{side}"))
-        feed = feed.join(known, side, "left")
+        feed = look_up(feed, known, side)
         is_unseen.append(F.col(side).isNotNull() & F.col(f"knows_{side}").isNull())
     return feed.groupBy("file_no").agg(
         F.count("*").alias("n_rows"),

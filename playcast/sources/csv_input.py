@@ -9,10 +9,12 @@ import csv
 import posixpath
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playcast.workspace import checkpoint
 
@@ -25,6 +27,7 @@ NO_SEPARATOR = chr(0xFFFE)
 class CsvInput(ABC):
     """CSV files that share one header."""
 
+    @property
     @abstractmethod
     def header_line(self) -> str:
         """Line 1 of the first file by name that has one; empty if none has."""
@@ -38,7 +41,7 @@ class CsvInput(ABC):
         """``file_name``, ``line_no`` from 1 and ``line_text`` of every line."""
 
     def column_names(self) -> list[str]:
-        header = self.header_line().removeprefix(BYTE_ORDER_MARK)
+        header = self.header_line.removeprefix(BYTE_ORDER_MARK)
         if not header:
             raise ValueError("The CSV input has no header line")
         return next(csv.reader([header], skipinitialspace=True))
@@ -50,6 +53,7 @@ class LineTable(CsvInput):
 
     lines: DataFrame
 
+    @cached_property
     def header_line(self) -> str:
         headers = self.lines.where(F.col("line_no") == 1)
         first = headers.orderBy("file_name").select("line_text").first()
@@ -70,6 +74,7 @@ class CsvFolder(CsvInput):
     spark: SparkSession
     path: str
 
+    @cached_property
     def header_line(self) -> str:
         lines = self.spark.read.text(self.path)
         file_starts = lines.where(F.col("_metadata.file_block_start") == 0)
@@ -79,9 +84,10 @@ class CsvFolder(CsvInput):
         return ""
 
     def records(self) -> DataFrame:
-        return self.spark.read.csv(
-            self.path, schema="line_text string", header=True, sep=NO_SEPARATOR, quote=""
-        )
+        # Spark logs a warning for each file whose header differs from the column's name.
+        whole_line = StructType().add(self.header_line or "empty", "string")
+        lines = self.spark.read.csv(self.path, whole_line, header=True, sep=NO_SEPARATOR, quote="")
+        return lines.toDF("line_text")
 
     def numbered_lines(self) -> DataFrame:
         """Tasks count within the pieces they read; the sizes of earlier pieces are added later."""

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playcast.functions.parsing import quoted
+from playcast.sources.tables import small_table
+from playcast.workspace import make_folder
+
 DEFAULT_INTERVAL = "10 seconds"
 
 # As an interval: work through the files that are there without pausing, then stop.
@@ -41,19 +45,18 @@ class StreamTable:
         place = hashlib.sha256(output_dir.encode()).hexdigest()[:12]
         return cls(f"{purpose}_{place}", f"{output_dir}/{purpose}")
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.folder}/rows"
-
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
     def append(self, rows: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start adding a stream's rows to the table, a whole batch at a time."""
-        self._claim_name(rows)
-        return self._writer(rows, interval).toTable(
-            self.name, format="parquet", outputMode="append", path=self.rows_path
-        )
+        spark = rows.sparkSession
+        rows_uri = self._rows_uri(spark)
+        if not self._exists(spark, rows_uri):
+            spark.catalog.createTable(
+                self.name, rows_uri, "parquet", rows.schema, description=rows_uri
+            )
+        return self._writer(rows, interval).format("parquet").toTable(self.name)
 
     def keep_current(
         self, totals: DataFrame, keys: Sequence[str], interval: str | None = DEFAULT_INTERVAL
@@ -65,23 +68,25 @@ class StreamTable:
         totals again, which changes nothing in the view.
         """
         spark = totals.sparkSession
+        rows_uri = self._rows_uri(spark)
 
         def log_changes(changed: DataFrame, batch_id: int) -> None:
             stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            stamped.write.parquet(self.rows_path, mode="append")
-
-        # A file without rows gives the view its columns before the first batch has run.
-        log_changes(spark.createDataFrame([], totals.schema).limit(0), -1)
-        key_list = ", ".join(f"`{name}`" for name in keys)
-        figures = ", ".join(f"`{name}`" for name in totals.columns if name not in keys)
-        spark.sql(
-            f"""
-            CREATE OR REPLACE VIEW {self.name} AS
-            SELECT {key_list}, latest.* FROM (
-              SELECT {key_list}, max_by(struct({figures}), batch_id) AS latest
-              FROM parquet.`{self.rows_path}` GROUP BY {key_list})
-            """
-        )
+            stamped.write.parquet(rows_uri, mode="append")
+
+        if not self._exists(spark, rows_uri):
+            # A file without rows gives the view its columns before the first batch has run.
+            log_changes(small_table(spark, [], totals.schema.toDDL()), -1)
+            key_list = ", ".join(map(quoted, keys))
+            figures = ", ".join(quoted(name) for name in totals.columns if name not in keys)
+            spark.sql(
+                f"""
+                CREATE VIEW {self.name} COMMENT {rows_uri!r} AS
+                SELECT {key_list}, latest.* FROM (
+                  SELECT {key_list}, max_by(struct({figures}), batch_id) AS latest
+                  FROM parquet.{quoted(rows_uri)} GROUP BY {key_list})
+                """
+            )
         return self._writer(totals, interval).outputMode("update").foreachBatch(log_changes).start()
 
     def catch_up(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -92,13 +97,16 @@ class StreamTable:
             run_to_end(self.keep_current(rows, keys, UNTIL_CAUGHT_UP))
         return self.read(rows.sparkSession)
 
-    def _claim_name(self, rows: DataFrame) -> None:
-        """Spark would silently write to the old place of a table that already has this name."""
-        catalog = rows.sparkSession.catalog
-        if not catalog.tableExists(self.name):
-            catalog.createTable(self.name, self.rows_path, "parquet", rows.schema, self.folder)
-        elif catalog.getTable(self.name).description != self.folder:
+    def _rows_uri(self, spark: SparkSession) -> str:
+        """In full, because the catalog would look for a relative path in its warehouse."""
+        return make_folder(spark, f"{self.folder}/rows")
+
+    def _exists(self, spark: SparkSession, rows_uri: str) -> bool:
+        """Whether the name is ours already. Anything else by that name is left alone."""
+        exists = spark.catalog.tableExists(self.name)
+        if exists and spark.catalog.getTable(self.name).description != rows_uri:
             raise ValueError(f"The table {self.name} exists, but not in {self.folder}")
+        return exists
 
     def _writer(self, rows: DataFrame, interval: str | None) -> DataStreamWriter:
         writer = rows.writeStream.queryName(self.name)

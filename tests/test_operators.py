@@ -13,7 +13,7 @@ from playcast.operators.codebook import Codebook
 from playcast.operators.counting import census, histograms
 from playcast.operators.evaluation import Confusion
 from playcast.operators.ordering import number_rows, running_totals
-from playcast.operators.bounds import lookup_table
+from playcast.operators.bounds import look_up
 from playcast.operators.prepare import split_at
 from playcast.operators.profile import profile_columns, summarize
 from playcast.operators.quantiles import boxplots
@@ -28,12 +28,16 @@ def many_partitions(spark):
         yield
 
 
+def largest_partition(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_rows_are_numbered_across_ranges_even_if_most_are_copies(spark):
     keys = [None] * 5 + list(range(100)) + [50] * 400
-    numbered = number_rows(spark.createDataFrame([(key,) for key in keys], "key long"), ["key"])
+    rows = spark.createDataFrame([(key,) for key in keys], "key long").repartition(16)
+    numbered = number_rows(rows, ["key"])
     assert_rows(numbered, enumerate([None] * 5 + sorted(keys[5:]), start=1))
-    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
-    assert max(size["count"] for size in sizes) < 150
+    assert largest_partition(numbered) < 150
 
 
 @pytest.mark.parametrize("largest_group", [None, 200])
@@ -119,11 +123,16 @@ def test_too_many_levels_are_not_collected(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
-def test_a_lookup_table_is_broadcast_only_when_small(spark, capsys, limit, is_broadcast):
+def test_a_lookup_is_broadcast_only_when_small(spark, capsys, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("playcast.operators.bounds.BROADCAST_ROWS", limit)
+    mostly_zero = spark.range(-980, 20, numPartitions=32).selectExpr("greatest(id, 0) AS key")
+    squares = spark.range(10).selectExpr("id AS key", "id * id AS square")
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(lookup_table(spark.range(10), limit), "id")
+        joined = look_up(mostly_zero, squares, "key")
         assert ("Broadcast" in physical_plan(joined, capsys)) == is_broadcast
-        assert joined.count() == 10
+        keys = [0] * 980 + list(range(20))
+        assert_rows(joined, [(key, key * key if key < 10 else None) for key in keys])
+        assert largest_partition(joined) < 400
 
 
 def test_confusion_statistics_by_hand(spark):
