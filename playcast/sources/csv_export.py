@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playcast.operators.ordering import running_totals
+from playcast.sources.file_system import date_in_name_order
 
 DIALECT = {
     "header": True,
@@ -53,12 +54,13 @@ def write_ordered_shards(
     """Overwrite ``folder`` with at most ``n_shards`` files that ascend by ``key`` in name order.
 
     The rows of a key stay in one file. Ranges are cut from exact counts, not from a sample, so no
-    file exceeds its even share by more than the rows of one key.
+    file exceeds its even share by more than the rows of one key. A file stream reads them in order.
     """
     starts = _shard_starts(rows, key, n_shards)
     passed_starts = F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col(key))
     shards = rows.repartitionById(len(starts) + 1, F.size(passed_starts))
     write_csv(shards.sortWithinPartitions(key, *then_by), folder, rows_per_file=None)
+    date_in_name_order(rows.sparkSession, folder)
 
 
 def _shard_starts(rows: DataFrame, key: str, n_shards: int) -> list:

@@ -6,11 +6,9 @@ A record never spans lines, so both forms split freely across tasks however larg
 from __future__ import annotations
 
 import csv
-import posixpath
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,12 +74,11 @@ class CsvFolder(CsvInput):
 
     @cached_property
     def header_line(self) -> str:
-        lines = self.spark.read.text(self.path)
-        file_starts = lines.where(F.col("_metadata.file_block_start") == 0)
-        for name in sorted(map(posixpath.basename, lines.inputFiles()), key=unquote):
-            if first := file_starts.where(F.col("_metadata.file_name") == name).first():
-                return first.value
-        return ""
+        name, start = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        (first_file,) = listing.where(F.col("length") > 0).agg(F.min(name)).first()
+        first = self.spark.read.text(self.path).where((name == first_file) & (start == 0)).first()
+        return first.value if first else ""
 
     def records(self) -> DataFrame:
         # Spark logs a warning for each file whose header differs from the column's name.

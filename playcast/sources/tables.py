@@ -31,7 +31,8 @@ def write_table(
 ) -> DataFrame:
     """Store ``rows`` where :func:`read_table` finds them, and return the stored table."""
     path = table_path(data_dir, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path, mode="overwrite")
     log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

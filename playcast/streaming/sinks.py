@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playcast.functions.parsing import quoted
+from playcast.sources.file_system import list_names, make_folder
 from playcast.sources.tables import small_table
-from playcast.workspace import make_folder
 
 DEFAULT_INTERVAL = "10 seconds"
 
 # As an interval: work through the files that are there without pausing, then stop.
 UNTIL_CAUGHT_UP = None
 
+# Running totals start over from a full copy this often, which bounds what a reader has to merge.
+BATCHES_PER_GENERATION = 100
+
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until a stream ends, raising its failure. It is stopped if the wait is interrupted."""
@@ -50,12 +53,9 @@ class StreamTable:
 
     def append(self, rows: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start adding a stream's rows to the table, a whole batch at a time."""
-        spark = rows.sparkSession
-        rows_uri = self._rows_uri(spark)
-        if not self._exists(spark, rows_uri):
-            spark.catalog.createTable(
-                self.name, rows_uri, "parquet", rows.schema, description=rows_uri
-            )
+        catalog, uri = rows.sparkSession.catalog, self._claim(rows.sparkSession)
+        if not catalog.tableExists(self.name):
+            catalog.createTable(self.name, uri, "parquet", rows.schema, description=uri)
         return self._writer(rows, interval).format("parquet").toTable(self.name)
 
     def keep_current(
@@ -68,26 +68,37 @@ class StreamTable:
         totals again, which changes nothing in the view.
         """
         spark = totals.sparkSession
-        rows_uri = self._rows_uri(spark)
-
-        def log_changes(changed: DataFrame, batch_id: int) -> None:
-            stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            stamped.write.parquet(rows_uri, mode="append")
-
-        if not self._exists(spark, rows_uri):
-            # A file without rows gives the view its columns before the first batch has run.
-            log_changes(small_table(spark, [], totals.schema.toDDL()), -1)
-            key_list = ", ".join(map(quoted, keys))
-            figures = ", ".join(quoted(name) for name in totals.columns if name not in keys)
-            spark.sql(
-                f"""
-                CREATE VIEW {self.name} COMMENT {rows_uri!r} AS
+        uri = self._claim(spark)
+        key_list = ", ".join(map(quoted, keys))
+        figures = ", ".join(quoted(name) for name in totals.columns if name not in keys)
+
+        def store(rows: DataFrame, version: int, generation: int) -> None:
+            versioned = rows.withColumn("_version", F.lit(version).cast("long"))
+            versioned.write.parquet(f"{uri}/{generation}", mode="append")
+
+        def latest(generation: int) -> str:
+            return f"""
                 SELECT {key_list}, latest.* FROM (
-                  SELECT {key_list}, max_by(struct({figures}), batch_id) AS latest
-                  FROM parquet.{quoted(rows_uri)} GROUP BY {key_list})
-                """
-            )
-        return self._writer(totals, interval).outputMode("update").foreachBatch(log_changes).start()
+                  SELECT {key_list}, max_by(struct({figures}), _version) AS latest
+                  FROM parquet.{quoted(f"{uri}/{generation}")} GROUP BY {key_list})"""
+
+        def publish(generation: int) -> None:
+            spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {uri!r} AS {latest(generation)}")
+
+        def take_batch(changed: DataFrame, batch_id: int) -> None:
+            generation, place = divmod(batch_id, BATCHES_PER_GENERATION)
+            starts_generation = generation > 0 and place == 0
+            if starts_generation:
+                store(spark.sql(latest(generation - 1)), batch_id - 1, generation)
+            store(changed, batch_id, generation)
+            if starts_generation:
+                publish(generation)
+
+        # A file without rows gives the view its columns even before a batch has been stored.
+        newest = max(map(int, list_names(spark, uri)), default=0)
+        store(small_table(spark, [], totals.schema.toDDL()), -1, newest)
+        publish(newest)
+        return self._writer(totals, interval).outputMode("update").foreachBatch(take_batch).start()
 
     def catch_up(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Process all that has arrived, then return the table. Give ``keys`` for an aggregate."""
@@ -97,16 +108,15 @@ class StreamTable:
             run_to_end(self.keep_current(rows, keys, UNTIL_CAUGHT_UP))
         return self.read(rows.sparkSession)
 
-    def _rows_uri(self, spark: SparkSession) -> str:
-        """In full, because the catalog would look for a relative path in its warehouse."""
-        return make_folder(spark, f"{self.folder}/rows")
+    def _claim(self, spark: SparkSession) -> str:
+        """The full URI of the rows, provided that the name is free or stands for them already.
 
-    def _exists(self, spark: SparkSession, rows_uri: str) -> bool:
-        """Whether the name is ours already. Anything else by that name is left alone."""
-        exists = spark.catalog.tableExists(self.name)
-        if exists and spark.catalog.getTable(self.name).description != rows_uri:
+        The catalog would look for a relative path in its warehouse.
+        """
+        uri, catalog = make_folder(spark, f"{self.folder}/rows"), spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).description != uri:
             raise ValueError(f"The table {self.name} exists, but not in {self.folder}")
-        return exists
+        return uri
 
     def _writer(self, rows: DataFrame, interval: str | None) -> DataStreamWriter:
         writer = rows.writeStream.queryName(self.name)

@@ -31,14 +31,6 @@ def unused_path(parent: str, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder unless it exists, and return its full URI."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    file_system.mkdirs(folder)
-    return file_system.makeQualified(folder).toString()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping its partitions and their order."""
     context = rows.sparkSession.sparkContext
