@@ -43,6 +43,8 @@ NODE_COLUMNS = (
 )
 SCORE_TYPE = StructType().add("probability", ArrayType(DoubleType())).add("predicted", "string")
 
+Rounds = list[list[np.ndarray]]
+
 
 class TreeEnsemble(Model):
     """``rounds`` holds one tree per class for each boosting round.
@@ -52,7 +54,7 @@ class TreeEnsemble(Model):
     that lacks a feature.
     """
 
-    def __init__(self, design: Design, rounds: list[list[np.ndarray]]) -> None:
+    def __init__(self, design: Design, rounds: Rounds) -> None:
         super().__init__()
         self.design = design
         self.rounds = rounds

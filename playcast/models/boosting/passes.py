@@ -180,7 +180,7 @@ class Passes:
             .agg(*(F.sum(name).alias(name) for name in HELD_OUT_FIGURES))
         )
 
-    def release(self) -> None:
+    def close(self) -> None:
         self.blocks.unpersist()
         self._drop_outdated()
 

@@ -6,7 +6,8 @@ models, so nothing of the size rows times trees is ever built or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.probabilities import PROBABILITY_FLOOR
-from playcast.models.boosting.ensemble import TreeEnsemble, feature_matrix
+from playcast.models.boosting.ensemble import Rounds, TreeEnsemble, feature_matrix
 from playcast.models.boosting.histograms import row_statistics
-from playcast.models.boosting.trees import add_round, leaves_of, node_paths, softmax, split_nodes
+from playcast.models.boosting.trees import (
+    add_round,
+    leaves_of,
+    node_paths,
+    pick,
+    softmax,
+    split_nodes,
+)
 from playcast.models.design import Design
 from playcast.operators.prepare import TEST, TRAIN
-from playcast.sources.tables import small_table
+from playcast.sources.tables import schema_of, small_table
 
 NODE_KEY = ("model_name", "round_no", "class_index", "node_path")
 
@@ -30,15 +38,13 @@ def loss_curves(
     """Per ``model_name`` and ``round_no``, the ``<side>_logloss`` of the rows of each ``side``."""
     spark, design = rows.sparkSession, _shared_design(models)
     shared = {name: model.broadcast(spark) for name, model in models.items()}
-    features, count_columns, sides = list(design.features), design.count_columns, list(sides)
     rounds = [(name, no + 1) for name, model in models.items() for no in range(len(model.rounds))]
     sums = [f"{figure}_{side}" for figure in ("loss", "n") for side in sides]
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(rounds), 2, len(sides)))
         for batch in batches:
-            matrix = feature_matrix(batch.select(features).columns)
-            counts = feature_matrix(batch.select(count_columns).columns)
+            matrix, counts = _arrays(batch, design)
             on_side = np.equal.outer(sides, batch["side"].to_numpy(zero_copy_only=False))
             totals[:, 1] += (on_side * counts.sum(axis=0)).sum(axis=1)
             curves = (_losses(model.value, matrix, counts) for model in shared.values())
@@ -61,48 +67,17 @@ def loss_curves(
     return steps.join(losses, "step", "left").drop("step")
 
 
-def node_sums(models: Mapping[str, TreeEnsemble], rows: DataFrame) -> DataFrame:
-    """``n_rows``, ``gradient`` and ``cover`` of the rows that reach a node, by ``NODE_KEY``.
+def node_visits(models: Mapping[str, TreeEnsemble], rows: DataFrame) -> DataFrame:
+    """``n_rows`` that reach a node, by ``NODE_KEY``. Nodes that no row reaches are left out."""
+    return _sum_by_node(models, rows, _leaf_counts, [])
 
-    The gradient ``p - y`` and the cover ``2p(1 - p)`` use the probabilities that the model's
-    earlier boosting rounds give. Nodes that no row reaches are left out.
-    """
-    design = _shared_design(models)
-    shared = {name: model.broadcast(rows.sparkSession) for name, model in models.items()}
-    features, count_columns = list(design.features), design.count_columns
 
-    def sum_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            matrix = feature_matrix(batch.select(features).columns)
-            counts = feature_matrix(batch.select(count_columns).columns)
-            for name, model in shared.items():
-                for tree_key, sums in _leaf_sums(model.value, matrix, counts):
-                    totals[name, *tree_key] = totals.get((name, *tree_key), 0) + sums
-        reached = []
-        for (name, round_no, class_index), sums in totals.items():
-            tree = shared[name].value[round_no - 1][class_index]
-            for split, left in reversed(list(zip(*split_nodes(tree)))):
-                sums[split] = sums[left] + sums[left + 1]
-            reached += [
-                (name, round_no, class_index, path, *figures)
-                for path, figures in zip(node_paths(tree), sums.tolist())
-                if figures[0]
-            ]
-        if reached:
-            names = [*NODE_KEY, "n_rows", "gradient", "cover"]
-            yield pa.record_batch([pa.array(column) for column in zip(*reached)], names=names)
+def node_sums(models: Mapping[str, TreeEnsemble], rows: DataFrame) -> DataFrame:
+    """:func:`node_visits` with those rows' ``gradient`` and ``cover``.
 
-    schema = (
-        "model_name string, round_no bigint, class_index bigint, node_path string, "
-        "n_rows double, gradient double, cover double"
-    )
-    partial = design.situations(rows).mapInArrow(sum_nodes, schema)
-    return partial.groupBy(*NODE_KEY).agg(
-        F.sum(F.col("n_rows").cast("long")).alias("n_rows"),
-        F.sum("gradient").alias("gradient"),
-        F.sum("cover").alias("cover"),
-    )
+    These sum ``p - y`` and ``2p(1 - p)``, with the probabilities of the earlier boosting rounds.
+    """
+    return _sum_by_node(models, rows, _leaf_gradients, ["gradient", "cover"])
 
 
 def node_statistics(nodes: DataFrame, sums: DataFrame, l2_penalty: float = 1.0) -> DataFrame:
@@ -133,6 +108,51 @@ def node_statistics(nodes: DataFrame, sums: DataFrame, l2_penalty: float = 1.0)
     return nodes.join(measured, list(NODE_KEY), "left").fillna(0, ["n_rows", "cover", "gain"])
 
 
+def _sum_by_node(
+    models: Mapping[str, TreeEnsemble],
+    rows: DataFrame,
+    leaf_sums: Callable[[Rounds, np.ndarray, np.ndarray], Iterator[np.ndarray]],
+    figures: list[str],
+) -> DataFrame:
+    """``leaf_sums`` gives, tree by tree, each leaf's number of rows followed by its ``figures``."""
+    design = _shared_design(models)
+    shared = {name: model.broadcast(rows.sparkSession) for name, model in models.items()}
+    columns = [*NODE_KEY, "n_rows", *figures]
+
+    def sum_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            matrix, counts = _arrays(batch, design)
+            for name, model in shared.items():
+                for tree_no, sums in enumerate(leaf_sums(model.value, matrix, counts)):
+                    totals[name, *divmod(tree_no, len(design.classes))] += sums
+        reached = []
+        for (name, round_index, class_index), sums in totals.items():
+            tree = shared[name].value[round_index][class_index]
+            for split, left in reversed(list(zip(*split_nodes(tree)))):
+                sums[split] = sums[left] + sums[left + 1]
+            reached += [
+                (name, round_index + 1, class_index, path, int(n_rows), *others)
+                for path, (n_rows, *others) in zip(node_paths(tree), sums.tolist())
+                if n_rows
+            ]
+        if reached:
+            yield pa.record_batch([pa.array(column) for column in zip(*reached)], names=columns)
+
+    types = ["string", "bigint", "bigint", "string", "bigint", *["double"] * len(figures)]
+    partial = design.situations(rows).mapInArrow(sum_nodes, schema_of(dict(zip(columns, types))))
+    sums = (F.sum(name).alias(name) for name in ["n_rows", *figures])
+    return partial.groupBy(*NODE_KEY).agg(*sums)
+
+
+def _arrays(situations: pa.RecordBatch, design: Design) -> tuple[np.ndarray, np.ndarray]:
+    """The features and the class counts, each with one column per situation."""
+    return (
+        feature_matrix(situations.select(design.features).columns),
+        feature_matrix(situations.select(design.count_columns).columns),
+    )
+
+
 def _shared_design(models: Mapping[str, TreeEnsemble]) -> Design:
     designs = {model.design for model in models.values()}
     if len(designs) != 1:
@@ -140,7 +160,7 @@ def _shared_design(models: Mapping[str, TreeEnsemble]) -> Design:
     return designs.pop()
 
 
-def _losses(rounds: list, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+def _losses(rounds: Rounds, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
     """After each boosting round, the summed log-loss of each situation's rows."""
     margins = np.zeros(counts.shape)
     for trees in rounds:
@@ -148,15 +168,18 @@ def _losses(rounds: list, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.n
         yield -(counts * np.log(np.maximum(softmax(margins), PROBABILITY_FLOOR))).sum(axis=0)
 
 
-def _leaf_sums(
-    rounds: list, rows: np.ndarray, counts: np.ndarray
-) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    """Per tree, the rows, gradient and cover that end in each of its leaves."""
+def _leaf_counts(rounds: Rounds, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    n_rows = counts.sum(axis=0)
+    for trees in rounds:
+        for tree in trees:
+            yield np.bincount(leaves_of(tree, rows), n_rows, len(tree))[:, np.newaxis]
+
+
+def _leaf_gradients(rounds: Rounds, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
     margins, n_rows = np.zeros(counts.shape), counts.sum(axis=0)
-    for round_no, trees in enumerate(rounds, start=1):
-        for index, (tree, chance) in enumerate(zip(trees, softmax(margins))):
+    for trees in rounds:
+        for tree, margin, chance, n_class in zip(trees, margins, softmax(margins), counts):
             leaves = leaves_of(tree, rows)
-            figures = [n_rows, *row_statistics(chance, counts[index], n_rows, second_order=True)]
-            sums = [np.bincount(leaves, figure, len(tree)) for figure in figures]
-            yield (round_no, index), np.column_stack(sums)
-            margins[index] += tree["value"].take(leaves)
+            figures = [n_rows, *row_statistics(chance, n_class, n_rows, second_order=True)]
+            yield np.column_stack([np.bincount(leaves, figure, len(tree)) for figure in figures])
+            margin += pick(tree["value"], leaves)

@@ -50,6 +50,11 @@ def node_paths(tree: np.ndarray) -> list[str]:
     return paths
 
 
+def pick(array: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Entries along the last axis. The places are known to be valid, and checking them is slow."""
+    return array.take(places, axis=-1, mode="clip")
+
+
 def leaves_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The place of the leaf that each row ends in."""
     if len(tree) > np.iinfo(np.uint8).max:
@@ -75,14 +80,15 @@ def _walk_down(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
     lefts, thresholds = np.arange(len(tree)) + tree["offset"], tree["threshold"].copy()
     at = np.zeros_like(row_numbers)
     for _ in range(tree["depth"].max()):
-        at = lefts[at] + (values[starts[at] + row_numbers] >= thresholds[at])
+        goes_right = pick(values, pick(starts, at) + row_numbers) >= pick(thresholds, at)
+        at = pick(lefts, at) + goes_right
     return at
 
 
 def add_round(margins: np.ndarray, trees: Sequence[np.ndarray], rows: np.ndarray) -> None:
     """Add the leaf values of one tree per class to that class's line of ``margins``."""
     for margin, tree in zip(margins, trees):
-        margin += tree["value"].take(leaves_of(tree, rows))
+        margin += pick(tree["value"], leaves_of(tree, rows))
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:

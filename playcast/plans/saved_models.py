@@ -9,7 +9,13 @@ from playcast.football import CLASSES, LABEL, SITUATION
 from playcast.functions.probabilities import class_columns
 from playcast.models import inspection
 from playcast.models.boosting.ensemble import TreeEnsemble, load_ensembles
-from playcast.models.boosting.replay import NODE_KEY, loss_curves, node_statistics, node_sums
+from playcast.models.boosting.replay import (
+    NODE_KEY,
+    loss_curves,
+    node_statistics,
+    node_sums,
+    node_visits,
+)
 from playcast.models.tuning import is_best_round
 from playcast.operators.prepare import is_complete
 from playcast.plans.datasets import (
@@ -91,6 +97,5 @@ def ensemble_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaf_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ensemble's complexity: its leaves at each depth, and the training plays ending there."""
     nodes = saved_trees(spark, data_dir)
-    sums = node_sums(load_ensembles(nodes, STUDY_DESIGN), study_split(spark, data_dir).train)
-    visited = nodes.join(sums.select(*NODE_KEY, "n_rows"), list(NODE_KEY), "left")
-    return inspection.leaf_depths(visited, by=["model_name"])
+    visits = node_visits(load_ensembles(nodes, STUDY_DESIGN), study_split(spark, data_dir).train)
+    return inspection.leaf_depths(nodes.join(visits, list(NODE_KEY), "left"), by=["model_name"])

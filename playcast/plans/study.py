@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playcast.football import LABEL
 from playcast.models.boosting.estimator import BoostedTrees, boost
 from playcast.models.boosting.settings import Fit
-from playcast.models.comparison import Comparison, judge
+from playcast.models.comparison import Comparison, judge, settings_table
 from playcast.models.decision_tree import DecisionTree
 from playcast.plans.datasets import STUDY_DESIGN, split_seasons, study_split, with_study_features
 from playcast.plans.ingest import clean_study_files
@@ -29,8 +29,8 @@ BOOSTERS = {"gradient_boosting": GRADIENT_BOOSTING, "regularized_boosting": REGU
 def run_study(spark: SparkSession, study_csv: str, output_dir: str) -> DataFrame:
     """Clean the study's CSV files, fit three tree methods, and compare accuracy and fitting time.
 
-    ``output_dir`` receives the cleaned plays, the comparison, and each method's confusion matrix
-    with its statistics and recall per class.
+    ``output_dir`` receives the cleaned plays, the comparison, and each method's settings and
+    confusion matrix with its statistics and recall per class.
     """
     cleaned = with_study_features(clean_study_files(open_csv(spark, study_csv)))
     split = split_seasons(write_table(cleaned, output_dir, "study_plays"))
@@ -41,8 +41,12 @@ def run_study(spark: SparkSession, study_csv: str, output_dir: str) -> DataFrame
     study = Comparison.run(methods, split, STUDY_DESIGN)
     scoreboard = study.scoreboard(FAST_SECONDS, ACCURATE_PERCENT)
     n_train = F.lit(split.train.count()).cast("long").alias("n_train")
-    comparison = scoreboard.select("method", n_train, *scoreboard.columns[1:])
-    return write_tables({"comparison": comparison, **study.report()}, output_dir)["comparison"]
+    tables = {
+        "comparison": scoreboard.select("method", n_train, *scoreboard.columns[1:]),
+        "settings": settings_table(spark, {name: methods[name].settings for name in methods}),
+        **study.report(),
+    }
+    return write_tables(tables, output_dir)["comparison"]
 
 
 def study_file_to_comparison(

@@ -47,6 +47,8 @@ def test_the_study_compares_three_methods(spark, small_data, study_folder, tmp_p
     assert not margins
     assert read_table(spark, str(tmp_path), "confusion_matrix").count() == 3 * 16
     assert read_table(spark, str(tmp_path), "recall").count() == 3 * 4
+    settings = read_table(spark, str(tmp_path), "settings").collect()
+    assert ("decision_tree", "impurity", "deviance") in settings
 
 
 def test_serving_takes_a_file_every_ten_seconds_by_default():

@@ -33,10 +33,10 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_data, capsys):
         (saved_models.saved_model_batch_score, 0),
         (saved_models.saved_model_staged_score, 0),
         (quality.cleaning_funnel, 1),
-        (quality.approx_summary_quartiles, 1),
         (exploration.histogram_density, 1),
         (exploration.measure_value_counts, 1),
         (forecasts.overall_statistics, 2),
+        (quality.approx_summary_quartiles, 2),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
