@@ -163,6 +163,14 @@ def test_cross_validation_matches_separate_fits(spark):
     assert_like_brute_force(choice.model, sample, settings)
 
 
+def test_folds_stay_even_when_a_third_of_the_rows_are_copies_of_one(spark, sample):
+    copies = spark.createDataFrame([(5000, "a", 3.0, 1, 7, 2)] * 1501, SCHEMA)
+    fits = [Fit(replace(SECOND_ORDER, n_rounds=1), fold) for fold in range(3)]
+    held_out = boost(sample.rows.union(copies), DESIGN, fits, FOLDS).held_out
+    sizes = [row.n_held_out for row in held_out.collect()]
+    assert sum(sizes) == 4501 and sizes == pytest.approx([1500] * 3, rel=0.1)
+
+
 def test_grid_search_refits_the_earliest_of_the_most_accurate_settings(spark):
     sample = noisy_sample(spark, 9000, seed=3)
     grid = settings_grid(replace(SECOND_ORDER, n_rounds=2), max_depth=(1, 2), min_gain=(0.0, 1e-5))
