@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playcast.functions.parsing import quoted
 from playcast.operators.counting import count_by, value_counts
 from playcast.operators.quantiles import exact_quartiles, ranked_values
 from playcast.sources.tables import small_table
@@ -34,7 +35,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def _count_cells(rows: DataFrame, names: list[str]) -> DataFrame:
-    cells = rows.select(F.posexplode(F.array(*names)).alias("place", "value"))
+    cells = rows.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value"))
     return (
         count_by(cells, cells.columns)
         .groupBy(F.get(F.lit(names), "place").alias("column_name"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from playcast.functions.combine import record
+from playcast.functions.parsing import quoted
 from playcast.operators.bounds import look_up
 from playcast.operators.profile import describe_schema
 from playcast.operators.quantiles import BOX_COLUMNS, QUARTILES, is_number, is_within_fences
@@ -122,7 +123,7 @@ def _partly_merged(
     aggregates_of: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
     """Up to ``MERGE_GROUPS`` rows of aggregates for each group and column, named in ``stat``."""
-    records = (record(stat=F.lit(name), **aggregates_of(F.col(name))) for name in columns)
+    records = (record(stat=F.lit(name), **aggregates_of(F.col(quoted(name)))) for name in columns)
     return (
         rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy(*by, "_merge_group")

@@ -12,8 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Boosting checkpoints its state again and again; Spark may drop the outdated copies.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting also runs hundreds of short Python tasks, which TCP would delay by 40 ms each.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the call site of every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

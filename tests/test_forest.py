@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from playcast.football import CLASSES, FEED_FEATURES, FEED_TYPES
+from playcast.football import CLASSES, FEED_FEATURES, FEED_TYPES, SCORE_BUCKET_EDGES
 from playcast.models.forest import Encoding, Forest, ForestModel
 from playcast.plans import forest, live
 from playcast.plans.datasets_sql import HISTORY, current_team
@@ -73,6 +73,13 @@ def test_each_column_numbers_unseen_values_after_its_own_levels(spark):
     assert list(encoded.scaled_features) == [1.5, 2, 0.5]
 
 
+def test_buckets_include_their_lower_edge(spark):
+    rows = spark.createDataFrame([(-15,), (-14,), (-7,), (6,), (7,), (14,), (None,)], "lead long")
+    encoder = Encoding(("lead",), bucketed={"lead": SCORE_BUCKET_EDGES}).fit(rows, scale=True)
+    encoded = encoder.transform(rows.dropna()).collect()
+    assert [row.features[0] for row in encoded] == [0, 1, 2, 2, 3, 4]
+
+
 def test_published_predictions_cover_the_training_plays(spark, odd_data):
     spark.range(1).createOrReplaceTempView(forest.PREDICTION_VIEW)
     forest.forest_publish_predictions(spark, odd_data)

@@ -17,7 +17,7 @@ from playcast.operators.bounds import look_up
 from playcast.operators.prepare import split_at
 from playcast.operators.profile import profile_columns, summarize
 from playcast.operators.quantiles import boxplots
-from playcast.operators.sketches import approximate_levels
+from playcast.operators.sketches import approximate_levels, approximate_summary
 from tests.support import assert_rows, physical_plan, sql_settings
 
 
@@ -79,6 +79,23 @@ def test_summary_of_continuous_values_matches_numpy(spark):
     assert_rows(summary, [("x", name, figure) for name, figure in zip(names, figures)])
 
 
+def test_sketches_of_many_distinct_values_keep_their_bounds(spark):
+    n = 600_000
+    values = spark.range(n, numPartitions=12).select((F.col("id") * 7919 % n).alias("x"))
+    summary = approximate_summary(values, ["x"]).first()
+    quartiles = [summary.q1, summary.median, summary.q3]
+    assert quartiles == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=0.001 * n)
+    estimate = approximate_levels(values).first().n_distinct
+    assert estimate == pytest.approx(n, rel=0.05)
+    assert approximate_levels(values.union(values).repartition(5)).first().n_distinct == estimate
+
+
+def test_profiles_take_any_column_name(spark):
+    rows = spark.createDataFrame([(1,), (1,), (None,)], ["yards.gained"])
+    assert_rows(profile_columns(rows), [("yards.gained", 1, "bigint", 3, 1, 1)])
+    assert_rows(approximate_levels(rows), [("yards.gained", 2, 1)])
+
+
 def test_reports_on_an_empty_table(spark):
     empty = spark.createDataFrame([], "x long, kind string")
     profile = [("x", 1, "bigint", 0, 0, 0), ("kind", 2, "string", 0, 0, 0)]
