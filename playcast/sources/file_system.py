@@ -7,11 +7,17 @@ import time
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a path, which may be relative and need not exist."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder unless it exists, and return its full URI."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    return qualified(spark, folder)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -34,7 +34,8 @@ def write_table(
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
     log.info("Wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def write_tables(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:
