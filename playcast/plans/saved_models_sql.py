@@ -93,10 +93,12 @@ curves AS (
   SELECT model_name, round_no, max(loss) FILTER (side = 'train') AS train_logloss,
          max(loss) FILTER (side = 'test') AS test_logloss
   FROM (SELECT DISTINCT model_name, round_no FROM saved_trees)
-  LEFT JOIN losses USING (model_name, round_no) GROUP BY model_name, round_no)
-SELECT *, test_logloss IS NOT NULL
-          AND row_number() OVER (PARTITION BY model_name ORDER BY test_logloss, round_no) = 1
-          AS is_best
+  LEFT JOIN losses USING (model_name, round_no) GROUP BY model_name, round_no),
+lowest AS (
+  SELECT model_name, round_no FROM curves
+  QUALIFY test_logloss <= min(test_logloss) OVER (PARTITION BY model_name) + 1e-10)
+SELECT *, round_no IS NOT DISTINCT FROM
+          (SELECT min(round_no) FROM lowest WHERE model_name = curves.model_name) AS is_best
 FROM curves
 """
 
