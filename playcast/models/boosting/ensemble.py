@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from playcast.models.boosting.trees import (
+    Rounds,
     add_round,
     likeliest_class,
     new_leaves,
@@ -43,8 +44,6 @@ NODE_COLUMNS = (
 )
 SCORE_TYPE = StructType().add("probability", ArrayType(DoubleType())).add("predicted", "string")
 
-Rounds = list[list[np.ndarray]]
-
 
 class TreeEnsemble(Model):
     """``rounds`` holds one tree per class for each boosting round.
@@ -137,12 +136,13 @@ def load_ensembles(nodes: DataFrame, design: Design) -> dict[str, TreeEnsemble]:
     """Every model of a table with ``model_name`` and the ``NODE_COLUMNS``."""
     table = nodes.select("model_name", *NODE_COLUMNS).limit(MAX_NODES + 1).toArrow()
     _check_size(len(table))
-    trees: dict[tuple, dict[str, dict]] = {}
-    for node in table.to_pylist():
-        key = node["model_name"], node["round_no"], node["class_index"]
-        trees.setdefault(key, {})[node["node_path"]] = node
     models: dict[str, TreeEnsemble] = {}
-    for (name, round_no, class_index), by_path in sorted(trees.items()):
+    tree_key = ["model_name", "round_no", "class_index"]
+    numbered = table.combine_chunks().append_column("row", pa.array(np.arange(len(table))))
+    # Only one tree at a time is turned into Python objects.
+    for *key, rows in zip(*numbered.group_by(tree_key).aggregate([("row", "list")]).columns):
+        name, round_no, class_index = (part.as_py() for part in key)
+        by_path = {node["node_path"]: node for node in numbered.take(rows.values).to_pylist()}
         if name not in models:
             models[name] = TreeEnsemble(design, [])
         rounds = models[name].rounds

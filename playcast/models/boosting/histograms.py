@@ -1,21 +1,59 @@
-"""Sums of gradient statistics, indexed by statistic, node and bin.
+"""Sparse sums of gradient statistics by feature, node and bin.
 
-The bins of all features lie side by side, ``widths`` of them each. Histograms add up, so tasks
-build them for their own rows and Spark merges them.
+Histograms add up, so tasks build them for their own rows and Spark merges them. Only occupied cells
+are kept, since the many small nodes of a deep tree leave most of their bins empty.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+from playcast.models.boosting.trees import pick
+
 # Places of the statistics. In second order, the curvature is also the weight.
 GRADIENT, WEIGHT, CURVATURE = 0, 1, -1
-MAX_STATISTICS = 3
 
-# One more bin, which has no weight, counts each node's situations.
-SIZES = np.s_[GRADIENT, :, -1]
+# A cell's number is its feature, followed by this many bits each for its node and its bin.
+FIELD_BITS = 24
+
+# With more possible cells per row than this, sorting the rows beats counting in a dense array.
+DENSE_CELLS_PER_ROW = 8
+
+
+class Histogram(NamedTuple):
+    """Ascending cell numbers, and their sums by statistic and cell.
+
+    A node is known by its slot, which is its place among the nodes that were asked for.
+    """
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable[Histogram]) -> Histogram:
+        return cls(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
+
+    @classmethod
+    def merged(cls, parts: Iterable[Histogram]) -> Histogram:
+        return cls(*_sum_by_place(*cls.joined(parts), n_places=math.inf))
+
+    def stripes(self, count: int) -> list[Histogram]:
+        """The histogram dealt into ``count`` parts, each with all the cells of its nodes."""
+        if count == 1:
+            return [self]
+        stripe_of = split_cells(self.cells)[1] % count
+        places = (np.flatnonzero(stripe_of == stripe) for stripe in range(count))
+        return [Histogram(pick(self.cells, own), pick(self.sums, own)) for own in places]
+
+
+def split_cells(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature, slot and bin of each cell."""
+    mask = (1 << FIELD_BITS) - 1
+    return cells >> 2 * FIELD_BITS, cells >> FIELD_BITS & mask, cells & mask
 
 
 def row_statistics(
@@ -30,8 +68,7 @@ def row_statistics(
 def on_exact_grid(statistics: np.ndarray, total_rows: int) -> np.ndarray:
     """Snap statistics, in place, to the finest grid on which doubles add them up without error.
 
-    Sums then don't depend on their order, and so models don't depend on the cluster. It also lets
-    a node's histogram be its parent's minus its sibling's, with nothing left in the empty bins.
+    Sums then don't depend on their order, and so models don't depend on the cluster.
     """
     step = math.ulp(2.0 * total_rows)
     statistics *= 1 / step
@@ -42,20 +79,29 @@ def on_exact_grid(statistics: np.ndarray, total_rows: int) -> np.ndarray:
 
 
 def build_histogram(
-    bins: np.ndarray, statistics: np.ndarray, slots: np.ndarray, n_slots: int, widths: np.ndarray
-) -> np.ndarray:
-    """Sum the rows' statistics by their node's slot and by their bin of each feature."""
-    histogram = np.zeros((len(statistics), n_slots, widths.sum() + 1))
-    histogram[SIZES] = np.bincount(slots, minlength=n_slots)
-    start = 0
-    for feature_bins, width in zip(bins, widths.tolist()):
-        cells = slots * width + feature_bins if n_slots > 1 else feature_bins.astype(np.intp)
-        for sums, values in zip(histogram, statistics):
-            flat = np.bincount(cells, values, n_slots * width)
-            sums[:, start : start + width] = flat.reshape(n_slots, width)
-        start += width
-    return histogram
-
-
-def bytes_per_node(widths: np.ndarray) -> int:
-    return MAX_STATISTICS * (int(widths.sum()) + 1) * np.float64().nbytes
+    bins: np.ndarray,
+    statistics: np.ndarray,
+    slots: np.ndarray,
+    widths: np.ndarray,
+    features: Sequence[int],
+) -> Histogram:
+    """Sum the rows' statistics by their node's slot and by their bin of each ascending feature."""
+    parts, n_slots = [], slots.max() + 1
+    for feature in features:
+        width = int(widths[feature])
+        places, sums = _sum_by_place(slots * width + bins[feature], statistics, n_slots * width)
+        places += places // width * ((1 << FIELD_BITS) - width) + (feature << 2 * FIELD_BITS)
+        parts.append(Histogram(places, sums))
+    return Histogram.joined(parts)
+
+
+def _sum_by_place(
+    places: np.ndarray, statistics: np.ndarray, n_places: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places in ascending order, and the sums of their statistics."""
+    if n_places > DENSE_CELLS_PER_ROW * len(places):
+        occupied, places = np.unique(places, return_inverse=True)
+        return occupied, np.array([np.bincount(places, values) for values in statistics])
+    sums = [np.bincount(places, values) for values in statistics]
+    occupied = np.flatnonzero(sums[WEIGHT] > 0)
+    return occupied, np.array([pick(line, occupied) for line in sums])

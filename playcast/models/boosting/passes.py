@@ -1,230 +1,230 @@
 """The Spark jobs that boosting runs over its blocks.
 
 Every pass serves all trees that are growing at the time, of all classes and all fits, so five-fold
-cross-validation takes no more jobs than a single fit.
+cross-validation takes no more jobs than a single fit. Situations never leave their task.
 """
 
 from __future__ import annotations
 
+import gc
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playcast.models.boosting.blocks import (
     BLOCK_SCHEMA,
-    HELD_OUT_FIGURES,
-    Block,
     Cohort,
+    Figures,
+    build_blocks,
+    pack,
     read_blocks,
     unpack,
 )
-from playcast.models.boosting.growth import Growth
-from playcast.models.boosting.histograms import build_histogram, bytes_per_node
-from playcast.models.boosting.settings import BoostingSettings
-from playcast.models.boosting.trees import NODE
+from playcast.models.boosting.growth import SPLIT, best_splits
+from playcast.models.boosting.histograms import (
+    Histogram,
+    build_histogram,
+    on_exact_grid,
+    row_statistics,
+)
+from playcast.models.boosting.trees import Rounds, leaves_of, pick
 from playcast.workspace import checkpoint
 
-# Histograms are merged on the cluster, this many at a time, until what is left is this small.
-MERGE_FAN_IN = 64
-COLLECTED_BYTES = 64 << 20
+# One merge adds up at most MERGE_FAN_IN histograms of about STRIPE_CELLS cells of 32 bytes.
+MERGE_FAN_IN = 32
+STRIPE_CELLS = 1 << 17
+
+# If all tasks together cannot have more cells than this, a shuffle would cost more than it saves.
+COLLECTED_CELLS = 1 << 18
 
 # A lost executor costs the recomputation of at most this many boosting rounds of its blocks.
-ROUNDS_PER_CHECKPOINT = 10
+ROUNDS_PER_CHECKPOINT = 5
 
-ARRAYS_SCHEMA = StructType().add("key", "long").add("bytes", "binary")
+HISTOGRAMS = pa.schema(
+    {"request_no": pa.int32(), "stripe": pa.int32(), "cells": pa.binary(), "sums": pa.binary()}
+)
+SPLITS = pa.schema({"request_no": pa.int32(), "splits": pa.binary()})
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class Request(NamedTuple):
-    """Asks a pass for the situations in the leaves ``nodes`` of one class's growing ``tree``."""
+    """Asks for the best splits, on ``features``, of the leaves ``nodes`` of a class's ``tree``."""
 
     fit_no: int
     class_no: int
     tree: np.ndarray
     nodes: np.ndarray
+    features: list[int]
 
 
-class Bundle(NamedTuple):
-    """Small nodes that one task finishes, by their places among all the requests' nodes."""
+class Part(NamedTuple):
+    """The histogram of one stripe of a request's nodes."""
 
-    start: int
-    stop: int
-    settings: BoostingSettings
+    request_no: int
+    stripe: int
+    histogram: Histogram
 
 
 class Passes:
-    """The cached blocks of a cohort of fits."""
-
-    def __init__(self, blocks: DataFrame, cohort: Cohort) -> None:
-        self.n_tasks = blocks.rdd.getNumPartitions()
-        self.n_cores = blocks.sparkSession.sparkContext.defaultParallelism
-        self.blocks = blocks.persist()
-        self.cohort = cohort
-        self.round_no = 1
-        self._outdated: list[DataFrame] = []
-
-    def histograms(self, requests: list[Request]) -> list[np.ndarray]:
-        """The histogram of each request's nodes."""
-        cohort, widths = self.cohort, self.cohort.widths
-
-        def of_block(block: Block, request: Request) -> np.ndarray:
-            return build_histogram(*block.select(cohort, *request), len(request.nodes), widths)
-
-        def sum_up(batches: Batches) -> Batches:
-            return _add_by_key(
-                (key, of_block(block, request))
-                for block in read_blocks(batches)
-                for key, request in enumerate(requests)
-            )
-
-        def merge(batches: Batches) -> Batches:
-            return _add_by_key(_read_arrays(batches))
-
-        partial = self.blocks.mapInArrow(sum_up, ARRAYS_SCHEMA)
-        size = sum(len(request.nodes) for request in requests) * bytes_per_node(widths)
-        n_parts = self.n_tasks
-        while n_parts > 1 and n_parts * size > COLLECTED_BYTES:
-            n_parts = math.ceil(n_parts / MERGE_FAN_IN)
-            parted = partial.withColumn("part", F.spark_partition_id() % n_parts)
-            partial = parted.repartition("key", "part").mapInArrow(merge, ARRAYS_SCHEMA)
-
-        sums = _sum_by_key(_read_arrays(partial.toArrow().to_batches()))
-        self._drop_outdated()
-        return [
-            sums[key].reshape(-1, len(request.nodes), widths.sum() + 1)
-            for key, request in enumerate(requests)
-        ]
-
-    def subtrees(
-        self, requests: list[Request], allowed: np.ndarray, bundles: list[Bundle]
-    ) -> list[np.ndarray]:
-        """The finished subtree below each of the requests' nodes, which must all be small.
-
-        One shuffle brings the situations of each bundle together, and a task grows the rest from
-        them. ``allowed`` has a line for each node, marking the features that it may split on.
-        """
-        cohort, widths = self.cohort, self.cohort.widths
-        depths = np.concatenate([request.tree["depth"][request.nodes] for request in requests])
-        bundle_of = np.repeat(range(len(bundles)), [stop - start for start, stop, _ in bundles])
-
-        def deal_out(batches: Batches) -> Batches:
-            for block in read_blocks(batches):
-                slices, first = [], 0
-                for request in requests:
-                    slots, records = _records_by_slot(*block.select(cohort, *request))
-                    columns = [first + slots, records, bundle_of[first + slots].astype(np.int32)]
-                    slices.append(pa.record_batch(columns, names=["key", "bytes", "bundle"]))
-                    first += len(request.nodes)
-                yield pa.concat_batches(slices)
-
-        def finish(slices: pa.Table) -> pa.Table:
-            start, stop, settings = bundles[slices["bundle"][0].as_py()]
-            slices = slices.sort_by("key")
-            record = _record_type(len(widths), settings.n_statistics)
-            records = np.frombuffer(b"".join(slices["bytes"].to_pylist()), record)
-            lengths = pc.binary_length(slices["bytes"]).to_numpy() // record.itemsize
-            sizes = np.bincount(slices["key"].to_numpy() - start, lengths).astype(np.intp)
-            bins, statistics = (np.ascontiguousarray(records[name].T) for name in record.names)
-            growth = Growth(settings, widths, allowed[start:stop], depths[start:stop])
-            grown = dict(enumerate(growth.finish(bins, statistics, sizes), start))
-            return pa.Table.from_batches([_arrays_batch(grown)])
-
-        finished = (
-            self.blocks.mapInArrow(deal_out, "key bigint, bytes binary, bundle int")
-            .repartitionById(len(bundles), "bundle")
-            .groupBy("bundle")
-            .applyInArrow(finish, ARRAYS_SCHEMA)
-        )
-        subtrees = dict(_read_arrays(finished.toArrow().to_batches(), NODE))
-        return [subtrees[key] for key in range(len(depths))]
-
-    def advance(self, trees: dict[int, list[np.ndarray]]) -> None:
-        """End a boosting round by adding each fit's finished trees to its probabilities."""
-        cohort, round_no = self.cohort, self.round_no
+    """The cached blocks of a cohort of fits, which all begin with the trees of ``start``."""
+
+    def __init__(self, situations: DataFrame, cohort: Cohort, start: Rounds) -> None:
+        self.blocks, self.n_shards = build_blocks(situations, cohort)
+        self.cohort, self.round_no = cohort, 0
+        self.advance(dict.fromkeys(range(len(cohort.fits)), start))
+
+    def best_splits(self, requests: list[Request]) -> list[np.ndarray]:
+        """Each request's winning splits. Histograms add up exactly, wherever they are merged."""
+        level = _Level(self.cohort, requests, STRIPE_CELLS)
+        needed = self.blocks.select("fit_no", "bins", "drawn", "chances")
+        if self.n_shards == 1:
+            found = needed.mapInArrow(level.sum_and_choose, from_arrow_schema(SPLITS)).toArrow()
+        else:
+            partial = needed.mapInArrow(level.sum_up, from_arrow_schema(HISTOGRAMS))
+            if self.n_shards * sum(map(level.max_cells, requests)) <= COLLECTED_CELLS:
+                found = level.merge_and_choose(partial.toArrow())
+            else:
+                found = self._choose_on_cluster(partial, level).toArrow()
+        pieces = [[] for _ in requests]
+        for request_no, splits in zip(*found.to_pydict().values()):
+            pieces[request_no].append(splits)
+        return [np.frombuffer(b"".join(own), SPLIT) for own in pieces]
+
+    def advance(self, rounds: dict[int, Rounds]) -> dict[int, Figures]:
+        """Add finished trees to the probabilities of their fits, and judge those. Others end."""
+        fits, next_round = self.cohort.fits, self.round_no + 1
 
         def add_trees(batches: Batches) -> Batches:
+            _spare_loaded_modules()
             for block in read_blocks(batches):
-                yield block.advanced(cohort, trees, round_no).to_batch()
+                if (trees := rounds.get(block.fit_no)) is not None:
+                    yield block.advanced(fits[block.fit_no], trees, next_round).to_batch()
 
-        # The new blocks are computed by the next pass, which still needs the cached old ones.
-        self._outdated.append(self.blocks)
-        advanced = self.blocks.mapInArrow(add_trees, BLOCK_SCHEMA)
-        if round_no % ROUNDS_PER_CHECKPOINT == 0:
+        outdated, advanced = self.blocks, self.blocks.mapInArrow(add_trees, BLOCK_SCHEMA)
+        if self.round_no % ROUNDS_PER_CHECKPOINT == 0:
             advanced = checkpoint(advanced)
-        self.blocks = advanced.persist()
-        self.round_no += 1
-
-    def held_out_figures(self) -> DataFrame:
-        """The ``HELD_OUT_FIGURES`` per ``fit_no`` and ``round_no``, summed over all blocks."""
-
-        def sum_up(batches: Batches) -> Batches:
-            for batch in batches:
-                figures = sum(map(unpack, batch["held_out"]))
-                round_index, fit_no = np.indices(figures.shape[:2]).reshape(2, -1)
-                columns = [fit_no, round_index + 1, *figures.reshape(len(fit_no), -1).T]
-                yield pa.record_batch(columns, names=["fit_no", "round_no", *HELD_OUT_FIGURES])
-
-        figures = ", ".join(f"{name} double" for name in HELD_OUT_FIGURES)
-        return checkpoint(
-            self.blocks.select("held_out")
-            .mapInArrow(sum_up, f"fit_no bigint, round_no bigint, {figures}")
-            .groupBy("fit_no", "round_no")
-            .agg(*(F.sum(name).alias(name) for name in HELD_OUT_FIGURES))
-        )
+        self.blocks, self.round_no = advanced.persist(), next_round
+        try:
+            sums = self.blocks.groupBy("fit_no").sum(*Figures._fields).collect()
+        finally:
+            outdated.unpersist()
+        without_rows = dict.fromkeys(rounds, Figures(0, 0, 0, 0, 0))
+        return without_rows | {fit_no: Figures(*figures) for fit_no, *figures in sums}
 
     def close(self) -> None:
         self.blocks.unpersist()
-        self._drop_outdated()
-
-    def _drop_outdated(self) -> None:
-        while self._outdated:
-            self._outdated.pop().unpersist()
-
-
-def _sum_by_key(arrays: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    sums = {}
-    for key, array in arrays:
-        sums[key] = sums[key] + array if key in sums else array
-    return sums
 
+    def _choose_on_cluster(self, partial: DataFrame, level: _Level) -> DataFrame:
+        """Merge each stripe's histograms, in stages if they are many, and keep the winners."""
+        stripe = ["request_no", "stripe"]
 
-def _add_by_key(arrays: Iterable[tuple[int, np.ndarray]]) -> Batches:
-    if sums := _sum_by_key(arrays):
-        yield _arrays_batch(sums)
+        def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            return _to_table(_merged(rows)).append_column("part", pa.array([key[-1]]))
 
+        def choose(rows: pa.Table) -> pa.Table:
+            return level.merge_and_choose(rows)
 
-def _arrays_batch(arrays: dict[int, np.ndarray]) -> pa.RecordBatch:
-    columns = [list(arrays), [array.tobytes() for array in arrays.values()]]
-    return pa.record_batch(columns, names=ARRAYS_SCHEMA.names)
-
-
-def _read_arrays(batches: Iterable[pa.RecordBatch], dtype=np.float64) -> Iterator[tuple]:
-    for batch in batches:
-        for key, value in zip(batch["key"].to_pylist(), batch["bytes"]):
-            yield key, np.frombuffer(value.as_buffer(), dtype)
-
-
-def _record_type(n_features: int, n_statistics: int) -> np.dtype:
-    return np.dtype([("bins", np.uint8, (n_features,)), ("statistics", float, (n_statistics,))])
-
-
-def _records_by_slot(
-    bins: np.ndarray, statistics: np.ndarray, slots: np.ndarray
-) -> tuple[np.ndarray, pa.BinaryArray]:
-    """The slots that occur and, for each, the bytes of its situations' records."""
-    sizes = np.bincount(slots)
-    order = np.argsort(slots.astype(np.min_scalar_type(len(sizes))), kind="stable")
-    records = np.empty(len(slots), _record_type(len(bins), len(statistics)))
-    records["bins"], records["statistics"] = bins.T, statistics.T
-    present = np.flatnonzero(sizes)
-    offsets = np.append(0, sizes[present].cumsum() * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
-    return present, pa.Array.from_buffers(pa.binary(), len(present), buffers)
+        part, n_parts = F.spark_partition_id(), self.n_shards
+        while n_parts > MERGE_FAN_IN:
+            n_parts = math.ceil(n_parts / MERGE_FAN_IN)
+            parted = partial.withColumn("part", part % n_parts)
+            partial = parted.groupBy(*stripe, "part").applyInArrow(merge, parted.schema)
+            part = F.col("part")
+        return partial.groupBy(*stripe).applyInArrow(choose, from_arrow_schema(SPLITS))
+
+
+class _Level(NamedTuple):
+    """What tasks do to answer the requests of one pass."""
+
+    cohort: Cohort
+    requests: list[Request]
+    stripe_cells: int
+
+    def max_cells(self, request: Request) -> int:
+        widths = self.cohort.widths[request.features]
+        return int(np.minimum(len(request.nodes) * widths, self.cohort.n_situations).sum())
+
+    def sum_up(self, batches: Batches) -> Batches:
+        for request_no, _, histogram in self._histograms(batches):
+            n_stripes = math.ceil(self.max_cells(self.requests[request_no]) / self.stripe_cells)
+            parts = (Part(request_no, *own) for own in enumerate(histogram.stripes(n_stripes)))
+            yield from _to_table(part for part in parts if len(part.histogram.cells)).to_batches()
+
+    def sum_and_choose(self, batches: Batches) -> Batches:
+        yield from self._choose(self._histograms(batches)).to_batches()
+
+    def merge_and_choose(self, rows: pa.Table) -> pa.Table:
+        return self._choose(_merged(rows))
+
+    def _choose(self, parts: Iterable[Part]) -> pa.Table:
+        request_nos, winners = [], []
+        for request_no, _, histogram in parts:
+            request = self.requests[request_no]
+            settings = self.cohort.fits[request.fit_no].settings
+            request_nos.append(request_no)
+            winners.append(best_splits(histogram, request.nodes, settings).tobytes())
+        return pa.table([request_nos, winners], schema=SPLITS)
+
+    def _histograms(self, batches: Batches) -> Iterator[Part]:
+        """One histogram per request, over all of the task's situations of the request's fit."""
+        _spare_loaded_modules()
+        blocks = (block for batch in batches for block in zip(*batch.columns))
+        for fit_no, own in groupby(blocks, lambda block: block[0].as_py()):
+            asked = [pair for pair in enumerate(self.requests) if pair[1].fit_no == fit_no]
+            if not asked:
+                continue
+            _, *tensors = zip(*own)
+            bins, drawn, chances = (np.hstack(list(map(unpack, parts))) for parts in tensors)
+            n_rows = drawn.sum(axis=0, dtype=drawn.dtype)
+            for request_no, request in asked:
+                figures = chances[request.class_no], drawn[request.class_no], n_rows
+                if histogram := self._histogram(request, bins, figures):
+                    yield Part(request_no, 0, histogram)
+
+    def _histogram(
+        self, request: Request, bins: np.ndarray, figures: tuple[np.ndarray, ...]
+    ) -> Histogram | None:
+        """``figures`` are each situation's chance of the class, its rows of it and all its rows."""
+        slot_of_node = np.full(len(request.tree), -1)
+        slot_of_node[request.nodes] = np.arange(len(request.nodes))
+        slots = pick(slot_of_node, leaves_of(request.tree, bins))
+        wanted = np.flatnonzero((slots >= 0) & (figures[-1] > 0))
+        if not len(wanted):
+            return None
+        if len(wanted) < len(slots):
+            bins, slots, *figures = (pick(column, wanted) for column in (bins, slots, *figures))
+        second_order = self.cohort.fits[request.fit_no].settings.second_order
+        statistics = on_exact_grid(row_statistics(*figures, second_order), self.cohort.n_rows)
+        return build_histogram(bins, statistics, slots, self.cohort.widths, request.features)
+
+
+def _to_table(parts: Iterable[Part]) -> pa.Table:
+    rows = [(request_no, stripe, *map(pack, histogram)) for request_no, stripe, histogram in parts]
+    return pa.table([list(map(itemgetter(index), rows)) for index in range(4)], schema=HISTOGRAMS)
+
+
+def _merged(rows: pa.Table) -> Iterator[Part]:
+    histograms = defaultdict(list)
+    for request_no, stripe, *tensors in zip(*rows.select(HISTOGRAMS.names).columns):
+        histograms[request_no.as_py(), stripe.as_py()].append(Histogram(*map(unpack, tensors)))
+    return (Part(*key, Histogram.merged(parts)) for key, parts in histograms.items())
+
+
+@cache
+def _spare_loaded_modules() -> None:
+    """Exempt what a worker has loaded so far from garbage collection, once.
+
+    PySpark collects after every task. Walking the libraries' objects takes longer than a pass does.
+    """
+    gc.freeze()

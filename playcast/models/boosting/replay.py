@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.probabilities import PROBABILITY_FLOOR
-from playcast.models.boosting.ensemble import Rounds, TreeEnsemble, feature_matrix
+from playcast.models.boosting.ensemble import TreeEnsemble, feature_matrix
 from playcast.models.boosting.histograms import row_statistics
 from playcast.models.boosting.trees import (
+    Rounds,
     add_round,
     leaves_of,
     node_paths,

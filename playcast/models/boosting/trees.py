@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.recfunctions import repack_fields
 
 # A split's left child stands ``offset`` places after it, followed by the right child. Leaves have
 # offset 0 and a NaN threshold, so a row that has arrived at one stays there.
@@ -24,6 +25,9 @@ NODE = np.dtype(
     ]
 )
 
+# For each boosting round, one tree per class.
+Rounds = list[list[np.ndarray]]
+
 
 def new_leaves(count: int) -> np.ndarray:
     leaves = np.zeros(count, NODE)
@@ -31,6 +35,11 @@ def new_leaves(count: int) -> np.ndarray:
     return leaves
 
 
+def routes_only(tree: np.ndarray) -> np.ndarray:
+    """A smaller copy of a tree that still tells which leaf a row ends in."""
+    return repack_fields(tree[["offset", "feature", "depth", "threshold"]])
+
+
 def join_nodes(parts: Sequence[np.ndarray]) -> np.ndarray:
     """Concatenate as plain bytes, which is many times faster than field by field."""
     return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)

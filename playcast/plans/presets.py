@@ -21,14 +21,15 @@ GRADIENT_BOOSTING = BoostingSettings(
     min_child_weight=10,
     l2_penalty=0.0,
     row_fraction=0.5,
+    max_bins=None,
 )
 REGULARIZED_BOOSTING = BoostingSettings(
-    n_rounds=50, learning_rate=0.1, max_depth=5, min_child_weight=0.8
+    n_rounds=50, learning_rate=0.1, max_depth=5, min_child_weight=0.8, max_bins=256
 )
 
 # The best settings of an earlier search, and the grid that it covered, from simple to complex.
 TUNED_BOOSTING = BoostingSettings(
-    n_rounds=50, learning_rate=0.05, max_depth=10, min_child_weight=1.0, min_gain=0.75
+    n_rounds=50, learning_rate=0.05, max_depth=10, min_child_weight=1.0, min_gain=0.75, max_bins=256
 )
 BOOSTING_GRID = settings_grid(
     TUNED_BOOSTING, max_depth=(10, 15), learning_rate=(0.05, 0.1, 0.5), min_gain=(0.5, 0.75)

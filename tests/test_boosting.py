@@ -1,7 +1,7 @@
 """Boosting against a brute-force learner, on every path that its work can take."""
 
 import math
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
@@ -16,10 +16,16 @@ from playcast.models.boosting.replay import loss_curves
 from playcast.models.boosting.settings import BoostingSettings, Fit
 from playcast.models.boosting.trees import softmax
 from playcast.models.design import Design
-from playcast.models.folds import Folds
-from playcast.models.tuning import cross_validate, fit_and_choose_rounds, grid_search, settings_grid
+from playcast.models.folds import Folds, HeldOut
+from playcast.models.tuning import (
+    cross_validate,
+    fit_and_choose_rounds,
+    grid_search,
+    is_best_round,
+    settings_grid,
+)
 from tests import brute_force
-from tests.samples import DESIGN, SCHEMA, noisy_sample
+from tests.samples import DESIGN, SCHEMA, UNUSABLE_ROWS, Sample, noisy_sample
 from tests.support import assert_rows
 
 SECOND_ORDER = BoostingSettings(n_rounds=6, learning_rate=0.3, max_depth=3, min_child_weight=0.8)
@@ -89,16 +95,29 @@ def test_best_first_boosting_matches_brute_force_inside_a_pipeline(sample):
     assert_like_brute_force(pipeline.stages[0], sample, FIRST_ORDER)
 
 
-@pytest.mark.parametrize("limit", [0, 150, estimator.SUBTREE_SITUATIONS])
-def test_deep_trees_are_the_same_wherever_they_are_finished(sample, monkeypatch, limit):
-    monkeypatch.setattr(estimator, "SUBTREE_SITUATIONS", limit)
+@pytest.mark.parametrize("collected_cells", [0, math.inf], ids=["cluster", "driver"])
+def test_deep_trees_are_the_same_wherever_splits_are_chosen(sample, monkeypatch, collected_cells):
+    monkeypatch.setattr(passes, "COLLECTED_CELLS", collected_cells)
+    monkeypatch.setattr(passes, "STRIPE_CELLS", 1_000)
     model = BoostedTrees(DESIGN, DEEP).fit(sample.rows)
     assert len(model.rounds[-1][1]) > 255
     assert_like_brute_force(model, sample, DEEP)
 
 
+def test_every_threshold_of_a_feature_with_many_values_is_tried(spark):
+    values = np.arange(2_000)
+    y = np.where(np.random.default_rng(1).random(2_000) < 0.2, 2, (values >= 1_237) * 1)
+    rows = [(n, DESIGN.classes[y[n]], float(n), 0, 7, 0) for n in range(2_000)] + UNUSABLE_ROWS
+    sample = Sample(spark.createDataFrame(rows, SCHEMA), np.outer(values, [1, 0, 0, 0]), y)
+    exact = replace(SECOND_ORDER, n_rounds=2)
+    models = boost(sample.rows, DESIGN, [Fit(exact), Fit(replace(exact, max_bins=8))]).models
+    assert_like_brute_force(models[0], sample, exact)
+    binned = models[1].node_table(spark).where("NOT is_leaf").collect()
+    assert {node.threshold % 250 for node in binned} == {249.5}
+
+
 def test_histograms_too_large_to_collect_are_merged_on_the_cluster(sample, monkeypatch):
-    monkeypatch.setattr(passes, "COLLECTED_BYTES", 8000)
+    monkeypatch.setattr(passes, "COLLECTED_CELLS", 0)
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 2)
     monkeypatch.setattr("playcast.models.boosting.blocks.MAX_TASK_LOAD", 100)
     settings = replace(SECOND_ORDER, n_rounds=2)
@@ -120,8 +139,9 @@ def test_losing_all_cached_blocks_changes_nothing(spark, sample, monkeypatch):
     advance = passes.Passes.advance
 
     def advance_and_lose_caches(self, trees):
-        advance(self, trees)
+        figures = advance(self, trees)
         spark.catalog.clearCache()
+        return figures
 
     monkeypatch.setattr(passes.Passes, "advance", advance_and_lose_caches)
     disturbed = BoostedTrees(DESIGN, settings).fit(sample.rows)
@@ -163,12 +183,63 @@ def test_cross_validation_matches_separate_fits(spark):
     assert_like_brute_force(choice.model, sample, settings)
 
 
-def test_folds_stay_even_when_a_third_of_the_rows_are_copies_of_one(spark, sample):
-    copies = spark.createDataFrame([(5000, "a", 3.0, 1, 7, 2)] * 1501, SCHEMA)
-    fits = [Fit(replace(SECOND_ORDER, n_rounds=1), fold) for fold in range(3)]
-    held_out = boost(sample.rows.union(copies), DESIGN, fits, FOLDS).held_out
-    sizes = [row.n_held_out for row in held_out.collect()]
-    assert sum(sizes) == 4501 and sizes == pytest.approx([1500] * 3, rel=0.1)
+@pytest.mark.parametrize("n_copies", [1, 46, 1_000])
+def test_copies_never_leak_into_the_fit_that_holds_them_out(spark, n_copies):
+    labels = np.random.default_rng(2).choice(DESIGN.classes, 200).tolist()
+    plays = [(n, label, float(n), 0, 7, 0) for n, label in enumerate(labels)]
+    copies = F.explode(F.array_repeat(F.lit(0), n_copies))
+    rows = spark.createDataFrame(plays, SCHEMA).withColumn("copy", copies)
+    memorizing = BoostingSettings(n_rounds=2, learning_rate=1, max_depth=12, min_child_weight=0)
+    fits = [Fit(memorizing, fold) for fold in range(3)]
+    last = boost(rows, DESIGN, fits, FOLDS).progress[-3:]
+
+    fold_sizes = rows.groupBy(FOLDS.column()).count()
+    assert_rows(fold_sizes, [(fit.fit_no, fit.n_held_out) for fit in last])
+    assert max(fit.training_logloss for fit in last) < 0.6
+    assert np.mean([fit.accuracy for fit in last]) == pytest.approx(1 / 3, abs=0.1)
+
+
+def test_a_continued_fit_reports_each_round_before_growing_the_next(sample, model, monkeypatch):
+    events, best_splits = [], passes.Passes.best_splits
+
+    def noting_the_round(self, requests):
+        events.append(self.round_no)
+        return best_splits(self, requests)
+
+    monkeypatch.setattr(passes.Passes, "best_splits", noting_the_round)
+    strays = sample.rows.withColumns({"id": F.lit(-9), "wide": F.col("wide") + 0.1})
+    boosted = boost(
+        sample.rows.union(strays),
+        DESIGN,
+        [Fit(replace(SECOND_ORDER, n_rounds=2), held_out_fold=1)],
+        HeldOut(F.col("id") == -9),
+        start=model.first_rounds(4),
+        watch=events.append,
+    )
+    assert_like_brute_force(boosted.models[0], sample, SECOND_ORDER)
+    fifth, sixth = boosted.progress
+    assert events == [1, 1, 1, fifth, 2, 2, 2, sixth]
+    loss = brute_force.log_loss(probabilities(model, sample.rows), sample.y)
+    assert sixth[:5] == (0, 6, 3000, pytest.approx(loss), 3000)
+
+
+def test_of_losses_that_differ_by_rounding_the_earliest_is_best(spark):
+    tied = math.log(4)
+    losses = [("a", 1, 1.4), ("a", 5, tied), ("a", 10, math.nextafter(tied, 0)), ("b", 1, None)]
+    curves = spark.createDataFrame(losses, "model string, round_no int, loss double")
+    marked = curves.select("model", "round_no", is_best_round("loss", by=["model"]))
+    assert_rows(marked, [("a", 1, False), ("a", 5, True), ("a", 10, False), ("b", 1, False)])
+
+
+def test_grid_search_names_every_setting_and_judges_each_number_of_rounds(sample):
+    base = replace(SECOND_ORDER, max_depth=1)
+    grid = settings_grid(base, n_rounds=(1, 2), min_child_weight=(0.8, 300.0))
+    folds = fold_numbers(sample)
+    for result in grid_search(sample.rows, DESIGN, grid, FOLDS).results.collect():
+        settings, is_held_out = grid[result.setting_no], folds == result.fold
+        assert asdict(settings).items() <= result.asDict().items()
+        p = held_out_probabilities(sample, settings, is_held_out)[-1]
+        assert result.logloss == pytest.approx(brute_force.log_loss(p, sample.y[is_held_out]))
 
 
 def test_grid_search_refits_the_earliest_of_the_most_accurate_settings(spark):
