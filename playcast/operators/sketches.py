@@ -17,6 +17,7 @@ from playcast.functions.parsing import quoted
 from playcast.operators.bounds import look_up
 from playcast.operators.profile import describe_schema
 from playcast.operators.quantiles import BOX_COLUMNS, QUARTILES, is_number, is_within_fences
+from playcast.session import sql_settings
 
 # At this size, a KLL sketch's ranks are within 0.04% in 99 cases of 100, and exact up to as many
 # values (Karnin, Lang and Liberty, 2016).
@@ -27,6 +28,9 @@ DISTINCT_SKETCH_BITS = 14
 
 MERGE_GROUPS = 512
 
+# Beyond this many groups in a task, Spark sorts the rows instead of keeping all groups' sketches.
+MANY_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
+
 
 def approximate_levels(rows: DataFrame) -> DataFrame:
     """Each column's exact ``n_values`` and estimated ``n_distinct``, which repeats don't change."""
@@ -72,9 +76,10 @@ def approximate_boxplots(rows: DataFrame, measures: Sequence[str], by: Sequence[
         figures = (n, *quartiles, F.min(inside), F.max(inside), n - F.count(inside))
         return record(stat=F.lit(name), **dict(zip(BOX_COLUMNS, figures)))
 
+    with sql_settings(rows.sparkSession, MANY_GROUPS):
+        boxed = look_up(rows.select(group, *by, *measures), boxes, "_group")
     return (
-        look_up(rows.select(group, *by, *measures), boxes, "_group")
-        .groupBy(*by)
+        boxed.groupBy(*by)
         .agg(F.array(*map(with_whiskers, measures)).alias("boxes"))
         .select(*by, F.inline("boxes"))
         .where(F.col("n") > 0)
