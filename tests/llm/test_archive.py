@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from playcast.llm import jobs, jobs_sql
 from playcast.llm.archive import Archive
 from playcast.llm.warc import header_field, page_records, read_warc, write_warc
+from playcast.session import sql_settings
 from playcast.sources.tables import small_table, write_table
 from tests.llm import corpus
-from tests.support import assert_matches_sql, physical_plan, sql_settings
+from tests.support import assert_matches_sql, physical_plan
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 CAPTURED = datetime(2020, 2, 3, 4, 5, 6, tzinfo=UTC)
