@@ -30,7 +30,7 @@ from playcast.sources.csv_scan import (
     with_types,
 )
 from playcast.sources.tables import table_path, write_table
-from playcast.workspace import checkpoint, new_folder
+from playcast.workspace import new_folder
 
 N_SHARDS = 20
 
@@ -70,7 +70,7 @@ def clean_study_files(files: CsvInput) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full CSV export as a typed table, without its malformed lines.
 
-    A column whose inferred type has drifted from the archive's is logged and keeps the archive's.
+    The header names the columns. Those of the archive keep its types, and any others are inferred.
     """
     return read_inferred(archived_files(spark, data_dir, "raw_lines"), pinned=ARCHIVE_TYPES)
 
@@ -115,11 +115,9 @@ def curated_malformed_audit(
 ) -> DataFrame:
     """Count per file why curated lines are dropped, and store them as ``dropped_lines``."""
     curated = archived_files(spark, data_dir, "curated_lines")
-    is_dropped = F.col("reason").isNotNull()
-    diagnosed = diagnose_lines(curated, FEED_TYPES)
-    lines = checkpoint(diagnosed.withColumn("line_text", F.when(is_dropped, F.col("line_text"))))
-    write_table(lines.where(is_dropped), output_dir or new_folder(spark, "audit"), "dropped_lines")
-    return audit_files(lines)
+    audit, dropped = audit_files(diagnose_lines(curated, FEED_TYPES))
+    write_table(dropped, output_dir or new_folder(spark, "audit"), "dropped_lines")
+    return audit
 
 
 def study_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

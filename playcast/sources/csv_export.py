@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from playcast.operators.ordering import running_totals
 from playcast.sources.file_system import date_in_name_order
+from playcast.workspace import checkpoint
 
 DIALECT = {
     "header": True,
@@ -48,6 +50,23 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_export(rows.sparkSession, folder, rows.schema)
 
 
+def write_in_order(
+    rows: DataFrame, folder: str, key: str, rows_per_file: int = ROWS_PER_FILE, min_files: int = 1
+) -> None:
+    """Overwrite ``folder`` with files of about ``rows_per_file`` that ascend by ``key``.
+
+    The files grow in number with the rows, and a key with many rows spans several, even if those
+    are all copies. Their names are in key order, and a file stream reads them in that order.
+    """
+    n_files = max(min_files, math.ceil(rows.count() / rows_per_file))
+    # Ranges are cut from a sample, so the serial numbers are stored before they are read twice.
+    numbered = checkpoint(rows.select(F.struct("*"), F.monotonically_increasing_id()))
+    order = F.col("row")[key], "serial"
+    ranges = numbered.toDF("row", "serial").repartitionByRange(n_files, *order)
+    write_csv(ranges.sortWithinPartitions(*order).select("row.*"), folder, rows_per_file=None)
+    date_in_name_order(rows.sparkSession, folder)
+
+
 def write_ordered_shards(
     rows: DataFrame, folder: str, key: str, n_shards: int, then_by: Sequence[str] = ()
 ) -> None:

@@ -18,6 +18,7 @@ from playcast.functions.parsing import narrowest_type, parse_as, quoted
 from playcast.sources.csv_export import UNUSED_NULL_MARKER
 from playcast.sources.csv_input import CsvInput
 from playcast.sources.tables import schema_of
+from playcast.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +66,15 @@ def read_inferred(
     """Read without a schema: names come from the header and types from the values.
 
     One stray word is enough to make a column of numbers look like text. Columns that other jobs
-    depend on can be ``pinned`` to a type; when the values suggest another, that is logged.
+    depend on can be ``pinned`` to a type. If all are, the files are parsed only once. Otherwise it
+    is logged when a pinned column's values suggest another type.
     """
-    fields = read_text(source, trim_leading=trim_leading)
+    fields, pinned = read_text(source, trim_leading=trim_leading), pinned or {}
+    if pinned.keys() >= set(fields.columns):
+        return with_types(fields, {name: pinned[name] for name in fields.columns})
     types = {}
     for name, inferred in infer_types(fields).select("column_name", "inferred_type").collect():
-        types[name] = (pinned or {}).get(name, inferred)
+        types[name] = pinned.get(name, inferred)
         if types[name] != inferred:
             log.warning("Column %s looks like %s but is read as %s", name, inferred, types[name])
     return with_types(fields, types)
@@ -112,14 +116,25 @@ def diagnose_lines(
     return _split(lines, len(types), trim_leading).select(*lines.columns, reason.alias("reason"))
 
 
-def audit_files(diagnosed: DataFrame) -> DataFrame:
-    """Per file, how many lines follow the header, have each problem, and are kept."""
-    is_record = F.col("line_no") > 1
-    return diagnosed.groupBy("file_name").agg(
-        F.count_if(is_record).alias("n_lines"),
-        *(F.count_if(F.col("reason") == problem).alias(f"n_{problem}") for problem in PROBLEMS),
-        F.count_if(is_record & F.col("reason").isNull()).alias("n_kept"),
+def audit_files(diagnosed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's numbers of records, of each problem and of kept lines; and the dropped lines.
+
+    The lines are parsed once. Of those that are kept, only their number in each file is stored.
+    """
+    is_dropped, is_record = F.col("reason").isNotNull(), F.col("is_record")
+    details = (F.when(is_dropped, F.col(name)).alias(name) for name in ("line_no", "line_text"))
+    kinds = (F.col("line_no") > 1).alias("is_record"), *details, "reason"
+    counted = checkpoint(diagnosed.groupBy("file_name", *kinds).count())
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    audit = counted.groupBy("file_name").agg(
+        lines_where(is_record).alias("n_lines"),
+        *(lines_where(F.col("reason") == problem).alias(f"n_{problem}") for problem in PROBLEMS),
+        lines_where(is_record & ~is_dropped).alias("n_kept"),
     )
+    return audit, counted.where(is_dropped).drop("is_record", "count")
 
 
 def _split(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import SparkSession
@@ -27,15 +28,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its name, so that readers never see a part of it."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Make a folder's files one second apart in age, since a file stream takes the oldest first.
+    """Date the files under a folder a millisecond apart, as a stream takes the oldest first.
 
-    Object stores ignore this.
+    Numbers in paths compare by their size. Object stores ignore this.
     """
-    now_ms = int(time.time()) * 1000
-    for age, name in enumerate(reversed(list_names(spark, folder))):
-        file_system, path = _locate(spark, f"{folder}/{name}")
-        file_system.setTimes(path, now_ms - 1000 * age, -1)
+    file_system, path = _locate(spark, folder)
+    listing, paths = file_system.listFiles(path, True), []
+    while listing.hasNext():
+        paths.append(listing.next().getPath())
+    now_ms = int(time.time() * 1000)
+    for age, path in enumerate(sorted(paths, key=_natural_order, reverse=True)):
+        file_system.setTimes(path, now_ms - age, -1)
+
+
+def _natural_order(path: object) -> list[str | int]:
+    parts = re.split(r"((?:(?<==)-)?[0-9]+)", str(path))
+    return [int(part) if index % 2 else part for index, part in enumerate(parts)]
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

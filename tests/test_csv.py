@@ -14,11 +14,12 @@ from playcast.football import FEED_TYPES
 from playcast.plans import ingest
 from playcast.plans.datasets import archive
 from playcast.plans.datasets_sql import IS_CLASS, current_team
-from playcast.sources.csv_export import export_csv, write_ordered_shards
+from playcast.session import sql_settings
+from playcast.sources.csv_export import export_csv, write_in_order, write_ordered_shards
 from playcast.sources.csv_input import BYTE_ORDER_MARK, open_csv
 from playcast.sources.csv_scan import diagnose_lines, read_declared, read_inferred
 from playcast.sources.tables import read_table, small_table
-from tests.support import assert_matches_sql, assert_rows, sql_settings
+from tests.support import assert_matches_sql, assert_rows
 
 TYPES = {"a": "bigint", "b": "bigint", "c": "string"}
 LINES = ["1,2,x", "2,NA,y", "3,,y", "4,5", "", "5,6,x,extra", '6, 7," x, ""y"""']
@@ -74,6 +75,13 @@ def test_a_pinned_type_survives_a_stray_value(spark, tmp_path, caplog):
     assert "n looks like string" in caplog.text
 
 
+def test_nothing_is_inferred_when_all_types_are_pinned(source, monkeypatch):
+    monkeypatch.delattr("playcast.sources.csv_scan.infer_types")
+    rows = read_inferred(source, pinned={"z.z": "string", "b": "double", "a": "bigint"})
+    assert rows.dtypes == [("a", "bigint"), ("b", "double"), ("z.z", "string")]
+    assert_rows(rows.select("a", "b"), [(1, 2.0), (2, None), (3, None), (6, 7.0)])
+
+
 def test_a_file_that_is_read_in_pieces_keeps_its_line_numbers(spark, tmp_path):
     lines = ["n", *map(str, range(2, 2000))]
     source = write_files(spark, tmp_path, {"a.csv": lines, "b.csv": lines[:5]})
@@ -124,6 +132,16 @@ def test_shards_hold_whole_games_in_order(spark, request, tables, tmp_path):
     )
 
 
+@pytest.mark.parametrize("n_rows", [0, 900, 2_400])
+def test_ordered_files_grow_with_the_rows_and_split_a_large_key(spark, tmp_path, n_rows):
+    rows = spark.range(n_rows, numPartitions=1).selectExpr("IF(id % 3 = 0, 50, id % 97) AS key")
+    write_in_order(rows, str(tmp_path), "key", rows_per_file=100)
+    files = [[int(row["key"]) for row in shard] for shard in read_shards(tmp_path) if shard]
+    assert sum(files, []) == sorted(row.key for row in rows.collect())
+    assert len(files) == n_rows // 100 and all(len(keys) < 200 for keys in files)
+    assert sum(50 in keys for keys in files) >= n_rows // 300
+
+
 @pytest.mark.parametrize("keys", [[], [5, 5, 5], [None, 1, 2]])
 def test_shards_of_very_few_keys(spark, tmp_path, keys):
     rows = spark.createDataFrame([(key, "x") for key in keys], "key long, other string")
