@@ -35,6 +35,17 @@ BOOSTING_GRID = settings_grid(
     TUNED_BOOSTING, max_depth=(10, 15), learning_rate=(0.05, 0.1, 0.5), min_gain=(0.5, 0.75)
 )
 
+# Values to try around the regularized model's own settings.
+SETTING_CHOICES = {
+    "n_rounds": (25, 50),
+    "learning_rate": (0.1,),
+    "max_depth": (5,),
+    "min_gain": (0.0,),
+    "min_child_weight": (0.8, 10.0),
+    "row_fraction": (0.5, 1.0),
+    "feature_fraction": (0.5, 1.0),
+}
+
 # What counts as a fast and as an accurate method.
 FAST_SECONDS = 20
 ACCURATE_PERCENT = 65
@@ -43,3 +54,5 @@ FEED_ENCODING = Encoding(
     FEED_FEATURES, categorical=FEED_TEAMS, bucketed={"score_differential": SCORE_BUCKET_EDGES}
 )
 FOREST = Forest(FEED_ENCODING, LABEL, n_trees=30, max_depth=7, seed=42)
+FOREST_DEPTHS = (5, 7, 10)
+FOREST_SIZES = (10, 30, 60)
