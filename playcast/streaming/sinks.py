@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playcast.functions.parsing import quoted
+from playcast.session import sql_settings
 from playcast.sources.file_system import list_names, make_folder
 from playcast.sources.tables import small_table
 
@@ -26,6 +27,15 @@ UNTIL_CAUGHT_UP = None
 # Running totals start over from a full copy this often, which bounds what a reader has to merge.
 BATCHES_PER_GENERATION = 100
 
+# Totals never expire, so their state is kept on disk and not on the heap, unless the session has
+# settings of its own. A batch then uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until a stream ends, raising its failure. It is stopped if the wait is interrupted."""
@@ -98,7 +108,10 @@ class StreamTable:
         newest = max(map(int, list_names(spark, uri)), default=0)
         store(small_table(spark, [], totals.schema.toDDL()), -1, newest)
         publish(newest)
-        return self._writer(totals, interval).outputMode("update").foreachBatch(take_batch).start()
+        writer = self._writer(totals, interval).outputMode("update").foreachBatch(take_batch)
+        chosen = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        with sql_settings(spark, {name: chosen[name] or STATE_SETTINGS[name] for name in chosen}):
+            return writer.start()
 
     def catch_up(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Process all that has arrived, then return the table. Give ``keys`` for an aggregate."""

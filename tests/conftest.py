@@ -6,6 +6,12 @@ from playcast.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
+def _tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -24,13 +30,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     """Tables with about a thousand training plays."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """Tables with over ten thousand training plays, which is enough for the models to learn."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables_at("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """Tables in which the CSV exports have over ten thousand training plays too."""
+    return _tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")

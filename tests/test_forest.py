@@ -1,17 +1,24 @@
 """The forest learns, and scores alike in batch, on a stream and after a restart."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playcast.football import CLASSES, FEED_FEATURES, FEED_TYPES, SCORE_BUCKET_EDGES
 from playcast.models.forest import Encoding, Forest, ForestModel
 from playcast.plans import forest, live
+from playcast.plans.datasets import history, with_season_side
 from playcast.plans.datasets_sql import HISTORY, current_team
 from playcast.plans.ingest_sql import CURATED_PLAYS
+from playcast.plans.presets import FOREST
+from playcast.session import sql_settings
 from playcast.sources.csv_export import write_csv
-from playcast.sources.tables import read_table
+from playcast.sources.tables import read_table, table_path, write_table
 from playcast.streaming.sinks import StreamTable
 from playcast.streaming.watch import watch_csv
+from playcast.workspace import checkpoint
 from tests.support import assert_matches_sql, assert_rows, query
 
 HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEED_FEATURES)
@@ -28,6 +35,12 @@ def batch_scores(spark, odd_data, model):
     return model.transform(read_table(spark, odd_data, "live_plays"))
 
 
+def assert_beats_the_commonest(outcomes_and_predictions):
+    actual, predicted = np.transpose(outcomes_and_predictions.dropna().collect())
+    commonest = np.unique(actual, return_counts=True)[1].max() / len(actual)
+    assert np.mean(actual == predicted) > commonest + 0.02
+
+
 def test_the_forest_beats_the_commonest_class_on_both_sides(spark, small_data):
     sides = forest.forest_train_and_evaluate(spark, small_data).toPandas().set_index("side")
     plays = query(small_data, f"SELECT side, play_type FROM {HISTORY}").groupby("side").play_type
@@ -88,13 +101,92 @@ def test_published_predictions_cover_the_training_plays(spark, odd_data):
     assert_matches_sql(published, odd_data, f"SELECT {columns} FROM {HISTORY} WHERE side = 'train'")
 
 
-def test_recall_and_importance_cover_all_classes_and_features(spark, odd_data):
-    recall = forest.forest_class_recall(spark, odd_data).select("side", "play_type", "n")
+def test_recall_is_that_of_the_scored_rows(spark, odd_data, model):
+    recall = forest.forest_class_recall(spark, odd_data).select("side", "play_type", "n", "recall")
     sizes = f"SELECT side, play_type, count(*) AS n FROM {HISTORY} WHERE side <> '' GROUP BY ALL"
-    assert_matches_sql(recall, odd_data, sizes)
+    assert_matches_sql(recall.drop("recall"), odd_data, sizes)
+    scored = model.transform(with_season_side(history(spark, odd_data))).toPandas()
+    hits = (scored.predicted == scored.play_type).groupby([scored.side, scored.play_type])
+    assert_rows(recall, [(*key, len(own), own.mean()) for key, own in hits])
+
+
+def test_importances_cover_all_features_and_a_planted_one_ranks_first(spark, odd_data):
     importance = forest.forest_feature_importance(spark, odd_data).toPandas()
     assert set(importance.feature) == set(FEED_FEATURES)
     assert importance.importance.sum() == pytest.approx(1)
+    planted = F.when(F.col("half_sec_remaining") > 100, "run").otherwise("pass")
+    fitted = FOREST.fit(history(spark, odd_data).withColumn("play_type", planted))
+    first = fitted.importances(spark).where("importance_rank = 1").first()
+    assert first.feature == "half_sec_remaining" and first.importance > 0.5
+
+
+def test_the_forest_depends_on_neither_files_nor_cores(spark, small_data, tmp_path, monkeypatch):
+    plays = history(spark, small_data)
+    copies = plays.limit(1).withColumn("copy", F.explode(F.array_repeat(F.lit(0), 9_000)))
+    plays = checkpoint(plays.union(copies.drop("copy")))
+    results = []
+    for n_files, n_cores in ((1, 2), (7, 64)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        stored = write_table(plays.repartition(n_files), str(tmp_path), f"in_{n_files}_files")
+        with sql_settings(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+            fitted = replace(FOREST, n_trees=5).fit(stored)
+        results.append(fitted.transform(plays).select("play_id", "probability").distinct())
+    assert_rows(results[0], results[1].collect(), tolerance=0)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    "job", [live.stream_score_live_plays, live.stream_score_unlabelled, live.stream_score_restart]
+)
+def test_streamed_predictions_beat_the_commonest_class(spark, small_data, job):
+    scored = job(spark, small_data)
+    if "label" in scored.columns:
+        assert_beats_the_commonest(scored.select("label", "prediction"))
+    else:
+        feed = read_table(spark, small_data, "live_plays").where(F.col("play_type").isin(*CLASSES))
+        assert_beats_the_commonest(scored.join(feed, "feed_id").select("play_type", "predicted"))
+
+
+@pytest.mark.slow
+def test_predictions_from_raw_files_beat_the_commonest_class(spark, large_data):
+    scored = live.raw_to_live_predictions(spark, large_data)
+    assert_beats_the_commonest(scored.select("label", "prediction"))
+
+
+@pytest.mark.slow
+def test_forest_sizes_trade_accuracy_for_time(spark, small_data):
+    sizes = forest.forest_size_tradeoff(spark, small_data).toPandas()
+    usual = sizes.query("max_depth == 7 and n_trees == 30").iloc[0]
+    for side in forest.forest_train_and_evaluate(spark, small_data).collect():
+        assert usual[f"{side.side}_accuracy"] == side.accuracy
+        assert set(sizes[f"n_{side.side}"]) == {side.n_rows}
+        assert sizes[f"{side.side}_accuracy"].min() > side.majority_share + 0.02
+    by_depth = sizes.pivot(index="n_trees", columns="max_depth", values="train_accuracy")
+    assert by_depth.shape == (3, 3) and (by_depth[10] > by_depth[5]).all()
+    by_time = sizes.sort_values("fit_seconds")
+    sets_a_record = by_time.test_accuracy > by_time.test_accuracy.cummax().shift(fill_value=0)
+    assert list(by_time.is_efficient) == list(sets_a_record)
+
+
+def test_plays_are_settled_across_a_restart(spark, odd_data, batch_scores, tmp_path):
+    data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
+    feed = read_table(spark, odd_data, "live_plays").withColumn("play_id", F.col("feed_id") % 230)
+    plays = read_table(spark, odd_data, "plays")
+    # The archive is emptied after the first run, so the second has to use the saved forest.
+    for archived, share in zip((plays, plays.limit(0)), feed.randomSplit([1.0, 1.0], seed=1)):
+        write_table(archived, data_dir, "plays")
+        share.write.parquet(table_path(data_dir, "live_plays"), mode="append")
+        settled = live.stream_settle_predictions(spark, data_dir, output_dir)
+
+    predicted = {row.feed_id: row.predicted for row in batch_scores.collect()}
+    expected = []
+    for play_id, own in feed.sort("feed_id").toPandas().groupby("play_id"):
+        scored_id = min(predicted.keys() & set(own.feed_id), default=None)
+        outcome = [None, *own.play_type[own.play_type.isin(CLASSES)]][-1]
+        guess = predicted.get(scored_id)
+        is_correct = guess == outcome if guess and outcome else None
+        expected.append((play_id, len(own), scored_id, guess, outcome, is_correct))
+    assert_rows(settled, expected)
 
 
 def test_the_stream_gives_the_batch_predictions(spark, odd_data, batch_scores):
