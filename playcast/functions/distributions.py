@@ -33,6 +33,12 @@ def binomial_p_value(successes: Column, trials: Column, rate: Column) -> Column:
     return _zero_if_negligible(_null_safe_udf(_binomial_tail)(successes, trials, rate))
 
 
+def sign_test_p_value(wins: Column, losses: Column) -> Column:
+    """The chance of a split at least this uneven, either way, in as many tosses of a fair coin."""
+    tail = _null_safe_udf(_binomial_tail)(F.greatest(wins, losses), wins + losses, F.lit(0.5))
+    return _zero_if_negligible(F.least(2 * tail, F.lit(1.0)))
+
+
 def chi_square_p_value(statistic: Column, degrees_of_freedom: int) -> Column:
     """The chance of a chi-square statistic at least this large."""
     tail = _null_safe_udf(_chi_square_tail)

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.codes import code_of, level_of
-from playcast.functions.distributions import binomial_p_value, chi_square_p_value, clopper_pearson
+from playcast.functions.distributions import (
+    binomial_p_value,
+    chi_square_p_value,
+    clopper_pearson,
+    sign_test_p_value,
+)
 from playcast.functions.parsing import quoted
 from playcast.functions.probabilities import log_loss
 from playcast.operators.counting import count_by
@@ -39,6 +44,35 @@ def mean_log_loss(scored: DataFrame, classes: Sequence[str], by: Sequence[str] =
     return scored.groupBy(*by).agg(F.count(loss).alias("n"), F.avg(loss).alias("logloss"))
 
 
+def head_to_head(verdicts: DataFrame, model: str, case: str) -> DataFrame:
+    """Compare every two models on the cases that both predict, by McNemar's exact test.
+
+    ``verdicts`` has at most one ``is_right`` per ``model`` and ``case``. Cases on which the same
+    models are right and wrong are counted first, so the number of pairs doesn't grow with the
+    cases.
+    """
+    outcome = F.struct(F.col(model).alias("name"), "is_right")
+    per_case = verdicts.groupBy(case).agg(F.sort_array(F.collect_list(outcome)).alias("outcomes"))
+    pairs = (
+        count_by(per_case, ["outcomes"])
+        .withColumn("a", F.explode("outcomes"))
+        .select("n", "a", F.explode("outcomes").alias("b"))
+        .where("a.name < b.name")
+    )
+
+    def cases_where(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
+
+    counts = pairs.groupBy(F.expr("a.name AS model_a"), F.expr("b.name AS model_b")).agg(
+        F.sum("n").alias("n_shared"),
+        (cases_where("a.is_right") / F.sum("n")).alias("accuracy_a"),
+        (cases_where("b.is_right") / F.sum("n")).alias("accuracy_b"),
+        cases_where("a.is_right AND NOT b.is_right").alias("n_only_a"),
+        cases_where("b.is_right AND NOT a.is_right").alias("n_only_b"),
+    )
+    return counts.withColumn("p_value", sign_test_p_value(F.col("n_only_a"), F.col("n_only_b")))
+
+
 @dataclass(frozen=True)
 class Confusion:
     """A confusion matrix for each group of scored rows, and the statistics that follow from it.

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from playcast.football import CLASSES, LABEL, TEAM_RENAMES
 from playcast.functions.codes import level_of
 from playcast.functions.probabilities import are_probabilities, argmax_last, class_columns
-from playcast.operators.evaluation import Confusion, accuracy, mean_log_loss
+from playcast.operators.evaluation import (
+    Confusion,
+    accuracy,
+    head_to_head,
+    is_correct,
+    mean_log_loss,
+)
 from playcast.operators.prepare import with_current_codes
-from playcast.plans.datasets import with_season_side
+from playcast.plans.datasets import split_seasons, with_season_side
 from playcast.sources.tables import read_table
 
 FORECAST_VIEW = "decoded_forecasts"
@@ -91,6 +97,17 @@ def class_recall_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return _confusion(spark, data_dir).recall(LABEL)
 
 
+def forecast_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model really beats another, on the held-out plays that both have forecast.
+
+    Of a model's usable forecasts of one play, only the last that was logged counts.
+    """
+    held_out = split_seasons(usable_forecasts(spark, data_dir)).test
+    last = F.max_by(is_correct(), "forecast_id")
+    verdicts = held_out.groupBy("play_id", "model_name").agg(last.alias("is_right"))
+    return head_to_head(verdicts, model="model_name", case="play_id")
+
+
 def prediction_view_team_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``decoded_forecasts`` and ask it how predictable each offence is."""
     forecasts = with_current_codes(usable_forecasts(spark, data_dir), ["pos_team"], TEAM_RENAMES)

@@ -83,3 +83,26 @@ SELECT model_name, play_type, tp, fp, fn, tn,
        (sensitivity + specificity) / 2 AS balanced_accuracy
 FROM outcomes
 """
+
+HEAD_TO_HEAD = f"""
+WITH verdicts AS (
+  SELECT model_name, play_id, arg_max(predicted = play_type, forecast_id) AS is_right
+  FROM {USABLE} WHERE side = 'test' GROUP BY model_name, play_id),
+pairs AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_shared,
+         avg(a.is_right::INT) AS accuracy_a, avg(b.is_right::INT) AS accuracy_b,
+         count(*) FILTER (a.is_right AND NOT b.is_right) AS n_only_a,
+         count(*) FILTER (b.is_right AND NOT a.is_right) AS n_only_b
+  FROM verdicts a JOIN verdicts b ON a.play_id = b.play_id AND a.model_name < b.model_name
+  GROUP BY a.model_name, b.model_name),
+terms AS (
+  SELECT model_a, model_b, n_only_a + n_only_b AS n,
+         unnest(range(least(n_only_a, n_only_b) + 1)) AS k
+  FROM pairs),
+tails AS (
+  SELECT model_a, model_b,
+         2 * sum(exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * ln(2))) AS p
+  FROM terms GROUP BY model_a, model_b)
+SELECT pairs.*, CASE WHEN p < 1e-12 THEN 0 ELSE least(p, 1) END AS p_value
+FROM pairs JOIN tails USING (model_a, model_b)
+"""

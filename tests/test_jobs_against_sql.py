@@ -62,6 +62,7 @@ SQL_OF_JOB = {
     forecasts.confusion_matrix: forecasts_sql.CONFUSION_MATRICES,
     forecasts.confusion_symmetry_test: forecasts_sql.SYMMETRY_TESTS,
     forecasts.class_statistics: forecasts_sql.CLASS_STATISTICS,
+    forecasts.forecast_head_to_head: forecasts_sql.HEAD_TO_HEAD,
     forecasts.prediction_view_team_accuracy: forecasts_sql.ACCURACY_BY_TEAM,
     saved_models.saved_model_batch_score: saved_models_sql.ARCHIVE_SCORES,
     saved_models.saved_model_staged_score: saved_models_sql.STAGED_SCORES,
