@@ -82,7 +82,7 @@ class Passes:
     def __init__(self, situations: DataFrame, cohort: Cohort, start: Rounds) -> None:
         self.blocks, self.n_shards = build_blocks(situations, cohort)
         self.cohort, self.round_no = cohort, 0
-        self.advance(dict.fromkeys(range(len(cohort.fits)), start))
+        self.at_start = self.advance(dict.fromkeys(range(len(cohort.fits)), start))
 
     def best_splits(self, requests: list[Request]) -> list[np.ndarray]:
         """Each request's winning splits. Histograms add up exactly, wherever they are merged."""

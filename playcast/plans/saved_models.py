@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playcast.football import CLASSES, LABEL, SITUATION
 from playcast.functions.probabilities import class_columns
 from playcast.models import inspection
-from playcast.models.boosting.ensemble import TreeEnsemble, load_ensembles
+from playcast.models.boosting.ensemble import NODE_COLUMNS, TreeEnsemble, load_ensembles
+from playcast.models.boosting.estimator import Progress, boost, progress_table
 from playcast.models.boosting.replay import (
     NODE_KEY,
     loss_curves,
@@ -16,8 +17,10 @@ from playcast.models.boosting.replay import (
     node_sums,
     node_visits,
 )
+from playcast.models.boosting.settings import Fit
+from playcast.models.folds import HeldOut
 from playcast.models.tuning import is_best_round
-from playcast.operators.prepare import is_complete
+from playcast.operators.prepare import TEST, is_complete
 from playcast.plans.datasets import (
     STUDY_DESIGN,
     archive,
@@ -26,11 +29,17 @@ from playcast.plans.datasets import (
     with_season_side,
     with_study_features,
 )
-from playcast.sources.tables import read_table
+from playcast.plans.presets import REGULARIZED_BOOSTING
+from playcast.sources.tables import read_table, table_path, write_table
+from playcast.workspace import new_folder
 
 BATCH_MODEL = "deep"
+REFRESHED_MODEL = "shallow"
 STAGES = (10, 25, 50)
 
+# The stored table has no nulls: leaves name this as their feature, and unused numbers are 0.
+LEAF_FEATURE = "leaf"
+
 
 def saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_trees")
@@ -76,6 +85,39 @@ def saved_model_logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_curves(models, plays).withColumn("is_best", is_best)
 
 
+def watched_boosting_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Continue boosting a stored ensemble on the training seasons, and give its loss curve.
+
+    Each round's losses are added to the table ``losses`` as the round ends, beginning with those of
+    the stored ensemble, so a long fit can be watched. All nodes, old and new, are stored as
+    ``trees``. An ``output_dir`` must not hold the losses of an earlier run.
+    """
+    output_dir = output_dir or new_folder(spark, "refresh")
+    stored = saved_trees(spark, data_dir).where(F.col("model_name") == REFRESHED_MODEL)
+    start = TreeEnsemble.from_node_table(stored, STUDY_DESIGN)
+
+    def publish(progress: Progress) -> None:
+        losses = progress_table(spark, [progress]).selectExpr(
+            "round_no",
+            "n_training AS n_train",
+            "n_held_out AS n_test",
+            "training_logloss AS train_logloss",
+            "held_out_logloss AS test_logloss",
+        )
+        mode = "append" if progress.round_no > len(start.rounds) else "errorifexists"
+        losses.write.parquet(table_path(output_dir, "losses"), mode)
+
+    plays = with_season_side(with_study_features(study_rows(spark, data_dir)))
+    fits, test = [Fit(REGULARIZED_BOOSTING, held_out_fold=1)], HeldOut(F.col("side") == TEST)
+    model = boost(plays, STUDY_DESIGN, fits, test, start=start, watch=publish).models[0]
+    added = model.node_table(spark).where(F.col("round_no") > len(start.rounds))
+    nodes = stored.select(*NODE_COLUMNS).union(added.fillna(0.0).fillna(LEAF_FEATURE))
+    write_table(nodes, output_dir, "trees")
+    return read_table(spark, output_dir, "losses")
+
+
 def saved_model_node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, cover and gain of every stored node, measured on today's training seasons."""
     nodes = saved_trees(spark, data_dir)

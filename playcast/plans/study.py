@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcast.football import LABEL
+from playcast.concurrency import concurrently
+from playcast.football import CLASSES, GAME_IDS_PER_SEASON, LABEL, SITUATION
+from playcast.functions.probabilities import log_loss
 from playcast.models.boosting.estimator import BoostedTrees, boost
 from playcast.models.boosting.settings import Fit
 from playcast.models.comparison import Comparison, judge, settings_table
 from playcast.models.decision_tree import DecisionTree
-from playcast.plans.datasets import STUDY_DESIGN, split_seasons, study_split, with_study_features
+from playcast.operators.bounds import collect_at_most
+from playcast.operators.counting import class_tallies
+from playcast.operators.prepare import is_complete
+from playcast.plans.datasets import (
+    STUDY_DESIGN,
+    archive,
+    split_seasons,
+    study_split,
+    with_study_features,
+)
 from playcast.plans.ingest import clean_study_files
 from playcast.plans.presets import (
     ACCURATE_PERCENT,
     BASELINE_TREE,
     FAST_SECONDS,
     GRADIENT_BOOSTING,
+    PRUNED_TREE,
     REGULARIZED_BOOSTING,
 )
 from playcast.sources.csv_input import open_csv
-from playcast.sources.tables import table_path, write_table, write_tables
+from playcast.sources.tables import small_table, table_path, write_table, write_tables
 from playcast.workspace import new_folder
 
 BOOSTERS = {"gradient_boosting": GRADIENT_BOOSTING, "regularized_boosting": REGULARIZED_BOOSTING}
 
+BACKTEST_SEASONS = 3
+MAX_SEASONS = 10_000
+
 
 def run_study(spark: SparkSession, study_csv: str, output_dir: str) -> DataFrame:
     """Clean the study's CSV files, fit three tree methods, and compare accuracy and fitting time.
@@ -67,3 +84,72 @@ def model_recall_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         **{name: boosted.models[fit_no] for fit_no, name in enumerate(BOOSTERS)},
     }
     return judge(models, test, STUDY_DESIGN).recall(LABEL)
+
+
+def pruned_tree_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What readability costs: the pruned tree's confusion matrix beside regularized boosting's.
+
+    The table ``summary`` stores both accuracies, their difference and the pruned tree's number of
+    leaves. Each model's recall per class and other statistics are stored as well.
+    """
+    methods = {
+        "pruned": DecisionTree(STUDY_DESIGN, PRUNED_TREE),
+        "boosted": BoostedTrees(STUDY_DESIGN, REGULARIZED_BOOSTING),
+    }
+    study = Comparison.run(methods, study_split(spark, data_dir), STUDY_DESIGN)
+
+    def side_by_side(figure: str) -> list[Column]:
+        own = {method: F.when(F.col("method") == method, F.col(figure)) for method in methods}
+        return [F.max(value).alias(f"{figure}_{method}") for method, value in own.items()]
+
+    summary = study.confusion.totals().agg(*side_by_side("accuracy"))
+    summary = summary.withColumns(
+        {
+            "accuracy_lost": F.col("accuracy_boosted") - F.col("accuracy_pruned"),
+            "n_leaves": F.lit(study.fits["pruned"].result.n_leaves),
+        }
+    )
+    tables = {"summary": summary, **study.report()}
+    report = write_tables(tables, output_dir or new_folder(spark, "pruned-tree"))
+    return report["confusion_matrix"].groupBy("predicted", "actual").agg(*side_by_side("n"))
+
+
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the past predicts the future: each season, judged by boosting on the three before it.
+
+    A season is left out unless all three have plays. So are plays of unknown games.
+    """
+    game_id, place = F.col("game_id"), F.pmod("game_id", GAME_IDS_PER_SEASON)
+    complete = archive(spark, data_dir).where(is_complete(SITUATION) & (place > 0))
+    plays = STUDY_DESIGN.usable(with_study_features(complete))
+    by_season = plays.groupBy(F.floor(game_id.cast("decimal(19)") / GAME_IDS_PER_SEASON)).count()
+    sizes = {int(season): n for season, n in collect_at_most(by_season, MAX_SEASONS, "seasons")}
+
+    def of_seasons(first: int, last: int) -> DataFrame:
+        bounds = first * GAME_IDS_PER_SEASON, (last + 1) * GAME_IDS_PER_SEASON
+        return plays.where(game_id.between(*bounds))
+
+    def test_on(season: int, earlier: range) -> tuple:
+        training = of_seasons(earlier[0], earlier[-1])
+        model = BoostedTrees(STUDY_DESIGN, REGULARIZED_BOOSTING).fit(training)
+        loss = log_loss(F.col("probability"), STUDY_DESIGN.label_code())
+        scored = model.transform(of_seasons(season, season))
+        figures = F.count_if(F.col("predicted") == F.col(LABEL)), F.avg(loss)
+        n_correct, logloss, *counts = scored.agg(*figures, *class_tallies(LABEL, CLASSES)).first()
+        n_train, n_test = sum(map(sizes.get, earlier)), sizes[season]
+        return season, n_train, n_test, max(counts) / n_test, n_correct / n_test, logloss
+
+    pasts = {season: range(season - BACKTEST_SEASONS, season) for season in sorted(sizes)}
+    tests = {
+        str(season): partial(test_on, season, earlier)
+        for season, earlier in pasts.items()
+        if sizes.keys() >= set(earlier)
+    }
+    return small_table(
+        spark,
+        list(concurrently(spark, tests).values()),
+        "season bigint, n_train bigint, n_test bigint, "
+        "majority_share double, accuracy double, logloss double",
+    )

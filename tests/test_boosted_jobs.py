@@ -1,18 +1,28 @@
 """The study's boosted models at their full size, against boosting that tries every threshold."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from playcast.football import CLASSES
+from playcast.football import CLASSES, SITUATION
 from playcast.models.boosting.ensemble import TreeEnsemble
-from playcast.plans import boosted_trees, study
-from playcast.plans.datasets import STUDY_DESIGN, study_split
+from playcast.models.boosting.replay import loss_curves
+from playcast.plans import boosted_trees, saved_models, study
+from playcast.plans.datasets import (
+    STUDY_DESIGN,
+    study_rows,
+    study_split,
+    with_season_side,
+    with_study_features,
+)
 from playcast.plans.presets import REGULARIZED_BOOSTING, TUNED_BOOSTING
-from playcast.sources.tables import read_table
+from playcast.sources.tables import read_table, write_table
 from tests import brute_force
 from tests.samples import study_side
+from tests.support import assert_rows
 
 pytestmark = pytest.mark.slow
 
@@ -161,3 +171,72 @@ def test_every_method_recognizes_the_play_types(spark, small_data, held_out):
         assert list(method.n) == list(np.bincount(held_out[2]))
         assert method.recall.between(method.recall_low, method.recall_high).all()
         assert method.recall.mean() >= 0.65
+
+
+def test_pruned_tree_against_boosting(spark, small_data, training, held_out, tmp_path):
+    counts = study.pruned_tree_evaluation(spark, small_data, str(tmp_path))
+    counts = counts.sort("predicted", "actual").toPandas()
+    pruned, boosted = (counts[name].to_numpy().reshape(4, 4) for name in ("n_pruned", "n_boosted"))
+    grown = brute_force.classification_tree(*training[1:], 4, brute_force.gini, 2000, max_depth=5)
+    tree, (_, x, y) = brute_force.cheapest_subtree(grown, 0.001), held_out
+    cells = 4 * brute_force.classify(tree, x) + y
+    assert pruned.ravel().tolist() == np.bincount(cells, minlength=16).tolist()
+    assert boosted.sum() == len(y) and boosted.trace() / len(y) > commonest_share(y) + 0.12
+
+    accuracies = pruned.trace() / len(y), boosted.trace() / len(y)
+    expected = (*accuracies, accuracies[1] - accuracies[0], len(tree) // 2 + 1)
+    assert_rows(read_table(spark, str(tmp_path), "summary"), [expected])
+
+
+def test_a_refresh_keeps_the_stored_trees_and_reproduces_its_losses(spark, small_data, tmp_path):
+    curve = saved_models.watched_boosting_refresh(spark, small_data, str(tmp_path))
+    nodes = read_table(spark, str(tmp_path), "trees")
+    stored = saved_models.saved_trees(spark, small_data).where("model_name = 'shallow'")
+    assert_rows(nodes.where("round_no <= 30"), stored.select(*nodes.columns).collect(), tolerance=0)
+
+    plays = with_season_side(with_study_features(study_rows(spark, small_data)))
+    replayed = loss_curves({"reloaded": TreeEnsemble.from_node_table(nodes, STUDY_DESIGN)}, plays)
+    sizes = [side.count() for side in study_split(spark, small_data)]
+    expected = [(no, *sizes, *losses) for _, no, *losses in sorted(replayed.collect())[29:]]
+    assert_rows(curve, expected)
+    assert len(expected) == 51 and (np.diff([row[3] for row in expected]) < 0).all()
+
+
+def test_a_refresh_without_plays_has_no_losses(spark, no_data, monkeypatch):
+    two_rounds = replace(REGULARIZED_BOOSTING, n_rounds=2)
+    monkeypatch.setattr(saved_models, "REGULARIZED_BOOSTING", two_rounds)
+    curve = saved_models.watched_boosting_refresh(spark, no_data)
+    assert_rows(curve.drop("round_no"), [(0, 0, None, None)] * 3)
+
+
+def test_settings_report(spark, small_data, training, tmp_path):
+    report = boosted_trees.boosting_settings_report(spark, small_data, str(tmp_path)).toPandas()
+    settings = list(report.columns[:7])
+    report = report.sort_values(settings, ignore_index=True)
+    assert len(report) == 16 and set(report.n_rows) == {len(training[2])}
+    assert list(report.index[report.is_best]) == [report.mean_accuracy.idxmax()]
+    assert report.mean_accuracy.min() > commonest_share(training[2]) + 0.12
+    for raised in ("n_rounds", "feature_share"):
+        losses = report.set_index(settings).mean_logloss.unstack(raised).to_numpy()
+        assert (losses[:, 1] < losses[:, 0]).all()
+    assert read_table(spark, str(tmp_path), "fold_results").select(*settings).count() == 80
+
+
+def test_each_season_is_predicted_from_the_three_before_it(spark, tiny_data, tmp_path):
+    plays = read_table(spark, tiny_data, "plays").where("game_id div 1000000 NOT IN (2010, 2016)")
+    write_table(plays.withColumn("half_seconds_remaining", F.col("qtr")), str(tmp_path), "plays")
+    rows = with_study_features(read_table(spark, str(tmp_path), "plays").dropna(subset=SITUATION))
+    rows = rows.where(F.col("play_type").isin(*CLASSES) & (F.col("game_id") % 10**6 > 0)).toPandas()
+    x = rows[list(STUDY_DESIGN.features)].to_numpy(float)
+    y = rows.play_type.map(CLASSES.index).to_numpy()
+
+    results = sorted(study.season_backtest(spark, str(tmp_path)).collect())
+    assert [result.season for result in results] == [2014, 2015]
+    for result in results:
+        age = result.season - rows.game_id // 10**6
+        is_past, is_tested = age.between(1, 3), age == 0
+        assert result[1:4] == (is_past.sum(), is_tested.sum(), commonest_share(y[is_tested]))
+        rounds = brute_force.boost(x[is_past], y[is_past], 4, REGULARIZED_BOOSTING)
+        p = brute_force.staged_probabilities(rounds, x[is_tested])[-1]
+        expected = (p.argmax(axis=1) == y[is_tested]).mean(), brute_force.log_loss(p, y[is_tested])
+        assert result[4:] == pytest.approx(expected, rel=0.02)

@@ -217,8 +217,8 @@ def test_a_continued_fit_reports_each_round_before_growing_the_next(sample, mode
         watch=events.append,
     )
     assert_like_brute_force(boosted.models[0], sample, SECOND_ORDER)
-    fifth, sixth = boosted.progress
-    assert events == [1, 1, 1, fifth, 2, 2, 2, sixth]
+    fourth, fifth, sixth = boosted.progress
+    assert events == [fourth, 1, 1, 1, fifth, 2, 2, 2, sixth]
     loss = brute_force.log_loss(probabilities(model, sample.rows), sample.y)
     assert sixth[:5] == (0, 6, 3000, pytest.approx(loss), 3000)
 

@@ -18,7 +18,8 @@ from playcast.operators.prepare import split_at
 from playcast.operators.profile import profile_columns, summarize
 from playcast.operators.quantiles import boxplots
 from playcast.operators.sketches import approximate_levels, approximate_summary
-from tests.support import assert_rows, physical_plan, sql_settings
+from playcast.session import sql_settings
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.fixture(autouse=True)
