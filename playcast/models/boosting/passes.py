@@ -87,7 +87,7 @@ class Passes:
     def best_splits(self, requests: list[Request]) -> list[np.ndarray]:
         """Each request's winning splits. Histograms add up exactly, wherever they are merged."""
         level = _Level(self.cohort, requests, STRIPE_CELLS)
-        needed = self.blocks.select("fit_no", "bins", "drawn", "chances")
+        needed = self.blocks.selectExpr("fit_no", "bins", "drawn", "chances")
         if self.n_shards == 1:
             found = needed.mapInArrow(level.sum_and_choose, from_arrow_schema(SPLITS)).toArrow()
         else:
@@ -107,20 +107,25 @@ class Passes:
 
         def add_trees(batches: Batches) -> Batches:
             _spare_loaded_modules()
-            for block in read_blocks(batches):
-                if (trees := rounds.get(block.fit_no)) is not None:
-                    yield block.advanced(fits[block.fit_no], trees, next_round).to_batch()
+            for fit_no, own in groupby(read_blocks(batches), lambda block: block.fit_no):
+                if fit_no in rounds:
+                    step = fits[fit_no], rounds[fit_no], next_round
+                    own = [block.advanced(*step) for block in own]
+                    yield own[0].to_batch(np.sum([block.figures() for block in own], axis=0))
+                    yield from (block.to_batch() for block in own[1:])
 
         outdated, advanced = self.blocks, self.blocks.mapInArrow(add_trees, BLOCK_SCHEMA)
         if self.round_no % ROUNDS_PER_CHECKPOINT == 0:
             advanced = checkpoint(advanced)
         self.blocks, self.round_no = advanced.persist(), next_round
         try:
-            sums = self.blocks.groupBy("fit_no").sum(*Figures._fields).collect()
+            reports = self.blocks.selectExpr("fit_no", "figures").dropna().collect()
         finally:
             outdated.unpersist()
-        without_rows = dict.fromkeys(rounds, Figures(0, 0, 0, 0, 0))
-        return without_rows | {fit_no: Figures(*figures) for fit_no, *figures in sums}
+        sums = {fit_no: np.zeros(len(Figures._fields)) for fit_no in rounds}
+        for fit_no, figures in reports:
+            sums[fit_no] += figures
+        return {fit_no: Figures(*figures.tolist()) for fit_no, figures in sums.items()}
 
     def close(self) -> None:
         self.blocks.unpersist()
