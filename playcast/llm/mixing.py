@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playcast.functions.combine import record
@@ -186,7 +186,7 @@ class Mixer:
         curvature = F.when(rate < self.max_rate, expected * self._feature(F.col("size")))
         low = F.when(taken < target, tilt).otherwise(F.col("low"))
         high = F.when(taken > target, tilt).otherwise(F.col("high"))
-        gap = F.coalesce(F.abs(F.try_divide(taken, target) - 1), F.lit(0.0))
+        gap = F.abs(taken - target) / F.greatest(target, F.lit(1.0))
         # The gradient is taken - target. Measuring it on the logarithmic scale is the same near the
         # solution, and far from it sets the step length that an exponential needs.
         newton = tilt - F.try_divide(taken * F.log(F.try_divide(taken, target)), "hessian")
@@ -197,9 +197,9 @@ class Mixer:
         )
         for iteration in range(1, MAX_ITERATIONS + 1):
             state = state.updated(
-                cells.rows.join(state.for_join, "source")
-                .groupBy(*state.rows.columns)
-                .agg(F.sum(expected).alias("taken"), F.sum(curvature).alias("hessian"))
+                _by_source(cells.rows, state)
+                .agg(_exact_sum(expected).alias("taken"), _exact_sum(curvature).alias("hessian"))
+                .select("state.*", "taken", "hessian")
                 .withColumns({"tilt": stepped, "low": low, "high": high, "gap": gap})
                 .drop("taken", "hessian")
             )
@@ -229,12 +229,12 @@ class Mixer:
             # At the last digit, a document is taken if at least half of it fits.
             is_over = taken - F.col("optional") * (0 if place else 0.5) > F.col("target")
             state = state.updated(
-                documents.join(state.for_join, "source")
-                .groupBy(*fixed, "cutoff", F.greatest(digit, F.lit(-1)).alias("digit"))
+                _by_source(documents, state, F.greatest(digit, F.lit(-1)).alias("digit"))
                 .agg(
                     F.sum(size * F.floor(rate)).alias("certain"),
                     F.sum(F.when(priority.isNull(), 0).otherwise(size)).alias("optional"),
                 )
+                .select("state.*", "digit", "certain", "optional")
                 .withColumn("is_over", is_over)
                 .groupBy(*fixed, "cutoff")
                 .agg(F.greatest(first_over, F.lit(0)).alias("digit"))
@@ -250,6 +250,21 @@ class Mixer:
         return F.when(size > 0, tilted).otherwise(0.0)
 
 
+def _by_source(rows: DataFrame, state: Stored, *also: Column) -> GroupedData:
+    """The rows with their source's columns, grouped by the struct ``state`` of those.
+
+    Grouping by the join key itself would tie the sums to the join's partitions. Spark could then
+    not split a hot source when there are too many sources to broadcast.
+    """
+    joined = rows.join(state.for_join, "source")
+    return joined.groupBy(F.struct(*state.rows.columns).alias("state"), *also)
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on its order, so that reruns agree to the last digit."""
+    return F.sum(value.cast("decimal(38, 12)")).cast("double")
+
+
 def _priority(rate: Column, draw: Column, size: Column) -> Column:
     """The lower, the sooner a document is rounded up. Null if its rate is whole.
 
