@@ -1,7 +1,7 @@
-"""Connected components of a graph whose links fit neither on the driver nor in one task.
+"""Connected components of a graph with more links than one machine can hold.
 
-Every round, tasks replace their own links by stars. Joins then hook the stars to each other and
-shorten paths (Liu and Tarjan, 2019), so a long chain takes few rounds. Links never become more.
+In every pass, tasks replace their own links by stars. Joins then hook the stars to each other and
+shorten paths (Liu and Tarjan, 2019), so a long chain takes few passes. Links never become more.
 """
 
 from __future__ import annotations

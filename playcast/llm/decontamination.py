@@ -93,10 +93,10 @@ def _cut_into_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Tabl
     n_shards = 1
     while True:
         shard = F.pmod(F.xxhash64("item_id", "text"), n_shards)
-        loads = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("load"))
-        overload = math.ceil((loads.agg(F.max("load")).first()[0] or 0) / shard_bytes)
+        loads = dict(items.groupBy(shard).agg(F.sum(size) - F.max(size)).collect()) or {0: 0}
+        overload = math.ceil(max(loads.values()) / shard_bytes)
         if overload <= 1:
-            return (items.where(shard == number).toArrow() for number in range(n_shards))
+            return (items.where(shard == number).toArrow() for number in sorted(loads))
         n_shards *= overload
 
 

@@ -28,7 +28,7 @@ PUNCTUATION = r".,;:?'\"()\-\p{Pi}\p{Pf}、。，"
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """Settings of the fit. ``max_documents`` bounds the labelled sample that the driver holds."""
+    """Settings of the fit. ``max_documents`` bounds the labelled sample that is collected."""
 
     max_documents: int = 20_000
     rules: RuleTraining = field(default_factory=RuleTraining)

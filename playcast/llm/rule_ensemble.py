@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from playcast.functions.combine import add_up, all_of
 
-_MAX_NEWTON_STEPS = 30
+_MAX_NEWTON_STEPS = 100
+_NEW_RULES_PER_STEP = 32
 _MAX_COORDINATE_STEPS = 2_000
 _TOLERANCE = 1e-9
 
@@ -147,20 +148,26 @@ def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> np.
     _, firsts, kind_of = np.unique(
         np.packbits(holds, axis=1), axis=0, return_index=True, return_inverse=True
     )
-    design = np.column_stack([np.ones(len(firsts)), holds[firsts]])
+    design = np.column_stack([np.ones(len(firsts), bool), holds[firsts]])
     n_rows, n_ones = np.bincount(kind_of), np.bincount(kind_of, labels)
     prices = np.append(0, np.full(holds.shape[1], penalty))
 
+    def margins_of(weights: np.ndarray) -> np.ndarray:
+        return design[:, weights != 0] @ weights[weights != 0]
+
     def loss(weights: np.ndarray) -> float:
-        margins = design @ weights
+        margins = margins_of(weights)
         return n_rows @ np.logaddexp(0, margins) - n_ones @ margins + prices @ np.abs(weights)
 
     weights = np.zeros(len(prices))
     for _ in range(_MAX_NEWTON_STEPS):
-        chances = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        gradient = design.T @ (n_rows * chances - n_ones)
-        # A weight of 0 stays there unless its gradient outweighs its price.
-        free = np.flatnonzero((weights != 0) | (np.abs(gradient) >= prices))
+        chances = 0.5 + 0.5 * np.tanh(margins_of(weights) / 2)
+        gradient = np.einsum("ij,i->j", design, n_rows * chances - n_ones)
+        # A weight of 0 stays there unless its gradient outweighs its price. Letting in only the
+        # most pressing at each step keeps the matrices small.
+        excess = np.where(weights == 0, np.abs(gradient) - prices, np.inf)
+        free = np.argsort(-excess, kind="stable")[: np.count_nonzero(weights) + _NEW_RULES_PER_STEP]
+        free = np.union1d([0], free[excess[free] > 0])
         scaled = design[:, free] * np.sqrt(n_rows * chances * (1 - chances) + _TOLERANCE)[:, None]
         step = np.zeros_like(weights)
         step[free] = _descend(scaled.T @ scaled, gradient[free], weights[free], prices[free])

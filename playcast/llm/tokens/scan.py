@@ -18,7 +18,9 @@ START = 0
 
 CHUNK_SYMBOLS = 256
 GUESS_SYMBOLS = 16
-CHUNKS_PER_SCAN = 12_288
+
+# A transducer can free memory only between scans, so this bounds what noise can make it compile.
+CHUNKS_PER_SCAN = 4_352
 
 # An entry of a state map is known by one number: its chunk times this, plus its start state.
 _STRIDE = 1 << 32
@@ -79,7 +81,7 @@ def _complete_maps(
     """Add entries until each one has its continuation. Returns them in ascending order.
 
     In ordinary text a wrong guess is forgotten within a word. In a long run of one character it
-    never is, so each round tries its new states on twice as many of the following chunks.
+    never is, so each attempt tries its new states on twice as many of the following chunks.
     """
     limit, reach = chunks.shape[1] * _STRIDE, 1
     while True:

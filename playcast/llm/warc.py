@@ -69,7 +69,7 @@ def page_records(
     page, first = F.col("page"), F.col("first")
     is_revisit = F.coalesce(page != first, F.lit(False))
     date = F.lit(captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    references = {
+    referral = {
         "WARC-Profile": F.lit(REVISIT_PROFILE),
         "WARC-Refers-To": _record_id(first, date),
         "WARC-Refers-To-Target-URI": first["url"],
@@ -89,7 +89,7 @@ def page_records(
             "WARC-Target-URI": page["url"],
             "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
             "Page-ID": page["key"],
-            **{name: F.when(is_revisit, value) for name, value in references.items()},
+            **{name: F.when(is_revisit, value) for name, value in referral.items()},
             "Content-Type": F.lit("application/http; msgtype=response"),
             "Content-Length": F.length(http_header) + F.length(_own_payload(is_revisit)),
         },
