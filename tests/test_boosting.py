@@ -95,7 +95,7 @@ def test_best_first_boosting_matches_brute_force_inside_a_pipeline(sample):
     assert_like_brute_force(pipeline.stages[0], sample, FIRST_ORDER)
 
 
-@pytest.mark.parametrize("collected_cells", [0, math.inf], ids=["cluster", "driver"])
+@pytest.mark.parametrize("collected_cells", [0, math.inf], ids=["shuffled", "collected"])
 def test_deep_trees_are_the_same_wherever_splits_are_chosen(sample, monkeypatch, collected_cells):
     monkeypatch.setattr(passes, "COLLECTED_CELLS", collected_cells)
     monkeypatch.setattr(passes, "STRIPE_CELLS", 1_000)
