@@ -8,8 +8,9 @@ cover all labelled URLs and stay in tables, and training and scoring are DataFra
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.combine import record
@@ -22,8 +23,30 @@ START_MARK, END_MARK = "\x02", "\x03"
 # Log-ratios are added up as whole multiples of this, so that a sum doesn't depend on its order.
 RESOLUTION = 1e-9
 
-# The threshold is chosen among scores with this many decimals, which bounds their histogram.
-SCORE_DECIMALS = 3
+
+class Calibration(NamedTuple):
+    """A URL's log-odds of being acceptable are ``slope`` times its score less ``threshold``."""
+
+    threshold: float = 0.0
+    slope: float = 1.0
+
+    @classmethod
+    def of(cls, scored: DataFrame) -> Calibration:
+        """Fit normal distributions of one variance to each side's held-out scores.
+
+        Both sides count equally, and a few mislabelled URLs hardly move the result. Unless the
+        accepted ones score higher on average, the scores are taken as they are.
+        """
+        sides = scored.groupBy("is_accepted").agg(F.avg("score"), F.var_pop("score")).collect()
+        if len(sides) == 2:
+            (_, low, low_variance), (_, high, high_variance) = sorted(sides)
+            if high > low:
+                variance = max((low_variance + high_variance) / 2, RESOLUTION)
+                return cls(round((low + high) / 2, 9), round((high - low) / variance, 6))
+        return cls()
+
+    def chance(self, score: Column) -> Column:
+        return 1 / (1 + F.exp(self.slope * (self.threshold - score)))
 
 
 @dataclass(frozen=True)
@@ -33,7 +56,7 @@ class UrlTraining:
     Attributes:
         order: The longest run of characters that is counted, the predicted one included.
         min_context_count: A model falls back on shorter contexts where it saw one less often.
-        n_folds: One in so many URLs, by their hash, is held out while the threshold is chosen.
+        n_folds: One in so many URLs, by their hash, is held out to calibrate the scores.
     """
 
     order: int = 6
@@ -50,17 +73,18 @@ class UrlTraining:
         examples = _numbered(examples.dropna().distinct()).withColumn(
             "is_held_out", F.pmod(F.xxhash64(F.lit(self.seed), "url"), self.n_folds) == 0
         )
+        on_sides = F.col("is_accepted"), ~F.col("is_accepted")
         longest = Stored.of(
             examples.select("is_held_out", "is_accepted", _explode_grams(self.order))
             .groupBy("is_held_out", "gram")
-            .agg(*_count_sides())
+            .agg(*(F.count_if(is_of).alias(side) for side, is_of in zip(SIDES, on_sides)))
         ).rows
         model = self._from_counts(longest)
         if not all(longest.agg(*map(F.sum, SIDES)).first()):
             return model
         held_out = examples.where("is_held_out")
         scores = self._from_counts(longest.where("NOT is_held_out")).score_numbered(held_out)
-        return replace(model, threshold=_best_threshold(held_out.join(scores, "url_no")))
+        return replace(model, calibration=Calibration.of(held_out.join(scores, "url_no")))
 
     def _from_counts(self, longest: DataFrame) -> UrlModel:
         """Shorter runs are the suffixes of the longest, so the URLs aren't read again."""
@@ -78,19 +102,19 @@ class UrlTraining:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both models' counts of runs and of contexts. ``threshold`` is None unless both have some."""
+    """Both models' counts of runs and contexts. Unless both have some, nothing is calibrated."""
 
     training: UrlTraining
     grams: Stored
     contexts: Stored
-    threshold: float | None = None
+    calibration: Calibration | None = None
 
     def judge(self, rows: DataFrame, url: str = "url", output: str = "url_model") -> DataFrame:
-        """Add the struct ``output``, with ``score`` and ``is_accepted``.
+        """Add the struct ``output``, with ``score`` and the calibrated ``chance`` of acceptance.
 
         The score is the accepted model's log-likelihood minus the rejected one's, per character and
-        end mark. A URL is accepted from the threshold on. A null URL is scored as an empty one. A
-        model that lacks examples of either side has no grounds to reject, and accepts all.
+        end mark. A null URL is scored as an empty one. A model that lacks examples of either side
+        gives every URL an even chance.
         """
         filled, name = F.coalesce(F.col(url).cast("string"), F.lit("")), unused_name(rows, output)
         urls = _numbered(rows.select(filled.alias("url")).distinct())
@@ -98,9 +122,9 @@ class UrlModel:
         scored = scored.for_join.select(F.struct("url", "score").alias(name))
 
         score = F.col(name)["score"]
-        is_accepted = F.lit(True) if self.threshold is None else score >= self.threshold
+        chance = self.calibration.chance(score) if self.calibration else F.lit(0.5)
         judged = rows.join(scored, filled == F.col(name)["url"], "left")
-        judged = judged.withColumn(output, record(score=score, is_accepted=is_accepted))
+        judged = judged.withColumn(output, record(score=score, chance=chance))
         return judged if name == output else judged.drop(name)
 
     def score_numbered(self, urls: DataFrame) -> DataFrame:
@@ -148,11 +172,6 @@ def _numbered(urls: DataFrame) -> DataFrame:
     return checkpoint(urls.withColumn("url_no", F.monotonically_increasing_id()))
 
 
-def _count_sides() -> list[Column]:
-    is_accepted = F.col("is_accepted")
-    return [F.count_if(is_accepted).alias("accepted"), F.count_if(~is_accepted).alias("rejected")]
-
-
 def _explode_grams(order: int) -> Column:
     """One ``gram`` for each character of ``url`` and for its end, with the characters before it."""
     marked = F.concat(F.lit(START_MARK * (order - 1)), "url", F.lit(END_MARK))
@@ -166,17 +185,3 @@ def _explode_suffixes(order: int) -> Column:
 
 def _context_of(gram: str) -> Column:
     return F.left(gram, F.length(gram) - 1)
-
-
-def _best_threshold(scored: DataFrame) -> float:
-    """The cut between two scores with the best balanced accuracy, or 0 if no cut beats chance."""
-    histogram = scored.groupBy(F.round("score", SCORE_DECIMALS).alias("score")).agg(*_count_sides())
-    ascending = Window.orderBy("score")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lost, caught = (F.try_divide(F.sum(s).over(ascending), F.sum(s).over(whole)) for s in SIDES)
-    cuts = histogram.select(
-        ((F.col("score") + F.lead("score").over(ascending)) / 2).alias("cut"),
-        (caught - lost).alias("merit"),
-    )
-    best = cuts.dropna().where("merit > 0").orderBy(F.desc("merit"), F.abs("cut"), "cut").first()
-    return best.cut if best else 0.0

@@ -28,22 +28,22 @@ def filter_urls(
     output: str = "url_filter",
     training: UrlTraining = UrlTraining(),
 ) -> DataFrame:
-    """Add the struct ``output``: the fields of :func:`apply_rules`, and the model's ``score``.
+    """Add the struct ``output``: the fields of :func:`apply_rules`, ``score`` and ``chance``.
 
-    The URLs that rules allow and block train the model, which gives all others their ``verdict``.
-    A null URL is judged as an empty one. Unless some URL is allowed and some blocked by a rule,
-    the model allows all.
+    The URLs that rules allow and block train the model, which gives all others their ``verdict``:
+    they are allowed from an even chance on. A null URL is judged as an empty one. Unless some URL
+    is allowed and some blocked by a rule, the model allows all.
     """
     ruled, judged = unused_name(pages, f"{output}_rule"), unused_name(pages, f"{output}_model")
     by_rule, by_model = F.col(ruled), F.col(judged)
     pages = apply_rules(pages, rules, url, ruled)
     is_allowed = by_rule["verdict"] == ALLOW
     model = training.fit(pages.select(url, is_allowed).toDF("url", "accepted"))
-    predicted = F.when(by_model["is_accepted"], ALLOW).otherwise(BLOCK)
+    predicted = F.when(by_model["chance"] >= 0.5, ALLOW).otherwise(BLOCK)
     result = record(
         **{name: by_rule[name] for name in ("host", "path", "rule")},
         verdict=F.coalesce(by_rule["verdict"], predicted),
-        score=by_model["score"],
+        **{name: by_model[name] for name in ("score", "chance")},
     )
     return model.judge(pages, url, judged).withColumn(output, result).drop(ruled, judged)
 

@@ -85,6 +85,7 @@ def test_the_model_judges_hosts_that_no_rule_knows(spark):
     rows = sorted(filter_urls(pages, {"a.test/": ALLOW, "B.test": BLOCK}).collect())
     verdicts = [row.url_filter.verdict for row in rows]
     assert verdicts[:100] == [BLOCK, ALLOW] * 50 and verdicts[-1] == ALLOW
+    assert [row.url_filter.chance for row in rows[:100]] == pytest.approx([0, 1] * 50, abs=0.01)
     corpus.assert_clashing_columns_kept(rows)
 
 
