@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ class Stored:
 
     def updated(self, table: DataFrame) -> Stored:
         """Store a new version that has the same keys and columns, and so the same size."""
-        return Stored(checkpoint(table.coalesce(self.n_partitions)), self.n_rows, self.n_bytes)
+        return replace(self, rows=checkpoint(table).coalesce(self.n_partitions))
 
 
 def _partitions_for(n_bytes: int) -> int:
