@@ -13,13 +13,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.parsing import quoted
 from playcast.llm.frames import unused_name, with_computed
-from playcast.llm.warc import header_field
+from playcast.llm.warc import EMPTY_DIGEST, header_field, page_heads, page_payload
 from playcast.sources.file_system import qualified
 
 # The payloads of over HOT_RECORDS records each are joined in N_SALTS tasks. At most MAX_HOT_DIGESTS
@@ -38,25 +39,23 @@ class Archive:
     def store(self, records: DataFrame) -> None:
         """Store rows of ``head`` and ``payload``, with all their other columns, in a new archive.
 
-        A null payload is stored as an empty one. Repeated records stay repeated. Payloads that
-        share a digest are checked to share a second, independent hash too. There are as many
-        buckets as the session has shuffle partitions.
+        A null payload is stored as an empty one, and repeated records stay repeated.
         """
-        spark, address = records.sparkSession, unused_name(records, "address")
-        payload = F.coalesce("payload", F.lit(b""))
-        addressed = with_computed(records, address, F.sha2(payload, 256))
-        addressed.drop("payload").write.parquet(f"{self.path}/heads", compression="zstd")
-
-        witness = F.xxhash64(payload)
-        only = _checked(F.first(payload), F.min(witness) == F.max(witness), "Digests collide")
-        payloads = addressed.groupBy(F.col(address).alias("digest")).agg(only.alias("payload"))
-        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        with _table_name(spark) as name:
-            payloads.write.bucketBy(n_buckets, "digest").sortBy("digest").saveAsTable(
-                name, format="parquet", path=self._payloads_uri(spark), compression="zstd"
-            )
-        manifest = [F.lit(n_buckets).alias("n_buckets"), F.lit(address).alias("address")]
-        spark.range(1, numPartitions=1).select(*manifest).write.json(f"{self.path}/manifest")
+        address, payload = unused_name(records, "digest"), F.coalesce("payload", F.lit(b""))
+        heads = records.withColumn(address, F.sha2(payload, 256)).drop("payload")
+        self._write(heads, address, records.select(payload.alias("payload")))
+
+    def store_pages(
+        self,
+        pages: DataFrame,
+        captured: datetime,
+        key: str = "page_id",
+        url: str = "url",
+        html: str = "html",
+    ) -> None:
+        """Store one record for each page in a new archive, as :func:`page_heads` describes."""
+        heads = page_heads(pages, captured, key, url, html)
+        self._write(heads, "digest", pages.select(page_payload(html).alias("payload")))
 
     def records(self, spark: SparkSession, hot_records: int = HOT_RECORDS) -> DataFrame:
         """The stored rows, with ``full_payload`` and its SHA-256 in hex, ``payload_digest``.
@@ -71,7 +70,7 @@ class Archive:
         link, found = unused_name(heads, "link"), unused_name(heads, "found")
 
         named = F.regexp_extract(header_field("WARC-Payload-Digest"), r"(?i)^sha-?256:(\w+)", 1)
-        is_empty = F.col(address) == F.sha2(F.lit(b""), 256)
+        is_empty = F.col(address) == EMPTY_DIGEST
         refers = is_empty & (header_field("WARC-Type") == "revisit")
         wanted = F.when(refers, F.coalesce(F.lower(named), F.lit(""))).otherwise(F.col(address))
         linked, payloads = with_computed(heads, link, wanted), self._payloads(spark, n_buckets)
@@ -83,6 +82,24 @@ class Archive:
         added = {"payload": own, "full_payload": full, "payload_digest": F.col(found)["digest"]}
         return joined.withColumns(added).drop(address, link, found)
 
+    def _write(self, heads: DataFrame, address: str, payloads: DataFrame) -> None:
+        """Payloads that share a digest are checked to share a second, independent hash too.
+
+        Copies collapse inside their tasks. There are as many buckets as shuffle partitions.
+        """
+        spark, witness = heads.sparkSession, F.xxhash64("payload")
+        heads.write.parquet(f"{self.path}/heads", compression="zstd")
+        only = _checked(F.first("payload"), F.min(witness) == F.max(witness), "Digests collide")
+        digest = F.sha2("payload", 256).alias("digest")
+        payloads = payloads.groupBy(digest).agg(only.alias("payload"))
+        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with _table_name(spark) as name:
+            payloads.write.bucketBy(n_buckets, "digest").sortBy("digest").saveAsTable(
+                name, format="parquet", path=self._payloads_uri(spark), compression="zstd"
+            )
+        manifest = [F.lit(n_buckets).alias("n_buckets"), F.lit(address).alias("address")]
+        spark.range(1, numPartitions=1).select(*manifest).write.json(f"{self.path}/manifest")
+
     def _payloads(self, spark: SparkSession, n_buckets: int) -> DataFrame:
         """Spark knows buckets only from its catalog, so the folder is registered for a moment."""
         location = self._payloads_uri(spark).replace("\\", "\\\\").replace("'", "\\'")

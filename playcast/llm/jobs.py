@@ -26,7 +26,7 @@ from playcast.llm.quality import MIN_SCORE, QualityModel, QualityTraining
 from playcast.llm.simhash import SimHash
 from playcast.llm.tokens.counting import ByteLevelBpe, count_tokens
 from playcast.llm.urls import ALLOW, BLOCK, filter_urls
-from playcast.llm.warc import header_field, page_records
+from playcast.llm.warc import header_field
 from playcast.sources.tables import read_table
 from playcast.workspace import checkpoint, new_folder
 
@@ -103,7 +103,7 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Archive every page as a WARC record in the new folder ``output_dir``, and read them back."""
     pages = read_table(spark, data_dir, "pages")
     archive = Archive(output_dir or new_folder(spark, "page-archive"))
-    archive.store(page_records(pages, UNKNOWN_CAPTURE_TIME))
+    archive.store_pages(pages, UNKNOWN_CAPTURE_TIME)
     key_type = pages.schema["page_id"].dataType
     return archive.records(spark).select(
         header_field("Page-ID").cast(key_type).alias("page_id"),

@@ -1,4 +1,4 @@
-"""WARC records (ISO 28500) as rows: make them from pages, and read and write their files.
+"""WARC records (ISO 28500) as rows: describe pages, and read and write WARC files.
 
 A record is its ``head`` followed by its ``payload``, both binary. The head has the WARC header and,
 in an HTTP record, the HTTP header. Records that have no payload of their own hold an empty one.
@@ -7,6 +7,7 @@ in an HTTP record, the HTTP header. Records that have no payload of their own ho
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import re
 from collections.abc import Iterator
@@ -18,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.llm.batches import SLICE_BYTES
-from playcast.llm.frames import Stored, with_computed
+from playcast.llm.frames import Stored
 from playcast.shipping import ship_package
+from playcast.workspace import checkpoint
 
 # A revisit record would take more room than a payload below this size.
 MIN_REVISIT_BYTES = 100
 
+EMPTY_DIGEST = hashlib.sha256().hexdigest()
+
 CRLF = "\r\n"
 RECORD_END = 2 * CRLF
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -35,7 +39,12 @@ _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECAS
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
-def page_records(
+def page_payload(html: str = "html") -> Column:
+    """A page's text in UTF-8, or nothing for null."""
+    return F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
+
+
+def page_heads(
     pages: DataFrame,
     captured: datetime,
     key: str = "page_id",
@@ -43,12 +52,13 @@ def page_records(
     html: str = "html",
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
 ) -> DataFrame:
-    """One record for each page, whose payload is its ``html`` in UTF-8, or empty for null.
+    """For each page, the ``head`` of its record and the ``digest`` of that record's own payload.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest key is a
     response and the others revisit it. Null keys come last, and repeats of that first row are
     responses too. The fields ``Page-ID`` and ``Refers-To-Page-ID`` hold the keys that aren't null.
-    A null URL becomes ``about:blank``, and line breaks in a URL are percent-encoded.
+    A null URL becomes ``about:blank``, and line breaks in a URL are percent-encoded. The texts are
+    read once, and not shuffled.
     """
     described = pages.select(
         F.struct(
@@ -56,11 +66,12 @@ def page_records(
             F.col(key).alias("key"),
             F.coalesce(F.col(url).cast("string"), F.lit("about:blank")).alias("url"),
         ).alias("page"),
-        F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary").alias("payload"),
+        F.sha2(page_payload(html), 256).alias("digest"),
+        F.length(page_payload(html)).alias("n_bytes"),
     )
-    described = with_computed(described, "digest", F.sha2("payload", 256))
+    described = checkpoint(described)
     repeated = Stored.of(
-        described.where(F.length("payload") >= min_revisit_bytes)
+        described.where(F.col("n_bytes") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.min("page").alias("first"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
@@ -68,6 +79,7 @@ def page_records(
 
     page, first = F.col("page"), F.col("first")
     is_revisit = F.coalesce(page != first, F.lit(False))
+    own_bytes = F.when(is_revisit, 0).otherwise(F.col("n_bytes"))
     date = F.lit(captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     referral = {
         "WARC-Profile": F.lit(REVISIT_PROFILE),
@@ -78,7 +90,7 @@ def page_records(
     }
     http_header = _header(
         "HTTP/1.1 200 OK",
-        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")},
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("n_bytes")},
     )
     warc_header = _header(
         "WARC/1.1",
@@ -91,12 +103,12 @@ def page_records(
             "Page-ID": page["key"],
             **{name: F.when(is_revisit, value) for name, value in referral.items()},
             "Content-Type": F.lit("application/http; msgtype=response"),
-            "Content-Length": F.length(http_header) + F.length(_own_payload(is_revisit)),
+            "Content-Length": F.length(http_header) + own_bytes,
         },
     )
     return described.join(repeated.for_join, "digest", "left").select(
         F.concat(warc_header, http_header).cast("binary").alias("head"),
-        _own_payload(is_revisit).alias("payload"),
+        F.when(is_revisit, EMPTY_DIGEST).otherwise(F.col("digest")).alias("digest"),
     )
 
 
@@ -123,10 +135,6 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(_split_files, FILE_SCHEMA)
 
 
-def _own_payload(is_revisit: Column) -> Column:
-    return F.when(is_revisit, b"").otherwise(F.col("payload"))
-
-
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
     """The line, the fields that aren't null, and a blank line. No value can break its line."""
     lines = []

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from playcast.llm import jobs, jobs_sql
 from playcast.llm.archive import Archive
-from playcast.llm.warc import header_field, page_records, read_warc, write_warc
+from playcast.llm.warc import header_field, page_heads, read_warc, write_warc
 from playcast.session import sql_settings
 from playcast.sources.tables import small_table, write_table
 from tests.llm import corpus
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 CAPTURED = datetime(2020, 2, 3, 4, 5, 6, tzinfo=UTC)
@@ -54,11 +54,16 @@ def test_the_job_matches_its_sql_on_odd_pages(spark, tmp_path, rows):
 
 def test_records_survive_the_archive_and_their_files(spark, tmp_path):
     pages = PAGES + PAGES[:3] + [(None, None, "é" * 50)]
-    records = page_records(small_table(spark, pages, PAGE_SCHEMA), CAPTURED)
+    table = small_table(spark, pages, PAGE_SCHEMA)
     archive = Archive(str(tmp_path / "it's an archive"))
-    archive.store(records)
+    archive.store_pages(table, CAPTURED)
     assert spark.read.parquet(f"{archive.path}/payloads").count() == 4
-    write_warc(archive.records(spark), str(tmp_path / "files"))
+    records = archive.records(spark)
+    described = page_heads(table, CAPTURED).collect()
+    assert_rows(records.select("head", F.sha2("payload", 256)), described)
+    texts = records.select(header_field("Page-ID").cast("long"), "full_payload")
+    assert_rows(texts, [(page_id, (html or "").encode()) for page_id, _, html in pages])
+    write_warc(records, str(tmp_path / "files"))
     assert _contents(read_warc(spark, str(tmp_path / "files"))) == _contents(records)
 
     names = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "Page-ID", "warc-date")
@@ -91,7 +96,7 @@ def test_a_foreign_file_is_rebuilt_byte_for_byte(spark, tmp_path, hot_records):
 
 def test_reading_does_not_shuffle_payloads(spark, tmp_path, capsys):
     archive = Archive(str(tmp_path / "archive"))
-    archive.store(page_records(small_table(spark, PAGES[:4], PAGE_SCHEMA), CAPTURED))
+    archive.store_pages(small_table(spark, PAGES[:4], PAGE_SCHEMA), CAPTURED)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(archive.records(spark), capsys)
     assert "Bucketed: true" in plan and plan.count(") Exchange") == 1
@@ -100,7 +105,7 @@ def test_reading_does_not_shuffle_payloads(spark, tmp_path, capsys):
 @pytest.mark.parametrize("payloads, complaint", [([b"forged"], "doesn't match"), ([], "missing")])
 def test_a_damaged_archive_is_noticed(spark, tmp_path, payloads, complaint):
     archive = Archive(str(tmp_path / "archive"))
-    archive.store(page_records(small_table(spark, PAGES[:1], PAGE_SCHEMA), CAPTURED))
+    archive.store_pages(small_table(spark, PAGES[:1], PAGE_SCHEMA), CAPTURED)
     (part,) = tmp_path.glob("archive/payloads/*.parquet")
     digests = pq.read_table(part)["digest"][: len(payloads)]
     pq.write_table(pa.table({"digest": digests, "payload": pa.array(payloads, pa.binary())}), part)
