@@ -9,11 +9,14 @@ gives an empty result, and texts are read to their end.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.llm import jobs
 from playcast.llm.decontamination import drop_contaminated
 from playcast.llm.mixing import count_words
+from playcast.session import build_session
 from playcast.sources.tables import read_table, write_table
 from playcast.workspace import new_folder
 
@@ -80,3 +83,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output_dir, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for each stage's table")
+    parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
+    arguments = parser.parse_args()
+    with build_session(arguments.master) as spark:
+        run(spark, arguments.tables, arguments.output)
+        for name, _ in STAGES:
+            print(f"{name}: {read_table(spark, arguments.output, name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
