@@ -17,7 +17,7 @@ from playcast.plans.datasets import (
     with_current_teams,
     with_season_side,
 )
-from playcast.sources.csv_export import export_csv, write_ordered_shards
+from playcast.sources.csv_export import export_csv, read_shards, write_ordered_shards
 from playcast.sources.csv_input import CsvFolder, CsvInput, open_csv
 from playcast.sources.csv_scan import (
     audit_files,
@@ -25,7 +25,6 @@ from playcast.sources.csv_scan import (
     infer_types,
     read_declared,
     read_inferred,
-    read_numbered,
     read_text,
     with_types,
 )
@@ -138,15 +137,5 @@ def ordered_shard_export(
     folder = f"{output_dir or new_folder(spark, 'shards')}/held_out_csv"
     records = with_current_teams(as_feed_records(archive(spark, data_dir), "play_id"))
     write_ordered_shards(split_seasons(records).test, folder, "game_id", n_shards, ["play_id"])
-
-    written = read_numbered(CsvFolder(spark, folder), dict(records.dtypes))
-    # Spark numbers the files by partition, and no shard is empty.
-    shard_no = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int")
-    return written.select(
-        shard_no.alias("shard_no"),
-        (F.col("line_no") - 1).alias("row_no"),
-        "play_id",
-        "game_id",
-        "pos_team",
-        LABEL,
-    )
+    written = read_shards(spark, folder, records.schema)
+    return written.select("shard_no", "row_no", "play_id", "game_id", "pos_team", LABEL)

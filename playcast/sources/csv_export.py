@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playcast.operators.ordering import running_totals
-from playcast.sources.file_system import date_in_name_order
+from playcast.sources.file_system import date_in_name_order, list_names
 from playcast.workspace import checkpoint
 
 DIALECT = {
@@ -82,6 +83,22 @@ def write_ordered_shards(
     date_in_name_order(rows.sparkSession, folder)
 
 
+def read_shards(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """What :func:`write_ordered_shards` wrote, with ``shard_no`` from 0 and ``row_no`` from 1.
+
+    One task reads each file, as one wrote it, so numbering takes neither a shuffle nor a copy.
+    """
+    # The upper bits of Spark's serial numbers are the partition, and the lower ones count in it.
+    row_no = F.monotonically_increasing_id() % 2**33 + 1
+    shards = (
+        read_export(spark, f"{folder}/{name}", schema).select(
+            F.lit(shard_no).alias("shard_no"), row_no.alias("row_no"), "*"
+        )
+        for shard_no, name in enumerate(list_names(spark, folder))
+    )
+    return reduce(DataFrame.union, shards)
+
+
 def _shard_starts(rows: DataFrame, key: str, n_shards: int) -> list:
     """The first key of each shard after the first: fewer than ``n_shards`` values."""
     sizes = running_totals(rows.groupBy(key).agg(F.count("*").alias("size")), [key], ["size"])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from playcast.functions.combine import any_of, record
 from playcast.functions.parsing import narrowest_type, parse_as, quoted
-from playcast.sources.csv_export import UNUSED_NULL_MARKER
 from playcast.sources.csv_input import CsvInput
 from playcast.sources.tables import schema_of
 from playcast.workspace import checkpoint
@@ -97,13 +96,6 @@ def read_declared(
     return lines.where(_problem(types).isNull()).select(*_typed_fields(types))
 
 
-def read_numbered(source: CsvInput, types: Mapping[str, str]) -> DataFrame:
-    """Exported records exactly as written, each with its ``file_name`` and ``line_no``."""
-    records = source.numbered_lines().where(F.col("line_no") > 1)
-    lines = _split(records, len(types), trim_leading=False, null_marker=UNUSED_NULL_MARKER)
-    return lines.select("file_name", "line_no", *_typed_fields(types))
-
-
 def diagnose_lines(
     source: CsvInput, types: Mapping[str, str], *, trim_leading: bool = True
 ) -> DataFrame:
@@ -137,15 +129,12 @@ def audit_files(diagnosed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return audit, counted.where(is_dropped).drop("is_record", "count")
 
 
-def _split(
-    lines: DataFrame, n_fields: int, trim_leading: bool, null_marker: str = ""
-) -> DataFrame:
+def _split(lines: DataFrame, n_fields: int, trim_leading: bool) -> DataFrame:
     """Add the string fields of ``line_text``, and ``misfit`` if there aren't that many."""
     names = [*_field_names(n_fields), "misfit"]
     options = {
         "escape": '"',
         "ignoreLeadingWhiteSpace": str(trim_leading).lower(),
-        "nullValue": null_marker,
         "columnNameOfCorruptRecord": "misfit",
     }
     fields = F.from_csv("line_text", schema_of(dict.fromkeys(names, "string")), options)

@@ -1,5 +1,7 @@
 """Every job with an exact result gives what its SQL gives in DuckDB."""
 
+import math
+
 import pytest
 
 from playcast.plans import (
@@ -91,3 +93,10 @@ def test_job_matches_its_sql(spark, request, job, tables):
             job(spark, data_dir)
     else:
         assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF_JOB[job])
+
+
+def test_the_earlier_of_two_tied_rounds_is_best(spark, odd_data):
+    curve = saved_models.saved_model_logloss_curve(spark, odd_data).where("model_name = 'deep'")
+    rounds = {row.round_no: row for row in curve.collect()}
+    assert [rounds[no].test_logloss for no in (5, 10)] == pytest.approx([math.log(4)] * 2)
+    assert [no for no, row in rounds.items() if row.is_best] == [5]
