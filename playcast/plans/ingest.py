@@ -18,7 +18,7 @@ from playcast.plans.datasets import (
     with_season_side,
 )
 from playcast.sources.csv_export import export_csv, read_shards, write_ordered_shards
-from playcast.sources.csv_input import CsvFolder, CsvInput, open_csv
+from playcast.sources.csv_input import CsvInput, open_csv
 from playcast.sources.csv_scan import (
     audit_files,
     diagnose_lines,
