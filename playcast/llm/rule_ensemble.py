@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playcast.functions.combine import add_up, all_of
 
+_NOISE_ESTIMATES = 4
 _MAX_NEWTON_STEPS = 100
 _NEW_RULES_PER_STEP = 32
 _MAX_COORDINATE_STEPS = 2_000
@@ -68,8 +69,9 @@ class RuleTraining:
 
     Attributes:
         row_share: Each tree sees this share of the rows, and each split as much of the statistics.
-        penalty: The lasso's price for each unit of weight, against the summed log-loss. It is
-            multiplied by the root of the number of rows, which is how noise grows.
+        least_noise: The lasso's penalty is the largest gradient that noise in the labels could give
+            any rule (Sun and Zhang, 2012). The noise is estimated from the residuals, and taken to
+            be at least this.
     """
 
     n_trees: int = 60
@@ -77,7 +79,7 @@ class RuleTraining:
     min_leaf_rows: int = 2
     row_share: float = 0.5
     shrinkage: float = 0.05
-    penalty: float = 0.04
+    least_noise: float = 0.02
     seed: int = 42
 
     def fit(self, values: np.ndarray, labels: np.ndarray, names: Sequence[str]) -> RuleEnsemble:
@@ -96,7 +98,13 @@ class RuleTraining:
         if not rule_of_rows:
             return RuleEnsemble(prior, {})
         holds = np.array([np.frombuffer(rows, bool) for rows in rule_of_rows]).T
-        intercept, *weights = lasso_logistic(holds, labels, self.penalty * np.sqrt(len(labels)))
+        # Longer rules cost more, so that no condition is added just to fit a few noisy rows.
+        lengths = np.array([len(rule) for rule in rule_of_rows.values()])
+        prices, noise = np.sqrt(lengths * len(labels) * np.log1p(len(lengths)) / 2), 0.0
+        for _ in range(_NOISE_ESTIMATES):
+            penalty = prices * max(noise, self.least_noise)
+            intercept, *weights = lasso_logistic(holds, labels, penalty)
+            noise = np.std(labels - _sigmoid(intercept + np.einsum("ij,j->i", holds, weights)))
         kept = {rule: float(w) for rule, w in zip(rule_of_rows.values(), weights) if w}
         return RuleEnsemble(float(intercept), kept)
 
@@ -139,7 +147,9 @@ class RuleTraining:
         return float(gains.max()), float(ascending[cut - 1 : cut + 1].mean())
 
 
-def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+def lasso_logistic(
+    holds: np.ndarray, labels: np.ndarray, penalty: np.ndarray | float
+) -> np.ndarray:
     """The intercept and the weights of boolean columns that minimize the penalized log-loss.
 
     Each Newton step solves its quadratic model by coordinate descent (Friedman, Hastie and
@@ -150,7 +160,7 @@ def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> np.
     )
     design = np.column_stack([np.ones(len(firsts), bool), holds[firsts]])
     n_rows, n_ones = np.bincount(kind_of), np.bincount(kind_of, labels)
-    prices = np.append(0, np.full(holds.shape[1], penalty))
+    prices = np.append(0, np.broadcast_to(penalty, holds.shape[1]))
 
     def margins_of(weights: np.ndarray) -> np.ndarray:
         return design[:, weights != 0] @ weights[weights != 0]
@@ -161,7 +171,7 @@ def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> np.
 
     weights = np.zeros(len(prices))
     for _ in range(_MAX_NEWTON_STEPS):
-        chances = 0.5 + 0.5 * np.tanh(margins_of(weights) / 2)
+        chances = _sigmoid(margins_of(weights))
         gradient = np.einsum("ij,i->j", design, n_rows * chances - n_ones)
         # A weight of 0 stays there unless its gradient outweighs its price. Letting in only the
         # most pressing at each step keeps the matrices small.
@@ -180,6 +190,10 @@ def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> np.
     return weights
 
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def _descend(
     hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, prices: np.ndarray
 ) -> np.ndarray:

@@ -57,6 +57,15 @@ def test_a_planted_conjunction_is_found_and_compiled(spark):
     assert np.mean((scores > 0.5) == labels) > 0.99
 
 
+def test_noise_in_the_labels_does_not_turn_into_rules():
+    draw = np.random.default_rng(2)
+    values = draw.random((3_000, 6))
+    labels = ((values[:, 0] > 0.2) ^ (draw.random(3_000) < 0.1)) * 1.0
+    weights = RuleTraining().fit(values, labels, "abcdef").weights
+    assert len(weights) < 15
+    assert all(any(part.statistic == "a" for part in rule) for rule in weights)
+
+
 def test_held_out_labels_are_predicted(spark, small_data):
     scored = jobs.quality_scores(spark, small_data)
     rows = scored.join(read_table(spark, small_data, "labels"), "doc_id", "left").collect()
