@@ -20,7 +20,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, product, starmap
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,10 @@ MAX_ITERATIONS = 100
 PRIORITY_BASE = 4096
 PRIORITY_DIGITS = 3
 
+# Around a cutoff, priorities fall into so many bands for each doubling of their distance from it.
+# That makes fewer than 5,400 bands for a source of any size.
+BANDS_PER_DOUBLING = 64
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -88,9 +92,9 @@ class Mixer:
 
         ``size`` is a whole number of tokens. A document whose size is null or not positive counts
         as 0 and gets no copy. ``copies`` is the rate rounded up or down, such that each source
-        misses its target by about half a document at most. The rounding depends on a seeded hash of
-        ``key`` and ``size``, so reruns agree, and rows that share both and their source are rounded
-        alike.
+        misses its target by about half a document at most, and usually by half of a short one. The
+        rounding depends on a seeded hash of ``key`` and ``size``, so reruns agree, and rows that
+        share both and their source are rounded alike.
         """
         own, plan = unused_name(docs, f"{output}_document"), unused_name(docs, f"{output}_plan")
         described = record(
@@ -107,7 +111,8 @@ class Mixer:
         )
 
         rate = self._rate(its["tilt"], document["size"])
-        rounds_up = _priority(rate, document["draw"], document["size"]) < its["cutoff"]
+        band = _band(_priority(rate, document["draw"], document["size"]), its["cutoff"])
+        rounds_up = (band < 0) != F.array_contains(its["reversed"], band)
         mix = record(
             size=document["size"],
             source_size=its["source_size"],
@@ -135,11 +140,12 @@ class Mixer:
         )
 
     def _plan(self, documents: DataFrame) -> Stored:
-        """Per ``source``, its ``source_size``, ``target``, ``tilt`` and rounding ``cutoff``."""
+        """Per ``source``: ``source_size``, ``target``, ``tilt``, ``cutoff`` and ``reversed``."""
         # Documents of one source and size have one rate, and there are few different sizes.
         cells = Stored.of(documents.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
         sources = Stored.of(cells.rows.groupBy("source").agg(F.sum("tokens").alias("source_size")))
-        return self._find_cutoffs(documents, self._solve_dual(cells, self._targets(sources)))
+        tilted = self._solve_dual(cells, self._targets(sources))
+        return self._close_gaps(documents, self._find_cutoffs(documents, tilted))
 
     def _targets(self, sources: Stored) -> DataFrame:
         """Each ``target`` is the source's weight times one level, or its ceiling if that is less.
@@ -210,7 +216,7 @@ class Mixer:
         raise RuntimeError(f"Entropy balancing did not converge in {MAX_ITERATIONS} iterations")
 
     def _find_cutoffs(self, documents: DataFrame, state: Stored) -> Stored:
-        """Add the ``cutoff``: rounding up the documents of lower priority comes nearest the target.
+        """Add the ``cutoff``: the priority at which rounding up would first pass the target.
 
         It is found digit by digit from histograms, so no task ever sorts a source's documents.
         """
@@ -226,22 +232,40 @@ class Mixer:
         for place in reversed(range(PRIORITY_DIGITS)):
             width = PRIORITY_BASE**place
             digit = F.least(F.floor((priority - F.col("cutoff")) / width), F.lit(PRIORITY_BASE))
-            # At the last digit, a document is taken if at least half of it fits.
-            is_over = taken - F.col("optional") * (0 if place else 0.5) > F.col("target")
             state = state.updated(
                 _by_source(documents, state, F.greatest(digit, F.lit(-1)).alias("digit"))
-                .agg(
-                    F.sum(size * F.floor(rate)).alias("certain"),
-                    F.sum(F.when(priority.isNull(), 0).otherwise(size)).alias("optional"),
-                )
+                .agg(*_certain_and_optional(rate, size))
                 .select("state.*", "digit", "certain", "optional")
-                .withColumn("is_over", is_over)
+                .withColumn("is_over", taken > F.col("target"))
                 .groupBy(*fixed, "cutoff")
                 .agg(F.greatest(first_over, F.lit(0)).alias("digit"))
                 .select(*fixed, (F.col("cutoff") + F.col("digit") * width).alias("cutoff"))
             )
         return state
 
+    def _close_gaps(self, documents: DataFrame, state: Stored) -> Stored:
+        """Add the bands of priorities whose rounding is ``reversed``, to come nearer the target.
+
+        A long document at the cutoff leaves a wide gap whether it is taken or not. The bands beside
+        the cutoff are so narrow that most hold one document, and the short ones close that gap.
+        """
+        size = F.col("size")
+        rate = self._rate(F.col("tilt"), size)
+        band = _band(_priority(rate, F.col("draw"), size), F.col("cutoff"))
+        is_up, optional = F.col("band") < 0, F.col("optional")
+        change = F.when(is_up, -optional).otherwise(optional)
+        option = record(distance=F.abs("band"), band=F.col("band"), change=change)
+        taken = F.sum(F.col("certain") + F.when(is_up, optional).otherwise(0))
+        options = F.sort_array(F.collect_list(F.when(optional > 0, option)))
+        reversals = _reversals(F.col("options"), F.col("taken") - F.col("state.target"))
+        return Stored.of(
+            _by_source(documents, state, band.alias("band"))
+            .agg(*_certain_and_optional(rate, size))
+            .groupBy("state")
+            .agg(taken.alias("taken"), options.alias("options"))
+            .select("state.*", reversals.alias("reversed"))
+        )
+
     def _feature(self, size: Column) -> Column:
         return F.lit(1) if self.keep_lengths else size
 
@@ -265,6 +289,12 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38, 12)")).cast("double")
 
 
+def _certain_and_optional(rate: Column, size: Column) -> tuple[Column, Column]:
+    """The tokens taken if all rates are rounded down, and those that rounding up would add."""
+    certain, optional = size * F.floor(rate), size * (F.ceil(rate) - F.floor(rate))
+    return F.sum(certain).alias("certain"), F.sum(optional).alias("optional")
+
+
 def _priority(rate: Column, draw: Column, size: Column) -> Column:
     """The lower, the sooner a document is rounded up. Null if its rate is whole.
 
@@ -275,3 +305,40 @@ def _priority(rate: Column, draw: Column, size: Column) -> Column:
     against, in_favour = uniform * (1 - fraction), fraction * (1 - uniform)
     share = F.try_divide(against, against + in_favour)
     return F.when(fraction > 0, F.floor(share * (PRIORITY_BASE**PRIORITY_DIGITS - 1)))
+
+
+def _band(priority: Column, cutoff: Column) -> Column:
+    """The signed distance from the cutoff on a logarithmic scale. Band 0 is the cutoff itself.
+
+    It is measured in log-odds, since short documents crowd at both ends of the priorities.
+    """
+    n_priorities = PRIORITY_BASE**PRIORITY_DIGITS
+    own, middle = (F.log((value + 1) / (n_priorities - value)) for value in (priority, cutoff))
+    distance = (own - middle) * n_priorities
+    return (F.signum(distance) * F.log2(1 + F.abs(distance)) * BANDS_PER_DOUBLING).cast("int")
+
+
+def _reversals(options: Column, excess: Column) -> Column:
+    """Going through ``options`` in order, each ``band`` whose ``change`` lessens the ``excess``.
+
+    Short documents have rates near 1, so nearly all of them can move only one way. Walks therefore
+    start on both sides of the target, with and without leave to cross it, and the best end counts.
+    """
+
+    def reverse(so_far: Column, option: Column) -> Column:
+        bands = F.array_append(so_far["bands"], option["band"])
+        return record(excess=so_far["excess"] + option["change"], bands=bands)
+
+    def walk(start: Column, may_cross: bool) -> Column:
+        def step(so_far: Column, option: Column) -> Column:
+            before, after = so_far["excess"], so_far["excess"] + option["change"]
+            helps = (F.abs(after) < F.abs(before)) & ((before * after >= 0) | may_cross)
+            return F.when(helps, reverse(so_far, option)).otherwise(so_far)
+
+        return F.aggregate(F.filter(options, lambda option: option["band"] != 0), start, step)
+
+    below = record(excess=excess, bands=F.array().cast("array<int>"))
+    above = F.aggregate(F.filter(options, lambda option: option["band"] == 0), below, reverse)
+    ends = F.array(*starmap(walk, product((below, above), (False, True))))
+    misses = F.transform(ends, lambda end: record(miss=F.abs(end["excess"]), bands=end["bands"]))
+    return F.array_min(misses)["bands"]
