@@ -56,6 +56,11 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return owners, np.arange(len(owners)) + (starts - offsets_of(lengths)[:-1])[owners]
 
 
+def ranks_within(owners: np.ndarray) -> np.ndarray:
+    """Number each run of equal values from 1. ``owners`` must ascend."""
+    return np.arange(len(owners)) - owners.searchsorted(owners) + 1
+
+
 def sum_runs(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sums along the first axis between consecutive ``offsets``, which cover all values."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype)

@@ -8,11 +8,10 @@ array.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from playcast.llm.batches import expand_ranges
-
 HASH_BITS = 48
 
 
@@ -20,42 +19,61 @@ class HashForest:
     """An index of all rows of ``vectors``. The trees' arrays follow each other in ``keys``."""
 
     def __init__(self, vectors: np.ndarray, n_trees: int, seed: int) -> None:
-        self.n_rows, n_dimensions = vectors.shape
-        self.planes = _hyperplanes(n_trees, n_dimensions + 1, np.random.default_rng(seed))
+        self.planes = _hyperplanes(n_trees, vectors.shape[1] + 1, np.random.default_rng(seed))
 
         # One more coordinate gives all vectors the same length. The largest inner product is then
         # the smallest angle to a query whose extra coordinate is 0 (Neyshabur and Srebro, 2015).
         scaled = vectors / np.abs(vectors).max()
         squares = np.einsum("ij,ij->i", scaled, scaled)
-        keys = self._hash(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
-        order = keys.argsort(axis=1)
-        self.keys = np.take_along_axis(keys, order, axis=1).ravel()
+        self.row_keys = self._hash(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
+        order = self.row_keys.argsort(axis=1)
+        self.keys = np.take_along_axis(self.row_keys, order, axis=1).ravel()
         self.rows = order.astype(np.int32).ravel()
 
-    def candidates(self, queries: np.ndarray, quota: int) -> Iterator[np.ndarray]:
-        """For each query, the distinct rows of the subtrees that first reach ``quota`` leaves.
+    def subtrees(self, queries: np.ndarray, quota: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each subtree where queries stop, the numbers of those queries, and its rows.
 
-        The query descends every tree to its longest matching prefix. All trees then ascend
-        together, one bit at a time. The subtrees where they stop are taken whole, however large
-        they are.
+        A query descends every tree to its longest matching prefix. All trees then ascend together,
+        one bit at a time, until their subtrees have ``quota`` leaves in all. These are the query's
+        candidates, however many they are.
         """
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        keys = self._hash(np.pad(scaled, [(0, 0), (0, 1)]))
+        # With the queries in key order too, the binary searches stay within the processor's cache.
+        keys = self._query_keys(queries)
+        query_nos, keys = keys.argsort(axis=1).ravel(), np.sort(keys, axis=1).ravel()
         depths = self._longest_matches(keys)
-        starts, sizes = np.zeros_like(keys), np.zeros_like(keys)
-        is_short = np.ones(len(queries), bool)
+        stretches, ascending = np.zeros((len(keys), 2), np.int64), np.ones(len(keys), bool)
         for depth in range(depths.max(), -1, -1):
-            ascending, width = (depths >= depth) & is_short, 1 << HASH_BITS - depth
-            lowest = keys[ascending] & -width
-            starts[ascending] = self.keys.searchsorted(lowest)
-            sizes[ascending] = self.keys.searchsorted(lowest + width) - starts[ascending]
-            is_short &= sizes.sum(axis=0) < quota
-            if not is_short.any():
+            moved = np.flatnonzero(ascending & (depths >= depth))
+            starts, stops = self._stretches(keys[moved], HASH_BITS - depth)
+            stretches[moved] = np.column_stack([starts, stops])
+            n_leaves = np.bincount(query_nos[moved], stops - starts, len(queries))
+            ascending &= (n_leaves < quota)[query_nos]
+            if not ascending.any():
                 break
-        for stretches in zip(starts.T, sizes.T):
-            is_candidate = np.zeros(self.n_rows, bool)
-            is_candidate[self.rows[expand_ranges(*stretches)[1]]] = True
-            yield np.flatnonzero(is_candidate)
+
+        order = np.lexsort(stretches.T)
+        query_nos, stretches = query_nos[order], stretches[order]
+        edges = np.flatnonzero(np.diff(stretches, axis=0, prepend=0, append=0).any(axis=1))
+        for first, stop in pairwise(edges.tolist()):
+            yield query_nos[first:stop], self.rows[slice(*stretches[first])]
+
+    def quotas_to_reach(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each query, the least quota at which its one of ``rows`` becomes a candidate."""
+        keys = self._query_keys(queries)
+        heights = _bit_length((keys ^ self.row_keys[:, rows]).min(axis=0))
+        starts, stops = self._stretches(keys, np.maximum(heights - 1, 0))
+        return 1 + (stops - starts).sum(axis=0) * (heights > 0)
+
+    def _stretches(
+        self, keys: np.ndarray, height: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where the subtrees start and stop whose roots are ``height`` bits above the keys."""
+        lowest = keys >> height << height
+        return self.keys.searchsorted(lowest), self.keys.searchsorted(lowest + (1 << height))
+
+    def _query_keys(self, queries: np.ndarray) -> np.ndarray:
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        return self._hash(np.pad(scaled, [(0, 0), (0, 1)]))
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         """By tree and vector, the number of the tree followed by the ``HASH_BITS`` bits."""
@@ -68,7 +86,11 @@ class HashForest:
         """In a sorted array, the longest common prefix is that with one of the two neighbours."""
         after = self.keys.searchsorted(keys)
         differences = [self.keys.take(place, mode="clip") ^ keys for place in (after - 1, after)]
-        return HASH_BITS - np.frexp(np.minimum(*differences))[1]
+        return HASH_BITS - _bit_length(np.minimum(*differences))
+
+
+def _bit_length(numbers: np.ndarray) -> np.ndarray:
+    return np.frexp(numbers)[1].astype(np.int64)
 
 
 def _hyperplanes(n_trees: int, n_dimensions: int, random: np.random.Generator) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Vectors are dealt by a hash of their id into shards of bounded size, so that copies and dense
 regions spread evenly. Each shard builds a forest of all its rows and answers the queries block by
-block, and the shards' best answers are merged. Only candidates are scored, and those exactly.
+block, and the shards' best answers are merged. Only candidates are scored, and those exactly. All
+queries that stop at one subtree are scored against it together, and copies of a vector only once.
 
 How many candidates a query needs depends on the data: few where neighbours are close, many where
 vectors are spread evenly. Each shard therefore measures its recall against brute force on a bounded
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playcast.llm.batches import expand_ranges, offsets_of, ranks_within
+from playcast.llm.best_matches import BestMatches
 from playcast.llm.hash_forest import HashForest
 from playcast.shipping import ship_package
 from playcast.workspace import checkpoint
@@ -28,20 +31,37 @@ from playcast.workspace import checkpoint
 LEAF_BYTES = 28
 QUOTA_GROWTH = 1.25
 
+# So many queries of a block are searched together, which bounds the matches under way.
+QUERIES_PER_PASS = 8_192
+
 MATCH_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class _Vectors(NamedTuple):
-    """Ascending ids, and their vectors as the rows of a matrix."""
+    """Distinct vectors as the rows of a matrix, in the order of their smallest ids.
+
+    ``offsets`` gives each row its stretch of ``ids``: those of all its copies, ascending.
+    """
 
-    ids: np.ndarray
     matrix: np.ndarray
+    offsets: np.ndarray
+    ids: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table) -> _Vectors:
         table = table.sort_by("id")
-        values = table["vector"].combine_chunks().flatten().to_numpy()
-        return cls(table["id"].to_numpy(), values.astype(np.float64).reshape(len(table), -1))
+        values = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        as_bytes = values.view(f"V{values[0].nbytes}").ravel()
+        _, firsts, kinds = np.unique(as_bytes, return_index=True, return_inverse=True)
+        originals, n_copies = np.unique(firsts[kinds], return_counts=True)
+        ids = table["id"].to_numpy()[firsts[kinds].argsort(kind="stable")]
+        return cls(values[originals].astype(np.float64), offsets_of(n_copies), ids)
+
+    def copies(self, rows: np.ndarray, n_most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """For each copy of each of ``rows``, up to ``n_most``, its place in ``rows`` and its id."""
+        n_copies = np.diff(self.offsets)[rows].clip(0, n_most)
+        owners, places = expand_ranges(self.offsets[rows], n_copies)
+        return owners, self.ids[places]
 
 
 @dataclass(frozen=True)
@@ -104,15 +124,20 @@ class NeighbourSearch:
         return math.ceil((n_bytes or 1) / self.block_bytes)
 
     def _answer(self, queries: _Vectors, shard: _Vectors, n_shards: int) -> pa.Table:
+        """The nearest in the shard for each query, with one more to stand in for its own row."""
         forest = HashForest(shard.matrix, self.n_trees, self.seed)
         quota = self._tune_quota(forest, queries, shard, math.ceil(self.k / n_shards))
-        found = [
-            _best(shard, rows, query_id, query, self.k)
-            for query_id, query, rows in zip(*queries, forest.candidates(queries.matrix, quota))
-        ]
-        rows, scores = map(np.concatenate, zip(*found))
-        query_ids = queries.ids.repeat([len(best) for best, _ in found])
-        return pa.table([query_ids, shard.ids[rows], scores], schema=MATCH_SCHEMA)
+        answers = []
+        for first in range(0, len(queries.matrix), QUERIES_PER_PASS):
+            asked = queries.matrix[first : first + QUERIES_PER_PASS]
+            matches = BestMatches(asked, shard.matrix, self.k + 1)
+            for query_nos, rows in forest.subtrees(asked, quota):
+                matches.offer(query_nos, rows)
+            query_nos, ids, scores = _with_copies(matches, shard, self.k + 1)
+            places, query_ids = queries.copies(first + query_nos)
+            found = pa.table([query_ids, ids[places], scores[places]], schema=MATCH_SCHEMA)
+            answers.append(found.filter(query_ids != ids[places]))
+        return pa.concat_tables(answers)
 
     def _tune_quota(
         self, forest: HashForest, queries: _Vectors, shard: _Vectors, n_expected: int
@@ -120,31 +145,30 @@ class NeighbourSearch:
         """The quota at which probes find enough of their ``n_expected`` nearest in the shard.
 
         It starts at enough leaves for ``k`` rows besides the query's own, even if all trees agree.
+        A probe's own vector is too easy to find, and doesn't count.
         """
-        stride = math.ceil(len(queries.ids) / self.n_probes)
-        probes = _Vectors(queries.ids[::stride], queries.matrix[::stride])
-        all_rows = np.arange(len(shard.ids))
-        truths = [_best(shard, all_rows, *probe, n_expected)[0] for probe in zip(*probes)]
-        quota, n_wanted = (self.k + 1) * self.n_trees, self.recall * sum(map(len, truths))
-        while True:
-            hits = map(np.isin, truths, forest.candidates(probes.matrix, quota))
-            if sum(map(np.count_nonzero, hits)) >= n_wanted:
-                return quota
+        probes = queries.matrix[:: math.ceil(len(queries.matrix) / self.n_probes)]
+        exact = BestMatches(probes, shard.matrix, n_expected + 1)
+        exact.offer(np.arange(len(probes)), np.arange(len(shard.matrix)))
+        probe_nos, rows, _ = exact.result()
+        others = np.flatnonzero((probes[probe_nos] != shard.matrix[rows]).any(axis=1))
+        nearest = others[ranks_within(probe_nos[others]) <= n_expected]
+        needed = forest.quotas_to_reach(probes[probe_nos[nearest]], rows[nearest])
+        quota = (self.k + 1) * self.n_trees
+        while np.count_nonzero(needed <= quota) < self.recall * len(needed):
             quota = math.ceil(quota * QUOTA_GROWTH)
-
-
-def _best(
-    shard: _Vectors, rows: np.ndarray, query_id: int, query: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of the ascending ``rows``, and their scores."""
-    rows = rows[shard.ids[rows] != query_id]
-    # Unlike a matrix product, this rounds alike wherever a row stands, so that copies tie exactly.
-    scores = np.einsum("ij,j->i", shard.matrix.take(rows, axis=0), query)
-    contenders = np.arange(len(rows))
-    if len(rows) > k:
-        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
-    return rows[best], scores[best]
+        return quota
+
+
+def _with_copies(
+    matches: BestMatches, shard: _Vectors, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, id and score of each query's ``k`` best, once every row stands for all its copies."""
+    query_nos, rows, scores = matches.result()
+    places, ids = shard.copies(rows, k)
+    query_nos, scores = query_nos[places], scores[places]
+    best = np.lexsort((ids, -scores, query_nos))[ranks_within(query_nos) <= k]
+    return query_nos[best], ids[best], scores[best]
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from playcast.llm import jobs
+from playcast.llm.best_matches import BestMatches
 from playcast.llm.hash_forest import HashForest
-from playcast.llm.neighbours import NeighbourSearch
+from playcast.llm.neighbours import QUERIES_PER_PASS, NeighbourSearch
 from playcast.sources.tables import read_table, small_table
 
 VECTOR_SCHEMA = "vec_id bigint, embedding array<double>"
@@ -32,6 +33,14 @@ def _recall(result, matrix, query_ids, k):
     return n_hits / (k * len(found))
 
 
+def _candidates(forest, queries, quota):
+    found = [set() for _ in queries]
+    for query_nos, rows in forest.subtrees(queries, quota):
+        for query_no in query_nos:
+            found[query_no].update(rows.tolist())
+    return [sorted(rows) for rows in found]
+
+
 def test_the_job_reaches_its_recall(spark, small_data):
     rows = sorted(read_table(spark, small_data, "embeddings").collect())
     matrix = np.array([row.embedding for row in rows])
@@ -53,11 +62,47 @@ def test_the_forest_looks_at_few_rows_where_neighbours_are_close():
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(500, 32)).repeat(20, axis=0) + draw.normal(0, 0.2, (10_000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    candidates = HashForest(matrix, n_trees=16, seed=0).candidates(matrix[::200], quota=300)
+    candidates = _candidates(HashForest(matrix, n_trees=16, seed=0), matrix[::200], quota=300)
     for first, rows in zip(range(0, 10_000, 200), candidates):
         assert len(rows) < 500 and np.isin(np.arange(first, first + 20), rows).sum() >= 18
 
 
+def test_a_row_becomes_a_candidate_at_exactly_its_quota():
+    draw = np.random.default_rng(3)
+    forest = HashForest(draw.normal(size=(2_000, 10)), n_trees=5, seed=0)
+    queries, rows = draw.normal(size=(40, 10)), draw.integers(0, 2_000, 40)
+    for query, row, quota in zip(queries[:, None], rows, forest.quotas_to_reach(queries, rows)):
+        assert row in _candidates(forest, query, quota)[0]
+        assert quota == 1 or row not in _candidates(forest, query, quota - 1)[0]
+
+
+@pytest.mark.parametrize("spread", [0, 1e-16, 1], ids=["ties", "rounding_noise", "apart"])
+def test_screening_by_blocks_loses_no_best_match(spread):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=33) + spread * draw.normal(size=(1_300, 33))
+    queries = draw.normal(size=(600, 33))
+    matches = BestMatches(queries, vectors, k=7)
+    for rows in (np.arange(3), *np.array_split(draw.permutation(1_300), 2), np.arange(100)):
+        matches.offer(draw.permutation(600), rows)
+    scores = np.array([np.einsum("ij,j->i", vectors, query) for query in queries])
+    best = np.argsort(-scores, kind="stable")[:, :7]
+    query_nos, rows, found = matches.result()
+    assert np.array_equal(rows, best.ravel()) and np.array_equal(found, scores[query_nos, rows])
+
+
+def test_a_block_of_more_queries_than_one_pass_takes_is_answered_whole(spark):
+    draw = np.random.default_rng(5)
+    matrix = draw.integers(1, 200, (QUERIES_PER_PASS + 500, 3)).astype(float)
+    matrix[5::50] = matrix[0]
+    queries = _table(spark, matrix)
+    result = NeighbourSearch(k=2, min_shards=1).find(queries, queries.where("vec_id < 3"))
+    expected = []
+    for query_id, scores in enumerate((matrix @ matrix[:3].T).tolist()):
+        nearest = sorted({0, 1, 2} - {query_id}, key=lambda row: (-scores[row], row))[:2]
+        expected += [(query_id, rank, row, scores[row]) for rank, row in enumerate(nearest, 1)]
+    assert sorted(result.collect()) == expected
+
+
 def test_copies_tie_and_the_smaller_ids_win(spark):
     matrix = np.random.default_rng(2).normal(size=(900, 7))
     matrix[::3] = 10 * matrix[0]
