@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.combine import record
-from playcast.llm.frames import unused_name, with_computed
+from playcast.llm.frames import Stored, unused_name, with_computed
 from playcast.llm.url_model import UrlTraining
 
 ALLOW, BLOCK = "allow", "block"
 
-# Rules become part of the query plan, and every URL is tried against them.
-MAX_RULES = 2_000
+# A mapping of rules becomes part of the query plan. Longer lists must come as a table.
+MAX_LISTED_RULES = 2_000
 
-Rules = Mapping[str, str]
+Rules = Mapping[str, str] | DataFrame
 
 
 def filter_urls(
@@ -59,9 +59,20 @@ def apply_rules(
     ``rules`` maps texts such as ``example.org/es/`` to ``ALLOW`` or ``BLOCK``. A rule fits its host
     and all subdomains, where the path starts with the rule's. The longest wins, and of two equally
     long ones that which blocks. Where none fits, rule and verdict are null.
+
+    A blocklist of any size can be given as a table of ``rule`` and ``verdict``. Its null rules are
+    ignored, and a rule that has both verdicts blocks.
     """
-    if len(rules) > MAX_RULES or not set(rules.values()) <= {ALLOW, BLOCK}:
-        raise ValueError(f"There may be up to {MAX_RULES:,} rules, each {ALLOW} or {BLOCK}")
+    split = with_computed(pages, output, _host_and_path(F.col(url)))
+    add_winner = _join_rules if isinstance(rules, DataFrame) else _try_rules
+    return add_winner(split, rules, output)
+
+
+def _try_rules(split: DataFrame, rules: Mapping[str, str], output: str) -> DataFrame:
+    """Try every rule on every URL, which shuffles nothing."""
+    if len(rules) > MAX_LISTED_RULES:
+        raise ValueError(f"Give more than {MAX_LISTED_RULES:,} rules as a table")
+    _require_verdicts(rules.values())
     parts = F.col(output)
     fitting = [
         F.when(_fits(rule, parts["host"], parts["path"]), rule)
@@ -69,15 +80,72 @@ def apply_rules(
     ]
     winner = F.coalesce(*fitting, F.lit(None).cast("string"))
     verdicts = F.create_map(*map(F.lit, chain(*rules.items()))).cast("map<string, string>")
-    split = with_computed(pages, output, _host_and_path(F.col(url)))
     ruled = with_computed(split, output, parts.withField("rule", winner))
     return ruled.withColumn(output, parts.withField("verdict", verdicts[parts["rule"]]))
 
 
+def _join_rules(split: DataFrame, rules: DataFrame, output: str) -> DataFrame:
+    name = unused_name(split, f"{output}_winner")
+    parts, found = F.col(output), F.col(name)
+    winners = Stored.of(_find_winners(split.select(parts.alias("place")), _index_rules(rules)))
+    winners = winners.for_join.select(F.struct("*").alias(name))
+    ruled = record(
+        **{field: parts[field] for field in ("host", "path")},
+        **{field: found["winner"][field] for field in ("rule", "verdict")},
+    )
+    return split.join(winners, parts == found["place"], "left").withColumn(output, ruled).drop(name)
+
+
+def _index_rules(rules: DataFrame) -> Stored:
+    """By ``domain`` and ``prefix`` of the path, the ``winner``. Of two winners, the lesser wins."""
+    rule, verdict = F.col("rule"), F.col("verdict")
+    rules = rules.where(rule.isNotNull())
+    _require_verdicts(row[0] for row in rules.select(verdict).distinct().take(3))
+    domain, prefix = (F.regexp_extract(rule, "(?s)([^/]*)(.*)", group) for group in (1, 2))
+    claim = record(brevity=-F.length(rule), allows=verdict == ALLOW, rule=rule, verdict=verdict)
+    keys = _lower_case(domain).alias("domain"), prefix.alias("prefix")
+    return Stored.of(rules.groupBy(*keys).agg(F.min(claim).alias("winner")))
+
+
+def _find_winners(places: DataFrame, index: Stored) -> DataFrame:
+    """The ``winner`` for each distinct ``place``, a host and path, that some rule fits.
+
+    A path is cut to each length that its domain's rules have, and the cuts are looked up. So a
+    domain with many rules and many URLs never has all of them paired.
+    """
+    lengths = F.collect_set(F.length("prefix")).alias("lengths")
+    domains = Stored.of(index.rows.groupBy("domain").agg(lengths))
+    most_labels = domains.rows.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    labels, path = F.split("place.host", r"\."), F.col("place.path")
+    depths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
+    endings = F.transform(depths, lambda depth: F.array_join(F.slice(labels, -depth, depth), "."))
+    reached = F.filter("lengths", lambda length: length <= F.length(path))
+    beginnings = F.transform(reached, lambda length: F.left(path, length))
+    return (
+        places.distinct()
+        .select("place", F.explode(endings).alias("domain"))
+        .join(domains.for_join, "domain")
+        .select("place", F.explode(beginnings).alias("prefix"), "domain")
+        .join(index.for_join, ["domain", "prefix"])
+        .groupBy("place")
+        .agg(F.min("winner").alias("winner"))
+    )
+
+
+def _require_verdicts(verdicts: Iterable[str | None]) -> None:
+    if not set(verdicts) <= {ALLOW, BLOCK}:
+        raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}")
+
+
+def _lower_case(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _host_and_path(url: Column) -> Column:
     filled = F.coalesce(url.cast("string"), F.lit(""))
     host, path = (F.regexp_extract(filled, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return record(host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
+    return record(host=_lower_case(host), path=path)
 
 
 def _fits(rule: str, host: Column, path: Column) -> Column:

@@ -11,6 +11,8 @@ from playcast.sources.tables import small_table
 from tests.llm import corpus
 from tests.support import physical_plan
 
+RULE_SCHEMA = "rule string, verdict string"
+
 
 def _pages(spark, urls):
     return small_table(spark, list(enumerate(urls)), "doc_id bigint, url string")
@@ -76,6 +78,42 @@ def test_scores_match_a_plain_implementation(spark, monkeypatch, broadcast_bytes
     assert [row.score for row in judged] == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
+def test_a_table_of_rules_decides_as_their_mapping_does(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    draw = random.Random(3)
+
+    def place(n_labels, n_characters):
+        host = ".".join(draw.choices(["a", "A", "b", "ab", "é", ""], k=draw.randint(1, n_labels)))
+        return f"{host}/{''.join(draw.choices('x/😀', k=draw.randint(0, n_characters)))}"
+
+    rules = {place(3, 2): draw.choice([ALLOW, BLOCK]) for _ in range(40)} | {"b": BLOCK}
+    urls = [f"http://{place(4, 4)}" for _ in range(600)] + ["http://a.b"] * 300
+    urls += [None, "", "http://" + "a." * 20_000 + "b/" + "x" * 50_000]
+    pages = corpus.with_clashing_columns(_pages(spark, urls))
+    table = small_table(spark, [*rules.items(), *rules.items(), (None, None)], RULE_SCHEMA)
+    joined, tried = (sorted(apply_rules(pages, given).collect()) for given in (table, rules))
+    assert joined == tried
+    assert {row.url_rule.verdict for row in joined} == {ALLOW, BLOCK, None}
+
+
+def test_a_long_blocklist_for_one_host_is_joined(spark, capsys):
+    rules = spark.range(50_000).selectExpr("concat('a.test/', id, '/') rule", "'block' verdict")
+    rules = rules.union(small_table(spark, [("a.test/", ALLOW), ("a.test/0/", ALLOW)], RULE_SCHEMA))
+    pages = spark.range(60_000).selectExpr("concat('http://www.a.test/', id, '/page') url")
+    ruled = apply_rules(pages, rules)
+    verdicts = dict(ruled.groupBy("url_rule.verdict").count().collect())
+    assert verdicts == {BLOCK: 50_000, ALLOW: 10_000}
+    assert "Python" not in physical_plan(ruled, capsys)
+
+
+def test_a_table_of_rules_may_be_empty_but_needs_known_verdicts(spark):
+    pages, rules = _pages(spark, ["http://a.test/"]), small_table(spark, [("a/", "?")], RULE_SCHEMA)
+    assert filter_urls(pages, rules.limit(0)).first().url_filter[:4] == ("a.test", "/", None, ALLOW)
+    with pytest.raises(ValueError, match="verdict"):
+        apply_rules(pages, rules)
+
+
 def test_the_model_judges_hosts_that_no_rule_knows(spark):
     draw = random.Random(2)
     urls = [_made_up_url(draw, n % 2, "other.test") for n in range(100)]
