@@ -40,7 +40,7 @@ def archived_files(spark: SparkSession, data_dir: str, table: str) -> CsvInput:
 
 
 def curate(raw: CsvInput, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with the full export's recent plays as feed records; read it back."""
+    """Fill ``folder`` with the full export's recent plays as feed records; read it back."""
     records = as_feed_records(with_types(read_text(raw), ARCHIVE_TYPES))
     return export_csv(records.withColumnRenamed(LABEL, "label"), folder)
 

@@ -1,4 +1,7 @@
-"""Write headed CSV files that read back unchanged, in any order or in key order."""
+"""Write headed CSV files that read back unchanged, in any order or in key order.
+
+An export replaces one that the same application wrote. A folder with any other files is an error.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playcast.operators.ordering import running_totals
-from playcast.sources.file_system import date_in_name_order, list_names
+from playcast.sources.file_system import claim_output, date_in_name_order, list_names
 from playcast.workspace import checkpoint
 
 DIALECT = {
@@ -33,9 +36,9 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int | None = ROWS_PER_FILE) -> None:
-    """Overwrite ``folder`` with ``rows``. Null is an empty field, and empty text is ``""``."""
+    """Fill ``folder`` with ``rows``. Null is an empty field, and empty text is ``""``."""
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file or 0)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(folder, mode=claim_output(rows.sparkSession, folder))
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -46,7 +49,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with ``rows`` and return what it then holds."""
+    """Fill ``folder`` with ``rows`` and return what it then holds."""
     write_csv(rows, folder)
     return read_export(rows.sparkSession, folder, rows.schema)
 
@@ -54,7 +57,7 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
 def write_in_order(
     rows: DataFrame, folder: str, key: str, rows_per_file: int = ROWS_PER_FILE, min_files: int = 1
 ) -> None:
-    """Overwrite ``folder`` with files of about ``rows_per_file`` that ascend by ``key``.
+    """Fill ``folder`` with files of about ``rows_per_file`` that ascend by ``key``.
 
     The files grow in number with the rows, and a key with many rows spans several, even if those
     are all copies. Their names are in key order, and a file stream reads them in that order.
@@ -71,7 +74,7 @@ def write_in_order(
 def write_ordered_shards(
     rows: DataFrame, folder: str, key: str, n_shards: int, then_by: Sequence[str] = ()
 ) -> None:
-    """Overwrite ``folder`` with at most ``n_shards`` files that ascend by ``key`` in name order.
+    """Fill ``folder`` with at most ``n_shards`` files that ascend by ``key`` in name order.
 
     The rows of a key stay in one file. Ranges are cut from exact counts, not from a sample, so no
     file exceeds its even share by more than the rows of one key. A file stream reads them in order.

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import time
+import weakref
 
 from pyspark.sql import SparkSession
 
+_claimed_folders = weakref.WeakKeyDictionary()
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a path, which may be relative and need not exist."""
@@ -21,6 +24,22 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return qualified(spark, folder)
 
 
+def claim_output(spark: SparkSession, folder: str) -> str:
+    """Reserve ``folder`` for this application's output, and return the save mode to write it with.
+
+    It must be new or empty. Later writes may then replace what the application itself put there,
+    so a mistyped path can't cost anybody's files.
+    """
+    claimed, uri = _claimed_folders.setdefault(spark.sparkContext, set()), qualified(spark, folder)
+    if uri in claimed:
+        return "overwrite"
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path) and len(file_system.listStatus(path)):
+        raise FileExistsError(f"{folder} holds files that this application did not write")
+    claimed.add(uri)
+    return "append"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     file_system, path = _locate(spark, folder)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from playcast.concurrency import concurrently
 from playcast.functions.parsing import quoted
+from playcast.sources.file_system import claim_output
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(
     rows: DataFrame, data_dir: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` where :func:`read_table` finds them, and return the stored table."""
+    """Store ``rows`` where :func:`read_table` finds them, and return the stored table.
+
+    This replaces a table that the same application wrote. Any other of that name is an error.
+    """
     path = table_path(data_dir, name)
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode=claim_output(rows.sparkSession, path))
     log.info("Wrote %s", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(quoted, rows.columns))

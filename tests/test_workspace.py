@@ -1,9 +1,11 @@
-"""Working files go to the shared folder, never to a machine's own disk on a cluster."""
+"""Working files go to the shared folder, and results never take the place of others' files."""
 
 from unittest.mock import Mock
 
 import pytest
 
+from playcast.sources.csv_export import write_csv
+from playcast.sources.tables import write_table
 from playcast.workspace import SHARED_FOLDER_SETTING, new_folder
 
 
@@ -33,3 +35,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert new_folder(session("local[2]", {}), "job").startswith(str(tmp_path))
+
+
+def test_an_application_replaces_its_own_output(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path), "numbers")
+    assert write_table(spark.range(2), f"file:{tmp_path}/", "numbers").count() == 2
+
+
+def test_files_of_others_are_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "numbers.parquet"
+    theirs.write_text("precious")
+    with pytest.raises(FileExistsError, match="did not write"):
+        write_table(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(FileExistsError, match="did not write"):
+        write_csv(spark.range(2), str(tmp_path))
+    assert list(tmp_path.iterdir()) == [theirs] and theirs.read_text() == "precious"
