@@ -4,12 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from playcast.functions.combine import add_up
 from playcast.workspace import checkpoint
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 N_SALTS = 32
 
+# What a value takes in a row or hash table, besides the bytes of a string.
+FIELD_BYTES = 16
+
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in memory. This reads them all."""
+    lengths = [
+        F.coalesce(F.octet_length(rows[index].cast("string")), F.lit(0)).cast("long")
+        for index, field in enumerate(rows.schema)
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = add_up([F.lit(FIELD_BYTES * len(rows.columns)), *lengths])
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows, n_bytes or 0
+
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small, or an error if it has more than ``limit``."""
@@ -26,7 +44,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     many tasks. Streams need this, since Spark doesn't split their skewed joins.
     """
     stored = checkpoint(table)
-    if stored.count() <= BROADCAST_ROWS:
+    n_rows, n_bytes = measure(stored)
+    if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), key, "left")
     salted = rows.withColumn("_salt", F.spark_partition_id() % N_SALTS)
     repeated = stored.withColumn("_salt", F.explode(F.lit(list(range(N_SALTS)))))

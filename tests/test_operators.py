@@ -153,6 +153,15 @@ def test_a_lookup_is_broadcast_only_when_small(spark, capsys, monkeypatch, limit
         assert largest_partition(joined) < 400
 
 
+def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr("playcast.operators.bounds.BROADCAST_BYTES", 1_500)
+    notes = spark.range(2).selectExpr("id AS key", "repeat('x', 1000) AS note")
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = look_up(spark.range(1, 3).toDF("key"), notes, "key")
+        assert "Broadcast" not in physical_plan(joined, capsys)
+        assert_rows(joined, [(1, "x" * 1_000), (2, None)])
+
+
 def test_confusion_statistics_by_hand(spark):
     cells = {"aa": 4, "ad": 1, "bb": 12, "bc": 1, "bd": 5, "ca": 1, "cc": 4, "db": 4, "dd": 8}
     pairs = [tuple(cell) for cell, n in cells.items() for _ in range(n)] + [("a", "z"), (None, "a")]
