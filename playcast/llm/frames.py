@@ -7,17 +7,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from playcast.functions.combine import add_up
+from playcast.operators.bounds import BROADCAST_BYTES, measure
 from playcast.workspace import checkpoint
 
-BROADCAST_BYTES = 32 << 20
 PARTITION_BYTES = 16 << 20
 
-# What a value takes in a row or hash table, besides the bytes of a string.
-FIELD_BYTES = 16
-
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` doesn't have, in any letter case."""
@@ -27,13 +22,18 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` in a form that is evaluated once per row. A ``select`` can hold one.
 
     Spark copies an ordinary column's expression into every place where a later filter uses it. It
     can't do that with the output of a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return F.explode(F.array(value))
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is :func:`computed_once`."""
+    return rows.withColumn(name, computed_once(value))
 
 
 @dataclass(frozen=True)
@@ -47,13 +47,7 @@ class Stored:
     @classmethod
     def of(cls, table: DataFrame) -> Stored:
         rows = checkpoint(table)
-        lengths = [
-            F.coalesce(F.octet_length(rows[index].cast("string")), F.lit(0)).cast("long")
-            for index, field in enumerate(rows.schema)
-            if not isinstance(field.dataType, NumericType)
-        ]
-        row_bytes = add_up([F.lit(FIELD_BYTES * len(rows.columns)), *lengths])
-        n_rows, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+        n_rows, n_bytes = measure(rows)
         return cls(rows.coalesce(_partitions_for(n_bytes)), n_rows, n_bytes)
 
     @property

@@ -1,7 +1,7 @@
 """Group near-duplicate texts by their SimHash fingerprints (Charikar, 2002).
 
-Texts are read once and never shuffled. Copies collapse into one fingerprint before the search, so
-a text that makes up much of the corpus costs no more than any other.
+Grouping reads the texts once and never shuffles them. Copies collapse into one fingerprint before
+the search, so a text that makes up much of the corpus costs no more than any other.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from playcast.functions.combine import record
 from playcast.llm.batches import map_texts
 from playcast.llm.components import connected_components
-from playcast.llm.frames import Stored, unused_name
+from playcast.llm.frames import Stored, computed_once
 from playcast.llm.hamming_links import CELL_SIZE, spanning_links
 from playcast.workspace import checkpoint
 
@@ -72,23 +73,42 @@ class SimHash:
     def keep_one_per_group(
         self, docs: DataFrame, key: str = "doc_id", text: str = "text"
     ) -> DataFrame:
-        """Of each group, exactly one row with its smallest key. Null keys come last."""
+        """Of each group, exactly one row with its smallest key. Null keys come last.
+
+        Where a group has several rows with that key, their contents decide which stays, so the
+        result doesn't depend on their order. Only such rows are fingerprinted a second time.
+        """
         groups = self.group(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key")
         groups = checkpoint(groups.withColumn("stays", F.equal_null("key", "component_id")))
-        per_key = groups.groupBy("key").count()
-        if per_key.where("key IS NULL OR count > 1").isEmpty():
-            dropped = Stored.of(groups.where("NOT stays").select("key")).for_join
-            return docs.join(dropped, docs[key] == dropped["key"], "anti")
-
-        # Keys alone don't tell the rows apart, so their fingerprints are needed once more.
-        mark = unused_name(docs, "mark")
-        kept = groups.where("stays").groupBy("root").agg(F.min(F.struct("key", "fingerprint")))
-        fingerprint = self.fingerprint(docs.sparkSession, F.col(text)).alias("fingerprint")
+        doubtful = Stored.of(
+            groups.groupBy("key")
+            .agg(F.count("*").alias("n_rows"), F.bool_or("stays").alias("may_stay"))
+            .where("n_rows > 1 OR NOT may_stay")
+            .drop("n_rows")
+        )
+        same_key = docs[key].eqNullSafe(doubtful.rows["key"])
+        kept = docs.join(doubtful.for_join, same_key, "anti")
+        if doubtful.rows.where("may_stay").isEmpty():
+            return kept
+
+        rivals = docs.join(doubtful.for_join.where("may_stay"), same_key, "semi")
+        winners = (
+            groups.where("stays")
+            .join(doubtful.for_join.toDF("shared", "may_stay"), F.expr("key <=> shared"), "semi")
+            .groupBy("root")
+            .agg(F.min(F.struct("key", "fingerprint")).alias("mark"))
+        )
+        return kept.union(self._one_per_mark(rivals, Stored.of(winners.drop("root")), key, text))
+
+    def _one_per_mark(self, docs: DataFrame, marks: Stored, key: str, text: str) -> DataFrame:
+        """For each ``mark``, a key and a fingerprint, the row with both whose digest is least."""
+        mark = record(key=F.col(key), fingerprint=self.fingerprint(docs.sparkSession, F.col(text)))
         return (
-            docs.withColumn(mark, F.struct(F.col(key).alias("key"), fingerprint))
-            .dropDuplicates([mark])
-            .join(kept.drop("root").toDF(mark), mark, "semi")
-            .drop(mark)
+            docs.select(F.struct("*").alias("row"), computed_once(mark).alias("mark"))
+            .join(marks.for_join, "mark", "semi")
+            .groupBy("mark.key", "mark.fingerprint")
+            .agg(F.min_by("row", F.sha2(F.to_json("row"), 256)).alias("row"))
+            .select("row.*")
         )
 
     def _fingerprints(self, texts: pa.LargeBinaryArray) -> pa.Int64Array:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from playcast.llm import gray_index, jobs
+from playcast.llm import frames, gray_index, jobs
 from playcast.llm.components import LINK_SCHEMA, connected_components
 from playcast.llm.frames import Stored
 from playcast.llm.gray_index import GrayIndex, Radius, gray_rank
@@ -124,3 +124,21 @@ def test_one_row_stays_despite_null_and_repeated_keys(spark):
     kept = SimHash().keep_one_per_group(small_table(spark, rows, "doc_id bigint, text string"))
     expected = [(1, first), (None, second), (2, third), (None, fourth)]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0], ids=["small", "large"])
+def test_the_same_row_stays_in_any_order(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(1, corpus.prose(1), None, f"source {n}") for n in range(40)]
+    rows += [(2, corpus.prose(2), None, None), (3, corpus.prose(2), None, None)]
+    rows += [(None, corpus.prose(3), None, None)]
+
+    def survivors(ordered):
+        docs = corpus.with_clashing_columns(small_table(spark, ordered, corpus.DOCUMENT_SCHEMA))
+        kept = SimHash().keep_one_per_group(docs)
+        assert kept.dtypes == docs.dtypes
+        return sorted(kept.collect(), key=str)
+
+    forwards = survivors(rows)
+    assert [row.doc_id for row in forwards] == [1, 2, None] and survivors(rows[::-1]) == forwards
+    corpus.assert_clashing_columns_kept(forwards)
