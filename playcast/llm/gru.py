@@ -102,6 +102,12 @@ class BidirectionalGru:
     def random(cls, n_units: int, n_classes: int, random: np.random.Generator) -> BidirectionalGru:
         return cls(*(Direction.random(n_units, n_classes, random) for _ in range(2)))
 
+    @classmethod
+    def of(cls, weights: list[np.ndarray]) -> BidirectionalGru:
+        """The network that has these :attr:`weights`."""
+        half = len(Direction._fields)
+        return cls(Direction(*weights[:half]), Direction(*weights[half:]))
+
     @property
     def weights(self) -> list[np.ndarray]:
         return [*self.forward, *self.backward]

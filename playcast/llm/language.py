@@ -13,7 +13,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.combine import record
@@ -21,6 +21,7 @@ from playcast.llm.batches import flatten, lists_by_owner, map_texts, offsets_of,
 from playcast.llm.frames import unused_name
 from playcast.llm.gru import PADDING, BidirectionalGru
 from playcast.operators.bounds import collect_at_most
+from playcast.sources.tables import read_table, small_table, write_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -31,6 +32,12 @@ WINDOWS_PER_PASS = 2_048
 VERDICT_TYPE = "lang string, score double"
 SPANS_TYPE = "array<struct<start: bigint, stop: bigint, lang: string>>"
 
+MODEL_TABLE = "language_model"
+MODEL_SCHEMA = (
+    "languages array<string>, window int, "
+    "weights array<struct<shape: array<int>, numbers: array<float>>>"
+)
+
 
 @dataclass(frozen=True)
 class LanguageTraining:
@@ -113,6 +120,20 @@ class LanguageModel:
     network: BidirectionalGru | None
     window: int
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in ``folder``, as the one row of the ``MODEL_TABLE``."""
+        arrays = self.network.weights if self.network else []
+        weights = [(array.shape, array.ravel().tolist()) for array in arrays]
+        row = self.languages, self.window, weights
+        write_table(small_table(spark, [row], MODEL_SCHEMA), folder, MODEL_TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that :meth:`save` stored, which gives the same verdicts to the last digit."""
+        languages, window, weights = read_table(spark, folder, MODEL_TABLE).first()
+        arrays = [np.array(numbers, np.float32).reshape(shape) for shape, numbers in weights]
+        return cls(tuple(languages), BidirectionalGru.of(arrays) if arrays else None, window)
+
     def identify(self, docs: DataFrame, text: str = "text", output: str = "language") -> DataFrame:
         """Add the struct ``output``: the likeliest ``lang`` and its mean probability ``score``.
 

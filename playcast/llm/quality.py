@@ -9,16 +9,24 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.combine import record
 from playcast.llm.frames import unused_name, with_computed
-from playcast.llm.rule_ensemble import RuleEnsemble, RuleTraining
+from playcast.llm.rule_ensemble import Condition, RuleEnsemble, RuleTraining
+from playcast.sources.tables import read_table, small_table, write_table
 from playcast.workspace import checkpoint
 
 MIN_SCORE = 0.7
 
+MODEL_TABLE = "quality_model"
+MODEL_SCHEMA = (
+    "n_examples bigint, intercept double, rules array<struct<"
+    "conditions: array<struct<statistic: string, is_above: boolean, threshold: double>>, "
+    "weight: double>>"
+)
+
 # Characters as classes of a regular expression. Symbols are whatever is in none of them.
 PLAIN = r"a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}"
 CAPITALS = r"\p{Lu}\p{Lt}"
@@ -77,6 +85,18 @@ class QualityModel:
     ensemble: RuleEnsemble
     n_examples: int
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in ``folder``, as the one row of the ``MODEL_TABLE``."""
+        row = self.n_examples, self.ensemble.intercept, list(self.ensemble.weights.items())
+        write_table(small_table(spark, [row], MODEL_SCHEMA), folder, MODEL_TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that :meth:`save` stored."""
+        n_examples, intercept, rules = read_table(spark, folder, MODEL_TABLE).first()
+        weights = {tuple(map(Condition._make, conditions)): weight for conditions, weight in rules}
+        return cls(RuleEnsemble(intercept, weights), n_examples)
+
     def score(self, docs: DataFrame, text: str = "text", output: str = "quality") -> DataFrame:
         """Add the struct ``output``: the chance ``score`` of label 1, and the ``statistics``."""
         statistics = F.col(output)

@@ -7,14 +7,15 @@ cover all labelled URLs and stay in tables, and training and scoring are DataFra
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.combine import record
 from playcast.llm.frames import Stored, unused_name
+from playcast.sources.tables import read_table, small_table, write_table
 from playcast.workspace import checkpoint
 
 SIDES = ("accepted", "rejected")
@@ -23,6 +24,13 @@ START_MARK, END_MARK = "\x02", "\x03"
 # Log-ratios are added up as whole multiples of this, so that a sum doesn't depend on its order.
 RESOLUTION = 1e-9
 
+COUNT_TABLES = ("url_grams", "url_contexts")
+MODEL_TABLE = "url_model"
+MODEL_SCHEMA = (
+    "training struct<order: int, min_context_count: int, n_folds: int, seed: bigint>, "
+    "calibration struct<threshold: double, slope: double>"
+)
+
 
 class Calibration(NamedTuple):
     """A URL's log-odds of being acceptable are ``slope`` times its score less ``threshold``."""
@@ -109,6 +117,20 @@ class UrlModel:
     contexts: Stored
     calibration: Calibration | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the ``COUNT_TABLES`` in ``folder``, and last the settings as ``MODEL_TABLE``."""
+        for name, counts in zip(COUNT_TABLES, (self.grams, self.contexts)):
+            write_table(counts.rows, folder, name)
+        row = astuple(self.training), self.calibration
+        write_table(small_table(spark, [row], MODEL_SCHEMA), folder, MODEL_TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """The model that :meth:`save` stored. Its counts stay on the cluster."""
+        training, calibration = read_table(spark, folder, MODEL_TABLE).first()
+        counts = (Stored.of(read_table(spark, folder, name)) for name in COUNT_TABLES)
+        return cls(UrlTraining(*training), *counts, calibration and Calibration(*calibration))
+
     def judge(self, rows: DataFrame, url: str = "url", output: str = "url_model") -> DataFrame:
         """Add the struct ``output``, with ``score`` and the calibrated ``chance`` of acceptance.
 

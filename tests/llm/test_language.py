@@ -5,7 +5,7 @@ import pytest
 
 from playcast.llm import jobs
 from playcast.llm.gru import PADDING, BidirectionalGru, Direction
-from playcast.llm.language import LanguageTraining
+from playcast.llm.language import LanguageModel, LanguageTraining
 from playcast.sources.tables import read_table, small_table
 from tests.llm import corpus
 
@@ -101,3 +101,11 @@ def test_without_examples_nothing_is_identified_or_rejected(spark, labelled):
     assert corpus.by_id(blank.identify(docs), "language") == [("und", 0.0)] * 2
     assert corpus.by_id(blank.label_spans(docs), "spans") == [[], []]
     assert corpus.by_id(blank.keep_identified(docs, 0.5), "text") == ["word"]
+
+
+def test_a_stored_model_gives_the_same_verdicts(spark, labelled, model, tmp_path):
+    docs = corpus.texts_table(spark, [corpus.prose(1), corpus.prose(2, lang="south"), None])
+    for fitted in (model, TRAINING.fit(labelled.limit(0))):
+        fitted.save(spark, str(tmp_path))
+        loaded = LanguageModel.load(spark, str(tmp_path))
+        assert sorted(loaded.identify(docs).collect()) == sorted(fitted.identify(docs).collect())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playcast.llm import jobs
-from playcast.llm.quality import QualityTraining, add_statistics
+from playcast.llm.quality import QualityModel, QualityTraining, add_statistics
 from playcast.llm.rule_ensemble import RuleTraining, lasso_logistic
 from playcast.sources.tables import read_table, small_table
 from tests.llm import corpus
@@ -117,3 +117,11 @@ def test_without_two_labels_the_score_is_constant(examples):
     assert blank.score(docs).select("quality.score").distinct().collect() == [(0.5,)]
     assert blank.keep_good(docs).count() == 200
     assert QualityTraining().fit(docs, labels.where("quality = 1")).keep_good(docs).count() == 200
+
+
+def test_a_stored_model_comes_back_equal(spark, examples, model, tmp_path):
+    docs, labels = examples
+    for fitted in (model, QualityTraining().fit(docs.limit(0), labels)):
+        fitted.save(spark, str(tmp_path))
+        loaded = QualityModel.load(spark, str(tmp_path))
+        assert loaded == fitted and loaded.ensemble.describe() == fitted.ensemble.describe()

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from playcast.llm import frames, jobs
-from playcast.llm.url_model import END_MARK, START_MARK, UrlTraining
+from playcast.llm.url_model import END_MARK, START_MARK, UrlModel, UrlTraining
 from playcast.llm.urls import ALLOW, BLOCK, apply_rules, filter_urls
 from playcast.sources.tables import small_table
 from tests.llm import corpus
@@ -141,3 +141,15 @@ def test_the_job_follows_the_rules_and_generalizes_without_python(spark, small_d
     assert all(row.verdict == jobs.URL_RULES[row.rule] for row in rows if row.rule)
     assert {row.verdict for row in rows if not row.rule} == {ALLOW, BLOCK}
     assert "Python" not in physical_plan(result, capsys)
+
+
+@pytest.mark.parametrize("n_urls", [60, 0])
+def test_a_stored_model_judges_alike(spark, tmp_path, n_urls):
+    # Made-up addresses.
+    rows = [(f"http://{('spam', 'news')[n % 2]}.test/{n}", n % 2 == 1) for n in range(n_urls)]
+    fitted = UrlTraining(order=4).fit(small_table(spark, rows, "url string, accepted boolean"))
+    fitted.save(spark, str(tmp_path))
+    loaded = UrlModel.load(spark, str(tmp_path))
+    assert (loaded.training, loaded.calibration) == (fitted.training, fitted.calibration)
+    unseen = small_table(spark, [["http://news.test/x"], ["ftp://spam"], [None]], "url string")
+    assert set(loaded.judge(unseen).collect()) == set(fitted.judge(unseen).collect())
