@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playcast.football import CLASSES, FEED_FEATURES, FEED_TYPES, SCORE_BUCKET_EDGES
+from playcast.models import forest as forest_models
 from playcast.models.forest import Encoding, Forest, ForestModel
 from playcast.plans import forest, live
 from playcast.plans.datasets import history, with_season_side
@@ -247,3 +248,12 @@ def test_raw_files_become_streamed_predictions_on_every_run(spark, odd_data, tmp
     accuracy = {row.side: row for row in read_table(spark, str(tmp_path), "accuracy").collect()}
     assert accuracy["test"].n_correct == first.where("label = prediction").count()
     assert accuracy["train"].n_rows == spark.table(forest.PREDICTION_VIEW).count()
+
+
+def test_forests_of_all_sizes_share_their_arranged_rows(spark, odd_data, monkeypatch):
+    calls, arrange = [], forest_models._arrange
+    monkeypatch.setattr(forest_models, "_arrange", lambda *own: calls.append(1) or arrange(*own))
+    monkeypatch.setattr(forest, "FOREST_DEPTHS", (1, 2))
+    monkeypatch.setattr(forest, "FOREST_SIZES", (2,))
+    assert forest.forest_size_tradeoff(spark, odd_data).count() == 2
+    assert len(calls) == 1
