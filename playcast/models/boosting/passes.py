@@ -48,8 +48,9 @@ from playcast.workspace import checkpoint
 MERGE_FAN_IN = 32
 STRIPE_CELLS = 1 << 17
 
-# If all tasks together cannot have more cells than this, a shuffle would cost more than it saves.
-COLLECTED_CELLS = 1 << 18
+# If all tasks together cannot have more cells than this, the driver merges them and spares a
+# shuffle. That is a megabyte at most, since a fit makes hundreds of passes.
+COLLECTED_CELLS = 1 << 15
 
 # If fewer of a block's situations than this lie in open leaves, it pays to pick those out first.
 PICKED_SHARE = 0.75
