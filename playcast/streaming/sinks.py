@@ -37,6 +37,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The logs of files read and written are rewritten whole at each compaction, and every batch lists
+# their entries that await cleanup, so each file of a long backlog takes longer than the one before.
+# The sink keeps Spark's interval of compaction, since readers of the table count on that.
+LOG_SETTINGS = {
+    "spark.sql.streaming.fileSource.log.compactInterval": "100",
+    "spark.sql.streaming.fileSource.log.cleanupDelay": "1min",
+    "spark.sql.streaming.fileSink.log.cleanupDelay": "1min",
+}
+
 # Every batch commits four log files by renaming them. For ``file:`` paths, Spark's default way
 # starts several shell commands per rename, which outweigh the work of a small batch.
 MOUNTED_FOLDER_SETTINGS = {
@@ -149,7 +158,7 @@ class StreamTable:
 
 
 def _log_settings(uri: str) -> dict[str, str]:
-    return MOUNTED_FOLDER_SETTINGS if uri.startswith("file:") else {}
+    return LOG_SETTINGS | (MOUNTED_FOLDER_SETTINGS if uri.startswith("file:") else {})
 
 
 def _start(
