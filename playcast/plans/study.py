@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.concurrency import concurrently
 from playcast.football import CLASSES, GAME_IDS_PER_SEASON, LABEL, SITUATION
 from playcast.functions.probabilities import log_loss
-from playcast.models.boosting.estimator import BoostedTrees, boost
-from playcast.models.boosting.settings import Fit
+from playcast.models.boosting.estimator import BoostedTrees
 from playcast.models.comparison import Comparison, judge, settings_table
 from playcast.models.decision_tree import DecisionTree
 from playcast.operators.bounds import collect_at_most
@@ -43,6 +43,13 @@ BACKTEST_SEASONS = 3
 MAX_SEASONS = 10_000
 
 
+def _three_methods() -> dict[str, Estimator]:
+    return {
+        "decision_tree": DecisionTree(STUDY_DESIGN, BASELINE_TREE),
+        **{name: BoostedTrees(STUDY_DESIGN, settings) for name, settings in BOOSTERS.items()},
+    }
+
+
 def run_study(spark: SparkSession, study_csv: str, output_dir: str) -> DataFrame:
     """Clean the study's CSV files, fit three tree methods, and compare accuracy and fitting time.
 
@@ -51,10 +58,7 @@ def run_study(spark: SparkSession, study_csv: str, output_dir: str) -> DataFrame
     """
     cleaned = with_study_features(clean_study_files(open_csv(spark, study_csv)))
     split = split_seasons(write_table(cleaned, output_dir, "study_plays"))
-    methods = {
-        "decision_tree": DecisionTree(STUDY_DESIGN, BASELINE_TREE),
-        **{name: BoostedTrees(STUDY_DESIGN, settings) for name, settings in BOOSTERS.items()},
-    }
+    methods = _three_methods()
     study = Comparison.run(methods, split, STUDY_DESIGN)
     scoreboard = study.scoreboard(FAST_SECONDS, ACCURATE_PERCENT)
     n_train = F.lit(split.train.count()).cast("long").alias("n_train")
@@ -77,12 +81,9 @@ def study_file_to_comparison(
 def model_recall_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of the three methods recognizes every play type of the held-out season."""
     train, test = study_split(spark, data_dir)
-    # Nothing is timed here, so the two boosters can share their passes over the plays.
-    boosted = boost(train, STUDY_DESIGN, [Fit(settings) for settings in BOOSTERS.values()])
-    models = {
-        "decision_tree": DecisionTree(STUDY_DESIGN, BASELINE_TREE).fit(train),
-        **{name: boosted.models[fit_no] for fit_no, name in enumerate(BOOSTERS)},
-    }
+    # Nothing is timed here, so one fit can use the cores while another waits between its passes.
+    fits = {name: partial(method.fit, train) for name, method in _three_methods().items()}
+    models = concurrently(spark, fits)
     return judge(models, test, STUDY_DESIGN).recall(LABEL)
 
 
