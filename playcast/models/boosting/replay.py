@@ -15,17 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.probabilities import PROBABILITY_FLOOR
+from playcast.models.boosting.binning import in_bin_numbers, with_thresholds_of
 from playcast.models.boosting.ensemble import TreeEnsemble, feature_matrix
-from playcast.models.boosting.histograms import row_statistics
+from playcast.models.boosting.histograms import BinnedRows, row_statistics
+from playcast.models.boosting.routing import MAX_TABLE_WORDS, add_outcomes, value_routers
 from playcast.models.boosting.trees import (
     Rounds,
-    add_round,
     leaves_of,
     node_paths,
     pick,
     softmax,
     split_nodes,
 )
+from playcast.models.boosting.workers import prepare_worker
 from playcast.models.design import Design
 from playcast.operators.prepare import TEST, TRAIN
 from playcast.sources.tables import schema_of, small_table
@@ -43,12 +45,14 @@ def loss_curves(
     sums = [f"{figure}_{side}" for figure in ("loss", "n") for side in sides]
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepare_worker()
+        binned = [_BinnedModel(model.value, len(design.features)) for model in shared.values()]
         totals = np.zeros((len(rounds), 2, len(sides)))
         for batch in batches:
             matrix, counts = _arrays(batch, design)
             on_side = np.equal.outer(sides, batch["side"].to_numpy(zero_copy_only=False))
             totals[:, 1] += (on_side * counts.sum(axis=0)).sum(axis=1)
-            curves = (_losses(model.value, matrix, counts) for model in shared.values())
+            curves = (model.losses(matrix, counts) for model in binned)
             totals[:, 0] += [(on_side * loss).sum(axis=1) for curve in curves for loss in curve]
         columns = [np.arange(len(rounds)), *totals.reshape(len(rounds), -1).T]
         yield pa.record_batch(columns, names=["step", *sums])
@@ -161,12 +165,23 @@ def _shared_design(models: Mapping[str, TreeEnsemble]) -> Design:
     return designs.pop()
 
 
-def _losses(rounds: Rounds, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
-    """After each boosting round, the summed log-loss of each situation's rows."""
-    margins = np.zeros(counts.shape)
-    for trees in rounds:
-        add_round(margins, trees, rows)
-        yield -(counts * np.log(np.maximum(softmax(margins), PROBABILITY_FLOOR))).sum(axis=0)
+class _BinnedModel:
+    """An ensemble that compares rows with its thresholds once, and then looks up their leaves."""
+
+    def __init__(self, rounds: Rounds, n_features: int) -> None:
+        self.thresholds = with_thresholds_of(rounds, [np.empty(0)] * n_features)
+        self.widths = np.array([len(edges) + 1 for edges in self.thresholds])
+        binned = [[in_bin_numbers(tree, self.thresholds) for tree in trees] for trees in rounds]
+        self.rounds = value_routers(binned, self.widths, MAX_TABLE_WORDS)
+
+    def losses(self, matrix: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """After each boosting round, the summed log-loss of each situation's rows."""
+        bins = [edges.searchsorted(line, "right") for edges, line in zip(self.thresholds, matrix)]
+        rows = BinnedRows(np.array(bins, np.min_scalar_type(self.widths.max())), self.widths)
+        margins = np.zeros(counts.shape)
+        for routers in self.rounds:
+            add_outcomes(margins, routers, rows)
+            yield -(counts * np.log(np.maximum(softmax(margins), PROBABILITY_FLOOR))).sum(axis=0)
 
 
 def _leaf_counts(rounds: Rounds, rows: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
